@@ -19,19 +19,21 @@ from lodestone.sources.points import load_line_identities, valid_points
 DECAYS = (1.0, 0.8, 0.5, 0.0)
 
 
-def ordered_steps(micro: DataFrame, order: list, tag: str, with_gaps: bool) -> DataFrame:
+def ordered_steps(micro: DataFrame, order: list, tag: str, with_gaps: bool,
+                  gaps_from_one: bool = True) -> DataFrame:
     """Number a dataset's non-empty micro-batches 1, 2, ... in ``order``.
 
     micro: one row per dataset_id and micro-batch with a bigint ``tag``.
     With ``with_gaps``, ``gap`` counts the consecutive tags skipped before a
-    micro-batch (empty micro-batches that still decay the weights), counting
-    from tag 1 for the first.
+    micro-batch (empty micro-batches that still decay the weights); the
+    first counts from tag 1 when ``gaps_from_one``, else starts with no gap.
     """
     w = Window.partitionBy("dataset_id").orderBy(*order)
     out = micro.withColumn("step", F.row_number().over(w).cast("int"))
     if with_gaps:
         prev = F.lag(F.col(tag)).over(w)
-        gap = F.when(prev.isNull(), F.col(tag) - 1).otherwise(F.col(tag) - prev - 1)
+        first = F.col(tag) - 1 if gaps_from_one else F.lit(0)
+        gap = F.when(prev.isNull(), first).otherwise(F.col(tag) - prev - 1)
         out = out.withColumn("gap", gap.cast("int"))
     else:
         out = out.withColumn("gap", F.lit(0))
