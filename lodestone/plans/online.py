@@ -47,12 +47,21 @@ def batch_fold(spark: SparkSession, base: str, decays=DECAYS, name: str = "onlin
     """
     points = valid_points(load_line_identities(spark, base))
     seeds = load_seeds(spark, base)
+    state, snaps = fold_batches(points, seeds, decays, work_dir(spark, name))
+    return seeds, state, snaps
+
+
+def fold_batches(points: DataFrame, seeds: DataFrame, decays, run_dir: str):
+    """Online fold over batches 1..last of each dataset (empty ones decay).
+
+    points: dataset_id, batch_no, features; seeds: dataset_id, centers.
+    Returns (final state, snapshots with tag = batch_no).
+    """
     micro = points.groupBy("dataset_id", "batch_no").agg(F.count(F.lit(1)).alias("m"))
     steps = ordered_steps(micro, ["batch_no"], "batch_no", with_gaps=True)
     pts = points.join(steps.select("dataset_id", F.col("tag").cast("int").alias("batch_no"),
                                    "step"), ["dataset_id", "batch_no"])
-    state, snaps = online.fold(pts, steps, seeds, list(decays), work_dir(spark, name))
-    return seeds, state, snaps
+    return online.fold(pts, steps, seeds, list(decays), run_dir)
 
 
 def _with_seed_rows(seeds: DataFrame, snaps: DataFrame | None, decays) -> DataFrame:
