@@ -184,3 +184,64 @@ def approx_coordinate_quantiles(spark: SparkSession, base: str,
     return out.select("dataset_id", F.col("coord").cast("int").alias("coord"), "n",
                       F.col("q")[0].alias("p01"), F.col("q")[1].alias("p50"),
                       F.col("q")[2].alias("p99"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def upsert_points(spark: SparkSession, point_lines: DataFrame, specs: DataFrame,
+                  table_dir: str, cutoff) -> None:
+    """Merge the lines landed at or before ``cutoff`` into the points table.
+
+    New identities ``(file_path, line_no)`` are parsed and inserted (valid
+    ones into ``points``, bad ones once into ``quarantine``); identities
+    already present are left as they are.  Each run writes into its own
+    folder named by the cutoff, with overwrite, so rerunning a cutoff (or a
+    run stopped midway and started again) replaces its own output; the
+    processed cutoff is recorded under ``_cutoffs`` after both writes.
+    """
+    from lodestone.sources.points import line_identities
+
+    key = int(cutoff.timestamp() * 1_000_000)
+    landed = point_lines.where(F.col("landed_at") <= F.lit(cutoff))
+    ident = line_identities(landed, specs)
+    for name in ("points", "quarantine"):
+        if _exists(spark, f"{table_dir}/{name}"):
+            seen = spark.read.parquet(f"{table_dir}/{name}").where(
+                F.col("cutoff") != key).select("file_path", "line_no")
+            ident = ident.join(seen, ["file_path", "line_no"], "left_anti")
+    ident = ident.persist()
+    try:
+        valid_points(ident).write.mode("overwrite").parquet(
+            f"{table_dir}/points/cutoff={key}")
+        quarantine(ident).write.mode("overwrite").parquet(
+            f"{table_dir}/quarantine/cutoff={key}")
+    finally:
+        ident.unpersist()
+    spark.createDataFrame([(cutoff,)], "cutoff timestamp").write.mode("overwrite").parquet(
+        f"{table_dir}/_cutoffs/cutoff={key}")
+
+
+def incremental_point_upsert(spark: SparkSession, base: str, cutoffs: int = 3,
+                             table_dir: str | None = None) -> DataFrame:
+    """Merge landed feature lines into the points table run by run.
+
+    The runs use increasing cutoffs (landing-time quantiles, the last at the
+    greatest landed_at); the table after the last run equals a one-shot
+    ingestion: every valid identity once, with its earliest landing.
+    """
+    pl = read_table(spark, base, "point_lines").select(
+        "dataset_id", "file_path", "line_no", "line", "landed_at")
+    specs = dataset_specs(spark, base)
+    probs = [i / cutoffs for i in range(1, cutoffs)]
+    marks = pl.agg(F.percentile_approx("landed_at", probs).alias("q") if probs else
+                   F.lit(None).alias("q"), F.max("landed_at").alias("top")).first()
+    steps = sorted(set((list(marks["q"]) if marks["q"] else []) + [marks["top"]]))
+    table_dir = table_dir or work_dir(spark, "incremental_point_upsert")
+    for cutoff in steps:
+        upsert_points(spark, pl, specs, table_dir, cutoff)
+    pts = spark.read.parquet(f"{table_dir}/points")
+    return pts.select("dataset_id", F.col("batch_no").cast("int").alias("batch_no"),
+                      "file_path", "line_no", "features", "landed_at")
