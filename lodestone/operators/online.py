@@ -135,8 +135,12 @@ def _apply_round(batches):
 
 
 def initial_state(init: DataFrame, decays: list[float]) -> DataFrame:
-    """State at the start: the given centers, weight 1.0 unless given."""
-    st = init.withColumn("decay", F.explode(F.array(*[F.lit(float(a)) for a in decays])))
+    """State at the start: the given centers, weight 1.0 unless given; one
+    state per decay, unless ``init`` carries its own ``decay`` column."""
+    if "decay" in init.columns:
+        st = init
+    else:
+        st = init.withColumn("decay", F.explode(F.array(*[F.lit(float(a)) for a in decays])))
     if "weights" not in init.columns:
         st = st.withColumn("weights", F.transform("centers", lambda c: F.lit(1.0)))
     for c in ("rows_seen", "batches"):

@@ -162,3 +162,56 @@ def online_stream_decay_sweep(spark: SparkSession, base: str) -> DataFrame:
                        ["dataset_id", "decay"]).select(
         "dataset_id", "decay", F.col("center_error").alias("final_error"), "rows_seen",
         "batches")
+
+
+def resume_logged_online_runs(spark: SparkSession, base: str,
+                              out: str | None = None) -> DataFrame:
+    """Continue stopped online runs on the stream that followed them.
+
+    A stopped run is an online run that did not succeed or has no end time.
+    It resumes from its last usable committed snapshot (centers, weights -
+    1.0 where a weight was not logged - and rows_seen) with its own decay,
+    over the valid stream points of its dataset received after that
+    snapshot's commit, one micro-batch per UTC second.  The new snapshots,
+    numbered on from the snapshot's batch_no, are committed round by round
+    and written as a snapshot table.
+    """
+    from lodestone.sources.snapshots import latest_usable, load_usable_snapshots, runs
+
+    fr = runs(spark, base)
+    stopped = fr.where((F.col("strategy") == "online")
+                       & ((F.lower(F.trim("status")) != "succeeded") | F.col("ended_at").isNull()))
+    snaps = latest_usable(load_usable_snapshots(spark, base)).join(
+        stopped.select("run_id"), "run_id")
+    snaps = snaps.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+    models = snaps.groupBy("run_id").agg(
+        F.max("batch_no").alias("from_batch"), F.max("committed_at").alias("since"),
+        F.max("rows_seen").alias("rows_seen"),
+        F.transform(F.array_sort(F.collect_list(F.struct("cluster_id", "center", "weight"))),
+                    lambda e: e["center"]).alias("centers"),
+        F.transform(F.array_sort(F.collect_list(F.struct("cluster_id", "center", "weight"))),
+                    lambda e: e["weight"]).alias("weights"))
+    models = models.join(stopped.select("run_id", "dataset_id", F.coalesce(
+        "decay", F.lit(1.0)).alias("decay")), "run_id")
+    pts, _ = ingest(spark, base, work_dir(spark, "resume_online_ingest"))
+    follow = pts.join(models.select("run_id", "dataset_id", "since"), "dataset_id").where(
+        F.col("received_at") > F.col("since"))
+    follow = follow.withColumn("tag", F.unix_seconds(F.date_trunc("second", "received_at")))
+    # the fold is keyed by model id: here each run is its own model
+    keyed = follow.select(F.col("run_id").alias("dataset_id"), "tag", "features")
+    micro = keyed.groupBy("dataset_id", "tag").agg(F.count(F.lit(1)).alias("m"))
+    steps = ordered_steps(micro, ["tag"], "tag", with_gaps=False)
+    p = keyed.join(steps.select("dataset_id", "tag", "step"), ["dataset_id", "tag"])
+    init = models.select(F.col("run_id").alias("dataset_id"), "decay", "centers", "weights",
+                         F.col("rows_seen").cast("bigint"), F.lit(0).cast("bigint").alias("batches"))
+    _, new = online.fold(p, steps, init, [], work_dir(spark, "resume_logged_online_runs"))
+    steps_no = steps.select("dataset_id", "tag", "step")
+    res = new.join(steps_no, ["dataset_id", "tag"]).join(
+        models.select(F.col("run_id").alias("dataset_id"), "from_batch"), "dataset_id")
+    res = res.select(F.col("dataset_id").alias("run_id"),
+                     (F.col("from_batch") + F.col("step")).cast("int").alias("batch_no"),
+                     F.timestamp_seconds("tag").alias("second"), "cluster_id", "center",
+                     "weight", "rows_seen")
+    out = out or work_dir(spark, "resumed_snapshots")
+    res.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
