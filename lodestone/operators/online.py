@@ -96,14 +96,15 @@ def _no_value(v) -> bool:
 
 
 def _empties(c, w, a, next_tag, gap, rows, out):
-    """Apply ``gap`` empty micro-batches ending just before ``next_tag``."""
+    """Apply ``gap`` empty micro-batches ending just before ``next_tag``;
+    returns (centers, weights, number applied)."""
     if _no_value(next_tag) or _no_value(gap):
-        return c, w
+        return c, w, 0
     g = int(gap)
     for j in range(g):
         c, w, h, lt = online_step(c, w, a)
         out.append(_entry(int(next_tag) - g + j, c, w, h, lt, rows))
-    return c, w
+    return c, w, g
 
 
 def _apply_round(batches):
@@ -122,7 +123,8 @@ def _apply_round(batches):
                 rows += int(n.sum())
                 nb += 1
                 out.append(_entry(tag, c, w, h, lt, rows))
-            c, w = _empties(c, w, a, nxt, gap, rows, out)
+            c, w, empty = _empties(c, w, a, nxt, gap, rows, out)
+            nb += empty
             centers.append(nested(c))
             weights.append(flat(w))
             emitted.append(out)
@@ -167,7 +169,8 @@ def fold(points: DataFrame, steps: DataFrame, init: DataFrame, decays: list[floa
             (number of empty micro-batches just before it).
     init:   dataset_id, centers [, weights, rows_seen, batches].
     Snapshots: dataset_id, decay, tag, cluster_id, center, weight, heavy,
-    light, rows_seen (after that micro-batch).
+    light, rows_seen (after that micro-batch).  ``batches`` in the state
+    counts every micro-batch applied, empty ones included.
     """
     spark = points.sparkSession
     pts = points.select("dataset_id", "step", "features").sortWithinPartitions("step").persist(

@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result SQL can state directly.
+"""Equivalent SQL for jobs whose result plain SQL can state directly.
 
 Each statement reads the landed tables registered as views under their own
 names and returns the same columns as the job; tests compare the two.
