@@ -70,6 +70,20 @@ def with_parsed_vector(df, line: str, dim: Column, reason: str = "reason",
     return df.drop(fields_col)
 
 
+def parse_vector(line: Column, dim: Column) -> Column:
+    """struct(reason, features) for one line; usable inside array lambdas.
+
+    Same checks and order as :func:`with_parsed_vector`.
+    """
+    fields = split_fields(line)
+    values = fields_to_doubles(fields)
+    why = (F.when(is_blank(line), F.lit("empty"))
+           .when(F.size(fields) != dim, F.lit("width"))
+           .when(~fields_are_numbers(fields), F.lit("not_number"))
+           .when(~all_finite(values), F.lit("not_finite")))
+    return F.struct(why.alias("reason"), F.when(why.isNull(), values).alias("features"))
+
+
 def parse_label(text: Column, k: Column) -> Column:
     """A label as an int: an integral number in 0..k-1, else null."""
     t = strip_ws(text)

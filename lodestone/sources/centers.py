@@ -4,40 +4,51 @@ Each dataset may land an initial-centers file (role 'seed') and a
 true-centers file (role 'truth'), possibly several times.  The latest landed
 version wins; blank lines are dropped; the remaining lines, ranked by line
 number, are the cluster ids.  A role is usable only with exactly k lines of
-dim finite numbers.  Center files hold k lines per version, so the windows
-below run over small, bounded groups.
+dim finite numbers.  Center files hold about k lines per version, so each
+file is gathered and checked as one small group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.functions.text import center_role, is_blank, with_parsed_vector
+from lodestone.functions.text import center_role, is_blank, parse_vector
 from lodestone.functions.vectors import centers_array
 from lodestone.sources.tables import dataset_specs, read_table
 
 ROLES = ("seed", "truth")
 
 
-def latest_center_lines(center_lines: DataFrame, specs: DataFrame) -> DataFrame:
-    """Kept lines of the latest version of every center file, parsed.
+def center_files(center_lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """One row per dataset and role that landed a file: its latest version.
 
-    Columns: dataset_id, role, file_path, line_no, line, cluster_id, k, dim,
-    reason, features.
+    Columns: dataset_id, role, k, dim, versions, lines (kept lines of the
+    latest version), bad (lines that are not dim finite numbers), usable,
+    centers (array<array<double>> in line order, null unless usable).
+
+    All rows of one file are gathered by a single aggregation; a group holds
+    the file's lines times its versions, which does not grow with the data.
     """
     cl = center_lines.withColumn("role", center_role(F.col("file_path"))).where(
         F.col("role").isNotNull())
-    w = Window.partitionBy("dataset_id", "role")
-    latest = cl.withColumn("_latest", F.max("landed_at").over(w)).where(
-        F.col("landed_at") == F.col("_latest"))
-    lines = latest.groupBy("dataset_id", "role", "file_path", "line_no").agg(
-        F.max("line").alias("line"))
-    lines = lines.where(~is_blank(F.col("line")))
-    rank = Window.partitionBy("dataset_id", "role").orderBy("line_no")
-    lines = lines.withColumn("cluster_id", (F.row_number().over(rank) - 1).cast("int"))
-    lines = lines.join(specs, "dataset_id", "inner")
-    return with_parsed_vector(lines, "line", F.col("dim"))
+    g = cl.groupBy("dataset_id", "role").agg(
+        F.countDistinct("landed_at").alias("versions"),
+        F.max("landed_at").alias("_latest"),
+        F.collect_list(F.struct("landed_at", "line_no", "line")).alias("_rows"))
+    g = g.join(specs.select("dataset_id", "k", "dim"), "dataset_id", "inner")
+    latest = F.filter("_rows", lambda r: r["landed_at"] == F.col("_latest"))
+    # each line number once (repeated deliveries are copies), in line order
+    kept = F.array_sort(F.array_distinct(F.transform(
+        latest, lambda r: F.struct(r["line_no"].alias("line_no"), r["line"].alias("line")))))
+    kept = F.filter(kept, lambda r: ~is_blank(r["line"]))
+    g = g.withColumn("_parsed", F.transform(kept, lambda r: parse_vector(r["line"], F.col("dim"))))
+    g = g.withColumn("lines", F.size("_parsed").cast("bigint")).withColumn(
+        "bad", F.size(F.filter("_parsed", lambda p: p["reason"].isNotNull())))
+    g = g.withColumn("usable", (F.col("lines") == F.col("k")) & (F.col("bad") == 0))
+    return g.select("dataset_id", "role", "k", "dim", "versions", "lines", "bad", "usable",
+                    F.when(F.col("usable"), F.transform("_parsed", lambda p: p["features"]))
+                    .alias("centers"))
 
 
 def file_status(center_lines: DataFrame, specs: DataFrame) -> DataFrame:
@@ -46,19 +57,12 @@ def file_status(center_lines: DataFrame, specs: DataFrame) -> DataFrame:
     status is 'missing' (no file), 'wrong_count' (kept lines != k),
     'bad_value' (a line is not dim finite numbers) or 'ok'.
     """
-    cl = center_lines.withColumn("role", center_role(F.col("file_path"))).where(
-        F.col("role").isNotNull())
-    versions = cl.groupBy("dataset_id", "role").agg(
-        F.countDistinct("landed_at").alias("versions"))
-    kept = latest_center_lines(center_lines, specs).groupBy("dataset_id", "role").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("bad"))
+    files = center_files(center_lines, specs)
     roles = F.array(*[F.lit(r) for r in ROLES])
     grid = specs.select("dataset_id", "k", F.explode(roles).alias("role"))
-    out = grid.join(versions, ["dataset_id", "role"], "left").join(
-        kept, ["dataset_id", "role"], "left")
+    out = grid.join(files.drop("k"), ["dataset_id", "role"], "left")
     status = (F.when(F.col("versions").isNull(), F.lit("missing"))
-              .when(F.coalesce(F.col("lines"), F.lit(0)) != F.col("k"), F.lit("wrong_count"))
+              .when(F.col("lines") != F.col("k"), F.lit("wrong_count"))
               .when(F.col("bad") > 0, F.lit("bad_value"))
               .otherwise(F.lit("ok")))
     return out.select(
@@ -70,26 +74,22 @@ def file_status(center_lines: DataFrame, specs: DataFrame) -> DataFrame:
 def usable_centers(center_lines: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per center of every usable role: dataset_id, role, cluster_id,
     center."""
-    lines = latest_center_lines(center_lines, specs)
-    ok = lines.groupBy("dataset_id", "role").agg(
-        F.count(F.lit(1)).alias("n"), F.max("k").alias("k"),
-        F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("bad"))
-    ok = ok.where((F.col("n") == F.col("k")) & (F.col("bad") == 0)).select(
-        "dataset_id", "role")
-    return lines.join(ok, ["dataset_id", "role"], "inner").select(
-        "dataset_id", "role", "cluster_id", F.col("features").alias("center"))
+    files = center_files(center_lines, specs).where(F.col("usable"))
+    return files.select("dataset_id", "role", F.posexplode("centers").alias(
+        "cluster_id", "center")).withColumn("cluster_id", F.col("cluster_id").cast("int"))
 
 
-def load_usable_centers(spark, base: str) -> DataFrame:
-    cl = read_table(spark, base, "center_lines").select(
+def _center_lines(spark, base: str) -> DataFrame:
+    return read_table(spark, base, "center_lines").select(
         "dataset_id", "file_path", "line_no", "line", "landed_at")
-    return usable_centers(cl, dataset_specs(spark, base))
+
+
+def load_usable_centers(spark, base: str) -> DataFrame:
+    return usable_centers(_center_lines(spark, base), dataset_specs(spark, base))
 
 
 def load_center_status(spark, base: str) -> DataFrame:
-    cl = read_table(spark, base, "center_lines").select(
-        "dataset_id", "file_path", "line_no", "line", "landed_at")
-    return file_status(cl, dataset_specs(spark, base))
+    return file_status(_center_lines(spark, base), dataset_specs(spark, base))
 
 
 def model_of_role(centers: DataFrame, role: str, out: str = "centers") -> DataFrame:
@@ -97,11 +97,17 @@ def model_of_role(centers: DataFrame, role: str, out: str = "centers") -> DataFr
     return centers_array(centers.where(F.col("role") == role), ["dataset_id"], out=out)
 
 
+def load_role(spark, base: str, role: str, out: str) -> DataFrame:
+    files = center_files(_center_lines(spark, base), dataset_specs(spark, base))
+    return files.where(F.col("usable") & (F.col("role") == role)).select(
+        "dataset_id", F.col("centers").alias(out))
+
+
 def load_seeds(spark, base: str) -> DataFrame:
     """dataset_id, centers: the usable seeds of every dataset."""
-    return model_of_role(load_usable_centers(spark, base), "seed")
+    return load_role(spark, base, "seed", "centers")
 
 
 def load_truth(spark, base: str) -> DataFrame:
     """dataset_id, truth: the usable true centers of every dataset."""
-    return model_of_role(load_usable_centers(spark, base), "truth", out="truth")
+    return load_role(spark, base, "truth", "truth")
