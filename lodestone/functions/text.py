@@ -18,6 +18,12 @@ WHITE_SPACE = " \t\r\n"
 # optional exponent.  nan/inf spellings, hex floats and non-ASCII digits fail.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A whole trimmed line of such numbers separated by commas, with white space
+# allowed around each field.
+WS_CLASS = "[ \\t\\r\\n]"
+_NUM = NUMBER_PATTERN[1:-1]
+LINE_PATTERN = f"^{_NUM}({WS_CLASS}*,{WS_CLASS}*{_NUM})*$"
+
 # Bad-line reasons, in the order they are checked.
 REASONS = ("empty", "width", "not_number", "not_finite")
 
@@ -51,39 +57,34 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (strip_ws(line) == F.lit(""))
 
 
-def with_parsed_vector(df, line: str, dim: Column, reason: str = "reason",
-                       features: str = "features"):
-    """Add ``reason`` (null when valid) and ``features`` (null when bad).
-
-    The checks apply in order: empty line, field count against ``dim``,
-    number form of every field, finiteness of every value.
-    """
-    fields_col = "_fields"
-    df = df.withColumn(fields_col, split_fields(F.col(line)))
-    values = fields_to_doubles(F.col(fields_col))
-    why = (F.when(is_blank(F.col(line)), F.lit("empty"))
-           .when(F.size(F.col(fields_col)) != dim, F.lit("width"))
-           .when(~fields_are_numbers(F.col(fields_col)), F.lit("not_number"))
-           .when(~all_finite(values), F.lit("not_finite")))
-    df = df.withColumn(reason, why)
-    df = df.withColumn(features, F.when(F.col(reason).isNull(), values))
-    return df.drop(fields_col)
-
-
 def parse_vector(line: Column, dim: Column) -> Column:
-    """struct(reason, features) for one line; usable inside array lambdas.
+    """struct(reason, features) for one line; also usable inside array lambdas.
 
-    Same checks and order as :func:`with_parsed_vector`.
+    Checks, in order: empty line, field count against ``dim``, number form of
+    every field, finiteness of every value.  Only built-in, code-generated
+    expressions are used: one anchored regular expression checks the number
+    form of the whole line, and the values come from an array cast.
     """
-    fields = split_fields(line)
-    values = fields_to_doubles(fields)
-    why = (F.when(is_blank(line), F.lit("empty"))
-           .when(F.size(fields) != dim, F.lit("width"))
-           .when(~fields_are_numbers(fields), F.lit("not_number"))
-           .when(~all_finite(values), F.lit("not_finite")))
+    t = strip_ws(line)
+    n_fields = F.size(F.split(t, ","))
+    numbers = t.rlike(LINE_PATTERN)
+    values = F.split(F.regexp_replace(t, WS_CLASS, ""), ",").try_cast("array<double>")
+    overflow = F.array_contains(values, F.lit(INF)) | F.array_contains(values, F.lit(-INF))
+    why = (F.when(line.isNull() | (t == F.lit("")), F.lit("empty"))
+           .when(n_fields != dim, F.lit("width"))
+           .when(~numbers, F.lit("not_number"))
+           .when(values.isNull() | overflow, F.lit("not_finite")))
     return F.struct(why.alias("reason"), F.when(why.isNull(), values).alias("features"))
 
 
+def with_parsed_vector(df, line: str, dim: Column, reason: str = "reason",
+                       features: str = "features"):
+    """Add ``reason`` (null when valid) and ``features`` (null when bad)."""
+    df = df.withColumn("_parsed", parse_vector(F.col(line), dim))
+    return df.withColumn(reason, F.col("_parsed")["reason"]).withColumn(
+        features, F.col("_parsed")["features"]).drop("_parsed")
+
+
 def parse_label(text: Column, k: Column) -> Column:
     """A label as an int: an integral number in 0..k-1, else null."""
     t = strip_ws(text)
