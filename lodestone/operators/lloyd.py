@@ -24,18 +24,21 @@ Three ways to pick a model's points:
 from __future__ import annotations
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.operators.assign import (assign, cluster_stats, model_bytes, small_side,
-                                         with_model)
+from lodestone.operators.assign import (PointLayout, assign, cluster_stats, model_bytes,
+                                         small_side)
 from lodestone.operators.rows import matrix, nested, records, stats_of
 from lodestone.session import ensure_checkpoint_dir
 
 MAX_ITER = 100
 TOL = 1e-4
 
+# Columns of the points a fit reads; the identity columns only place points.
+IDENTITY = ["file_path", "line_no"]
+POINT_COLS = ["dataset_id", "batch_no", "features"] + IDENTITY
+
 # The stage a chain finished in the last pass (null when none finished).
 COMPLETED = [("c_batch", "int"), ("c_centers", "array<array<double>>"),
              ("c_fit", "array<array<double>>"), ("c_passes", "int"),
@@ -128,16 +131,14 @@ def _advance(out, r, pdf, new, passes, conv, strategy):
     out["stages"][r] = stages
 
 
-def _persist_points(points: DataFrame) -> DataFrame:
-    return points.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "all",
              strategy: str = "warm_start", max_iter: int = MAX_ITER,
              tol: float = TOL) -> DataFrame:
     """Fit every model of ``init`` and return its final state.
 
-    points: dataset_id, batch_no, features (valid points).
+    points: dataset_id, batch_no, features (valid points), optionally the
+            identity columns file_path and line_no (used to spread a hot
+            dataset when models cannot be broadcast).
     init:   ``keys`` (including dataset_id), centers; for ``prefix`` also ``t``.
 
     Result for ``all``/``prefix``: keys, centers, passes, rows.
@@ -147,14 +148,15 @@ def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "a
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
-    pts = _persist_points(points.select("dataset_id", "batch_no", "features"))
+    layout = PointLayout(points.select(*[c for c in POINT_COLS if c in points.columns]),
+                         model_bytes(init), identity=IDENTITY)
     try:
-        state = _initial_state(pts, init, keys, mode)
+        state = _initial_state(layout.points, init, keys, mode)
         state = state.checkpoint(eager=True)
         size = model_bytes(state)
         parts = []
         while not state.where(~F.col("done")).isEmpty():
-            state = _one_pass(pts, state, keys, mode, strategy, max_iter, tol, size)
+            state = _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size)
             state = state.checkpoint(eager=True)
             if mode == "stage":
                 parts.append(state.where(F.col("c_batch").isNotNull()).select(
@@ -163,7 +165,7 @@ def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "a
             return _history(state, keys, parts)
         return _final(state, keys, mode)
     finally:
-        pts.unpersist()
+        layout.release()
 
 
 def _initial_state(pts: DataFrame, init: DataFrame, keys: list[str], mode: str) -> DataFrame:
@@ -195,11 +197,11 @@ def _initial_state(pts: DataFrame, init: DataFrame, keys: list[str], mode: str)
     return st.withColumn("passes", F.lit(0)).withColumn("done", F.col("rows") == 0)
 
 
-def _one_pass(pts, state, keys, mode, strategy, max_iter, tol, size):
+def _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size):
     active = state.where(~F.col("done"))
     side_cols = [*keys, "centers"] + (["t"] if mode == "prefix" else []) + (
         ["cur_batch"] if mode == "stage" else [])
-    joined = with_model(pts, active.select(*side_cols), "dataset_id", size)
+    joined = layout.attach(active.select(*side_cols))
     if mode == "prefix":
         joined = joined.where(F.col("batch_no") <= F.col("t"))
     elif mode == "stage":

@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestone.operators.assign import (assign, cluster_stats, model_bytes, small_side,
-                                         with_model)
+from lodestone.operators.assign import (PointLayout, assign, cluster_stats, model_bytes,
+                                         small_side)
 from lodestone.operators.rows import flat, matrix, nested, records, stats_of, vector
 
 SPLIT_RATIO = 1e-8
@@ -173,8 +173,9 @@ def fold(points: DataFrame, steps: DataFrame, init: DataFrame, decays: list[floa
     counts every micro-batch applied, empty ones included.
     """
     spark = points.sparkSession
-    pts = points.select("dataset_id", "step", "features").sortWithinPartitions("step").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    ident = [c for c in ("file_path", "line_no", "conn_id", "seq") if c in points.columns]
+    layout = PointLayout(points.select("dataset_id", "step", "features", *ident),
+                         model_bytes(init), identity=ident, sort_by="step")
     stp = steps.select("dataset_id", "step", F.col("tag").cast("bigint").alias("tag"),
                        F.col("gap").cast("int").alias("gap")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -191,16 +192,16 @@ def fold(points: DataFrame, steps: DataFrame, init: DataFrame, decays: list[floa
         size = model_bytes(state)
         for r in range(done + 1, rounds + 1):
             out = f"{rounds_dir}/round={r}"
-            _round(pts, stp, state, r, size).write.mode("overwrite").parquet(out)
+            _round(layout, stp, state, r, size).write.mode("overwrite").parquet(out)
             state = spark.read.parquet(out).select(*STATE_COLS)
         snaps = _snapshots(spark.read.parquet(rounds_dir))
         return state, snaps
     finally:
-        pts.unpersist()
+        layout.release()
         stp.unpersist()
 
 
-def _round(pts: DataFrame, stp: DataFrame, state: DataFrame, r: int, size) -> DataFrame:
+def _round(layout, stp: DataFrame, state: DataFrame, r: int, size) -> DataFrame:
     """Round r: micro-batch r of every dataset, then the empty micro-batches
     before its micro-batch r + 1 (round 0 applies only those before the
     first)."""
@@ -213,9 +214,8 @@ def _round(pts: DataFrame, stp: DataFrame, state: DataFrame, r: int, size) -> Da
     else:
         this = stp.where(F.col("step") == r).select("dataset_id", "tag")
         side = state.join(this, "dataset_id", "inner").select("dataset_id", "decay", "centers")
-        batch = pts.where(F.col("step") == r)
-        stats = cluster_stats(assign(with_model(batch, side, "dataset_id", size)),
-                              ["dataset_id", "decay"], size.max_dim)
+        batch = layout.attach(side).where(F.col("step") == r)
+        stats = cluster_stats(assign(batch), ["dataset_id", "decay"], size.max_dim)
         st = st.join(this, "dataset_id", "left").join(
             small_side(stats, size), ["dataset_id", "decay"], "left")
     return st.select(*ROUND_IN).mapInPandas(_apply_round, ROUND)
