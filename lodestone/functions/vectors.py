@@ -39,25 +39,6 @@ def max_norm(values: Column) -> Column:
     return F.array_max(values)
 
 
-def sum_vectors_by(df: DataFrame, keys: list[str], max_dim: int | None = None,
-                   vec: str = "features", sum_col: str = "sum",
-                   count_col: str = "n") -> DataFrame:
-    """Per group of ``keys``: the count of rows and the coordinate-wise sum.
-
-    Coordinates are exploded and summed with a partial (map-side) hash
-    aggregate, so a hot group is combined inside every task before the small
-    shuffle of partial sums; no group is ever gathered into one task.
-    ``max_dim`` is accepted for callers that know the widest vector.
-    """
-    exploded = df.select(*keys, F.posexplode(vec).alias("_pos", "_v"))
-    per_coord = exploded.groupBy(*keys, "_pos").agg(
-        F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return per_coord.groupBy(*keys).agg(
-        F.max("_n").alias(count_col),
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_s"))),
-                    lambda e: e["_s"]).alias(sum_col))
-
-
 def centers_array(df: DataFrame, keys: list[str], cid: str = "cluster_id",
                   center: str = "center", out: str = "centers") -> DataFrame:
     """Collect k center rows per model into one ``array<array<double>>``."""

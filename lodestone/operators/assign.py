@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.functions.vectors import nearest, sum_vectors_by
+from lodestone.functions.vectors import nearest
 
 # Largest model table (bytes of center values) that is broadcast to tasks.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -72,13 +72,22 @@ def assign(df: DataFrame, features: str = "features", centers: str = "centers",
         dist2, F.col("_best")["d"]).drop("_best")
 
 
-def cluster_stats(assigned: DataFrame, keys: list[str], max_dim: int,
-                  cid: str = "cluster_id") -> DataFrame:
-    """Per model (``keys``): ``stats``, an array of struct(cluster_id, n, sum)
-    with one entry per cluster that received points (at most k per model)."""
-    sums = sum_vectors_by(assigned, keys + [cid], max_dim)
+def cluster_stats(assigned: DataFrame, keys: list[str], max_dim: int | None = None,
+                  cid: str = "cluster_id", vec: str = "features") -> DataFrame:
+    """Per model (``keys``): ``stats``, an array of struct(cluster_id, pos, n, s),
+    the point count and coordinate sum of every cluster and coordinate that
+    received points (at most k x dim entries per model).
+
+    Coordinates are exploded and summed with a partial (map-side) hash
+    aggregate, so a hot model is combined inside every task; a second
+    aggregate gathers each model's k x dim sums into one row.
+    """
+    exploded = assigned.select(*keys, F.col(cid).cast("int").alias("cluster_id"),
+                               F.posexplode(vec).alias("pos", "v"))
+    sums = exploded.groupBy(*keys, "cluster_id", "pos").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"))
     return sums.groupBy(*keys).agg(F.collect_list(
-        F.struct(F.col(cid).cast("int").alias("cluster_id"), "n", "sum")).alias("stats"))
+        F.struct("cluster_id", F.col("pos").cast("int").alias("pos"), "n", "s")).alias("stats"))
 
 
 def cluster_sizes(assigned: DataFrame, keys: list[str], cid: str = "cluster_id",

@@ -46,8 +46,8 @@ EMITTED = T.ArrayType(T.StructType([
     T.StructField("heavy", T.IntegerType()), T.StructField("light", T.IntegerType()),
     T.StructField("rows_seen", T.LongType())]))
 STATS = T.ArrayType(T.StructType([
-    T.StructField("cluster_id", T.IntegerType()), T.StructField("n", T.LongType()),
-    T.StructField("sum", T.ArrayType(T.DoubleType()))]))
+    T.StructField("cluster_id", T.IntegerType()), T.StructField("pos", T.IntegerType()),
+    T.StructField("n", T.LongType()), T.StructField("s", T.DoubleType())]))
 
 STATE_COLS = ["dataset_id", "decay", "centers", "weights", "rows_seen", "batches"]
 STATE = T.StructType([

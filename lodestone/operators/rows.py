@@ -35,14 +35,14 @@ def flat(v: np.ndarray) -> list:
 
 
 def stats_of(cell, k: int, dim: int):
-    """array<struct<cluster_id, n, sum>> -> (counts[k], sums[k, dim])."""
+    """array<struct<cluster_id, pos, n, s>> -> (counts[k], sums[k, dim])."""
     n = np.zeros(k, dtype=np.int64)
     s = np.zeros((k, dim))
     if cell is not None:
         for e in cell:
             i = int(e["cluster_id"])
             n[i] = int(e["n"])
-            s[i] = np.asarray(e["sum"], dtype=float)
+            s[i, int(e["pos"])] = float(e["s"])
     return n, s
 
 
