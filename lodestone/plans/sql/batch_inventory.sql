@@ -23,6 +23,7 @@ classified AS (
 SELECT dataset_id, batch_no, count(DISTINCT file_path) AS files, count(*) AS lines,
        count(*) FILTER (WHERE reason IS NULL) AS valid_points,
        count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines,
-       min(first_landed) AS first_landed, max(last_landed) AS last_landed
+       timezone('UTC', min(first_landed)) AS first_landed,
+       timezone('UTC', max(last_landed)) AS last_landed
 FROM classified
 GROUP BY dataset_id, batch_no
