@@ -35,22 +35,12 @@ def strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
-def split_fields(line: Column) -> Column:
-    """The trimmed comma separated fields of a line (array<string>)."""
-    return F.transform(F.split(strip_ws(line), ","), lambda x: strip_ws(x))
 
 
-def fields_are_numbers(fields: Column) -> Column:
-    return F.forall(fields, lambda x: x.rlike(NUMBER_PATTERN))
 
 
-def fields_to_doubles(fields: Column) -> Column:
-    """Nearest doubles to the decimal fields; overflow becomes +-Infinity."""
-    return F.transform(fields, lambda x: x.try_cast("double"))
 
 
-def all_finite(values: Column) -> Column:
-    return F.forall(values, lambda v: v.isNotNull() & (F.abs(v) != F.lit(INF)))
 
 
 def is_blank(line: Column) -> Column:

@@ -30,13 +30,8 @@ def nearest(features: Column, centers: Column) -> Column:
         centers, lambda c, i: F.struct(sq_dist(c, features).alias("d"), i.alias("i"))))
 
 
-def scale(v: Column, s: Column) -> Column:
-    return F.transform(v, lambda x: x * s)
 
 
-def max_norm(values: Column) -> Column:
-    """Greatest element of a non-empty array of doubles."""
-    return F.array_max(values)
 
 
 def centers_array(df: DataFrame, keys: list[str], cid: str = "cluster_id",

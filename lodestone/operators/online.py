@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from lodestone.operators.assign import (PointLayout, assign, cluster_stats, model_bytes,
                                          small_side)
-from lodestone.operators.rows import flat, matrix, nested, records, stats_of, vector
+from lodestone.operators.rows import flat, matrix, nested, stats_of, vector
 
 SPLIT_RATIO = 1e-8
 SPLIT_NUDGE = 1e-14

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from lodestone.functions.vectors import nearest
 from lodestone.operators.assign import model_bytes, with_model
 from lodestone.session import work_dir
-from lodestone.sources.points import (labelled_points, load_label_identities,
-                                      load_labelled_points, load_line_identities,
-                                      valid_points)
+from lodestone.sources.points import (load_label_identities, load_labelled_points,
+                                      load_line_identities, valid_points)
 
 
 def label_join(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.functions.text import center_role, is_blank, parse_vector
-from lodestone.functions.vectors import centers_array
 from lodestone.sources.tables import dataset_specs, read_table
 
 ROLES = ("seed", "truth")
@@ -92,9 +91,6 @@ def load_center_status(spark, base: str) -> DataFrame:
     return file_status(_center_lines(spark, base), dataset_specs(spark, base))
 
 
-def model_of_role(centers: DataFrame, role: str, out: str = "centers") -> DataFrame:
-    """One row per dataset: its centers of ``role`` as array<array<double>>."""
-    return centers_array(centers.where(F.col("role") == role), ["dataset_id"], out=out)
 
 
 def load_role(spark, base: str, role: str, out: str) -> DataFrame:
