@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodestone.functions.vectors import nearest
 from lodestone.operators.assign import model_bytes, with_model
 from lodestone.session import work_dir
+from lodestone.sources.text_files import vector_line
 from lodestone.sources.points import (load_label_identities, load_labelled_points,
                                       load_line_identities, valid_points)
 
@@ -135,18 +136,13 @@ def nearest_center_classifier(spark: SparkSession, base: str) -> DataFrame:
                       (F.col("correct") / F.col("test_points")).cast("double").alias("accuracy"))
 
 
-def _sci18(v):
-    """A double as C's %.18e: the exact binary value rounded to 18 digits."""
-    return F.format_string("%.18e", v)
-
-
 def export_labelled_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Labelled points as headerless CSV lines (features then the label, each
-    written like C's %.18e), written one folder per dataset and batch, and as
-    Parquet with features and label."""
+    written like C's %.18e: the exact binary value rounded to 18 fraction
+    digits), written one folder per dataset and batch, and as Parquet with
+    features and label."""
     lab = _labelled(spark, base)
-    line = F.concat_ws(",", F.transform("features", lambda v: _sci18(v)),
-                       _sci18(F.col("label").cast("double")))
+    line = vector_line(F.col("features"), F.col("label"))
     rows = lab.select("dataset_id", F.col("batch_no").cast("int").alias("batch_no"),
                       "file_path", "line_no", line.alias("csv_line"), "features", "label")
     out = out or work_dir(spark, "export_labelled_csv")

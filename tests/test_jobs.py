@@ -66,8 +66,10 @@ def test_csv_export_round_trip(spark, sf_small):
     orig = labels.label_join(spark, sf_small).where(F.col("label").isNotNull()).select(
         "file_path", "line_no", "features", "label")
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
-    sample = out.first()["csv_line"].split(",")[0]
-    assert "e" in sample and len(sample.split("e")[0].split(".")[1]) == 18
+    lines = {(r["file_path"], r["line_no"]): r["csv_line"] for r in out.collect()}
+    for r in orig.collect():
+        want = ",".join("%.18e" % v for v in list(r["features"]) + [float(r["label"])])
+        assert lines[(r["file_path"], r["line_no"])] == want
 
 
 def test_generation_is_reproducible_and_balanced(spark, sf_small):
