@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestone.functions.text import is_blank
 from lodestone.operators import online
 from lodestone.operators.assign import assign, model_bytes, with_model
 from lodestone.operators.matching import center_error
@@ -98,7 +99,7 @@ def stream_replay_detection(spark: SparkSession, base: str) -> DataFrame:
     conns = ident.groupBy("conn_id").agg(
         F.max("dataset_id").alias("dataset_id"), F.min("received_at").alias("start"),
         F.max(F.when(F.col("seq") == 0, F.col("line"))).alias("first_line"))
-    conns = conns.where(F.col("first_line").isNotNull() & (F.trim("first_line") != ""))
+    conns = conns.where(~is_blank(F.col("first_line")))
     w = Window.partitionBy("dataset_id", "first_line").orderBy("start", "conn_id")
     conns = conns.withColumn("p_conn", F.first("conn_id").over(w)).withColumn(
         "p_start", F.first("start").over(w))
