@@ -66,10 +66,10 @@ def with_model(points: DataFrame, models: DataFrame, on, size_bytes: int | None,
 def assign(df: DataFrame, features: str = "features", centers: str = "centers",
            cid: str = "cluster_id", dist2: str = "sq_dist") -> DataFrame:
     """Add the nearest center's index and squared distance (ties: lowest id)."""
-    best = nearest(F.col(features), F.col(centers))
-    return df.withColumn("_best", best).withColumn(
-        cid, F.col("_best")["i"].cast("int")).withColumn(
-        dist2, F.col("_best")["d"]).drop("_best")
+    others = [c for c in df.columns if c not in (cid, dist2)]
+    best = df.select(*others, nearest(F.col(features), F.col(centers)).alias("_best"))
+    return best.select(*others, F.col("_best.i").cast("int").alias(cid),
+                       F.col("_best.d").alias(dist2))
 
 
 def cluster_stats(assigned: DataFrame, keys: list[str], max_dim: int | None = None,
