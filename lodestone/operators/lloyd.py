@@ -112,6 +112,8 @@ def _advance(out, r, pdf, new, passes, conv, strategy):
     m = int(stages[s]["m"])
     n_prev = int(pdf["n_prev"].iat[r])
     base = matrix(pdf["centers_base"].iat[r])
+    if "strategy" in pdf.columns:
+        strategy = pdf["strategy"].iat[r]
     merged = blend(base, new, n_prev, m) if strategy == "weighted_merge" else new
     out["c_batch"][r] = int(stages[s]["batch_no"])
     out["c_centers"][r] = nested(merged)
@@ -252,3 +254,13 @@ def fit_chain(points: DataFrame, seeds: DataFrame, strategy: str,
     init = seeds.select("dataset_id", "centers").withColumn("centers_base", F.col("centers"))
     return run_fits(points, init, ["dataset_id"], "stage", strategy=strategy,
                     max_iter=max_iter, tol=tol)
+
+
+def fit_chains(points: DataFrame, seeds: DataFrame, strategies: list[str],
+               max_iter: int = MAX_ITER, tol: float = TOL) -> DataFrame:
+    """Several chain strategies in one loop, keyed by (dataset_id, strategy):
+    each pass serves every strategy's current fit of every dataset."""
+    init = seeds.select("dataset_id", "centers").withColumn("centers_base", F.col("centers"))
+    init = init.withColumn("strategy", F.explode(F.array(*[F.lit(x) for x in strategies])))
+    return run_fits(points, init, ["dataset_id", "strategy"], "stage",
+                    max_iter=max_iter, tol=tol)

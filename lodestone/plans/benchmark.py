@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodestone.functions.vectors import centers_array
 from lodestone.operators import online
 from lodestone.operators.matching import center_error
-from lodestone.plans.fits import batch_rows, chain_history, cumulative_history
+from lodestone.plans.fits import batch_rows, chain_histories, chain_history, cumulative_history
 from lodestone.plans.online import DECAYS, ordered_steps
 from lodestone.session import work_dir
 from lodestone.sources.centers import load_seeds, load_truth
@@ -25,13 +25,17 @@ BATCH_STRATEGIES = ("cumulative", "warm_start", "weighted_merge")
 HISTORY_COLS = ["dataset_id", "strategy", "decay", "batch_no", "centers", "passes", "rows_seen"]
 
 
-def _as_models(hist: DataFrame, strategy: str) -> DataFrame:
-    """Per-cluster history rows -> one model row per dataset and batch."""
-    models = centers_array(hist, ["dataset_id", "batch_no"])
-    meta = hist.groupBy("dataset_id", "batch_no").agg(
+def _as_models(hist: DataFrame, strategy: str | None = None) -> DataFrame:
+    """Per-cluster history rows -> one model row per dataset (strategy) and
+    batch."""
+    if strategy is not None:
+        hist = hist.withColumn("strategy", F.lit(strategy))
+    keys = ["dataset_id", "strategy", "batch_no"]
+    models = centers_array(hist, keys)
+    meta = hist.groupBy(*keys).agg(
         F.max("passes").alias("passes"), F.max("rows_seen").alias("rows_seen"))
-    return models.join(meta, ["dataset_id", "batch_no"]).select(
-        "dataset_id", F.lit(strategy).alias("strategy"), F.lit(None).cast("double").alias("decay"),
+    return models.join(meta, keys).select(
+        "dataset_id", "strategy", F.lit(None).cast("double").alias("decay"),
         "batch_no", "centers", F.col("passes").cast("int"), F.col("rows_seen").cast("bigint"))
 
 
@@ -41,6 +45,11 @@ def batch_strategy_history(points: DataFrame, seeds: DataFrame, strategy: str) -
     return _as_models(chain_history(points, seeds, strategy), strategy)
 
 
+def chain_strategies_history(points: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Warm start and weighted merge model histories from one shared loop."""
+    return _as_models(chain_histories(points, seeds, ["warm_start", "weighted_merge"]))
+
+
 def online_history(spark: SparkSession, points: DataFrame, seeds: DataFrame,
                    decays=DECAYS) -> DataFrame:
     """Online models after every batch 1..last, for each decay."""
@@ -66,8 +75,9 @@ def _scorable(spark, base):
 
 
 def all_histories(spark: SparkSession, points, seeds) -> DataFrame:
-    parts = [batch_strategy_history(points, seeds, s) for s in BATCH_STRATEGIES]
-    parts.append(online_history(spark, points, seeds))
+    parts = [batch_strategy_history(points, seeds, "cumulative"),
+             chain_strategies_history(points, seeds),
+             online_history(spark, points, seeds)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

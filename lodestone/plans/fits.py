@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.vectors import explode_centers
 from lodestone.operators.assign import assign, cluster_sizes, model_bytes, with_model
-from lodestone.operators.lloyd import fit_all, fit_chain, fit_prefixes
+from lodestone.operators.lloyd import fit_all, fit_chains, fit_prefixes
 from lodestone.sources.centers import load_seeds
 from lodestone.sources.points import load_labelled_points, load_valid_points
 
@@ -139,39 +139,53 @@ def chain_history(points: DataFrame, seeds: DataFrame, strategy: str) -> DataFra
     Rows: dataset_id, batch_no, cluster_id, center, rows_seen, passes, size.
     A batch without valid points repeats the previous model with 0 passes.
     """
-    steps = fit_chain(points, seeds, strategy)
-    grid = batch_rows(points).join(seeds.select("dataset_id"), "dataset_id")
+    return chain_histories(points, seeds, [strategy]).drop("strategy")
+
+
+def chain_histories(points: DataFrame, seeds: DataFrame, strategies: list[str]) -> DataFrame:
+    """:func:`chain_history` for several strategies, fitted in one loop.
+
+    Rows: dataset_id, strategy, batch_no, cluster_id, center, rows_seen,
+    passes, size.
+    """
+    steps = fit_chains(points, seeds, strategies)
+    keys = ["dataset_id", "strategy"]
+    grid = batch_rows(points).join(seeds.select("dataset_id"), "dataset_id").withColumn(
+        "strategy", F.explode(F.array(*[F.lit(x) for x in strategies])))
     # every batch 1..last: take the latest recorded step at or before it
-    s = steps.withColumnRenamed("dataset_id", "s_dataset_id").alias("s")
-    cond = (F.col("g.dataset_id") == F.col("s.s_dataset_id")) & (
-        F.col("s.batch_no") <= F.col("g.batch_no"))
+    s = steps.withColumnRenamed("dataset_id", "s_dataset_id").withColumnRenamed(
+        "strategy", "s_strategy").alias("s")
+    cond = ((F.col("g.dataset_id") == F.col("s.s_dataset_id"))
+            & (F.col("g.strategy") == F.col("s.s_strategy"))
+            & (F.col("s.batch_no") <= F.col("g.batch_no")))
     g = grid.alias("g").join(s, cond, "left")
-    w = Window.partitionBy(F.col("g.dataset_id"), F.col("g.batch_no")).orderBy(
-        F.col("s.batch_no").desc_nulls_last())
+    w = Window.partitionBy(F.col("g.dataset_id"), F.col("g.strategy"),
+                           F.col("g.batch_no")).orderBy(F.col("s.batch_no").desc_nulls_last())
     g = g.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     same = F.col("s.batch_no") == F.col("g.batch_no")
+    merged_rows = F.col("g.strategy") == F.lit("weighted_merge")
     hist = g.select(
-        F.col("g.dataset_id").alias("dataset_id"), F.col("g.batch_no").alias("batch_no"),
-        F.coalesce(F.col("s.centers"), F.lit(None)).alias("centers"),
+        F.col("g.dataset_id").alias("dataset_id"), F.col("g.strategy").alias("strategy"),
+        F.col("g.batch_no").alias("batch_no"), F.col("s.centers").alias("centers"),
         F.when(same, F.col("s.fit")).alias("fit"),
         F.when(same, F.col("s.passes")).otherwise(F.lit(0)).alias("passes"),
-        (F.col("s.rows_seen") if strategy == "weighted_merge"
-         else F.col("g.rows_seen")).alias("rows_seen"))
+        F.when(merged_rows, F.col("s.rows_seen")).otherwise(F.col("g.rows_seen"))
+        .alias("rows_seen"))
     hist = hist.join(seeds.select("dataset_id", F.col("centers").alias("seed")), "dataset_id")
     hist = hist.withColumn("centers", F.coalesce("centers", "seed")).withColumn(
         "rows_seen", F.coalesce(F.col("rows_seen"), F.lit(0)).cast("bigint")).drop("seed")
     # size: points of batch t nearest to that step's fit
     fits = hist.where(F.col("fit").isNotNull()).select(
-        "dataset_id", F.col("batch_no").alias("t"), F.col("fit").alias("centers"))
+        "dataset_id", "strategy", F.col("batch_no").alias("t"), F.col("fit").alias("centers"))
     size = model_bytes(fits)
     a = with_model(points, fits, "dataset_id", size).where(F.col("batch_no") == F.col("t"))
-    sizes = assign(a).groupBy("dataset_id", "t", "cluster_id").agg(
+    sizes = assign(a).groupBy("dataset_id", "strategy", "t", "cluster_id").agg(
         F.count(F.lit(1)).alias("size")).withColumnRenamed("t", "batch_no")
-    out = explode_centers(hist.select("dataset_id", "batch_no", "centers", "rows_seen", "passes"))
-    out = out.join(sizes, ["dataset_id", "batch_no", "cluster_id"], "left")
+    out = explode_centers(hist.select(*keys, "batch_no", "centers", "rows_seen", "passes"))
+    out = out.join(sizes, [*keys, "batch_no", "cluster_id"], "left")
     return out.select(
-        "dataset_id", F.col("batch_no").cast("int").alias("batch_no"), "cluster_id", "center",
-        "rows_seen", F.col("passes").cast("int").alias("passes"),
+        "dataset_id", "strategy", F.col("batch_no").cast("int").alias("batch_no"),
+        "cluster_id", "center", "rows_seen", F.col("passes").cast("int").alias("passes"),
         F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"))
 
 

@@ -83,3 +83,14 @@ def test_pass_limit(spark):
 def test_tolerance_is_inclusive(spark):
     assert fit(spark, [0, 2, 10, 12], [0, 2], tol=6.0) == ([0.0, 8.0], 1)
     assert fit(spark, [0, 2, 10, 12], [0, 2], tol=5.9)[0] == [1.0, 11.0]
+
+
+def test_shared_chain_loop_matches_each_strategy(spark):
+    from lodestone.plans.fits import chain_histories
+
+    h = chain_histories(points_df(spark, SEVEN), seeds_df(spark, [0, 10]),
+                        ["warm_start", "weighted_merge"])
+    warm = centers_by_batch(h.where("strategy = 'warm_start'"))
+    merge = centers_by_batch(h.where("strategy = 'weighted_merge'"))
+    assert warm == {1: [1.0, 11.0], 2: [4.0, 15.0]}
+    assert merge[2] == pytest.approx([16 / 7, 89 / 7], abs=1e-12)
