@@ -66,3 +66,23 @@ def test_two_dying_clusters_split_once():
     assert (h, lt) == (2, 0)
     assert c[:, 0].tolist() == [20 - 2e-13, 10.0, 20 + 2e-13]
     assert w.tolist() == [1.0, 0.0, 1.0]
+
+
+def test_idle_micro_batches_decay_between_steps(spark):
+    from lodestone.operators.online import fold
+
+    # made-up stream: points in seconds 10 and 13, seconds 11 and 12 are empty
+    pts = spark.createDataFrame(
+        [(1, 1, [0.0]), (1, 1, [10.0]), (1, 2, [2.0])],
+        "dataset_id bigint, step int, features array<double>")
+    steps = spark.createDataFrame([(1, 1, 10, 0), (1, 2, 13, 2)],
+                                  "dataset_id bigint, step int, tag bigint, gap int")
+    state, snaps = fold(pts, steps, seeds_df(spark, [0, 10]), [0.5], tempfile.mkdtemp(prefix="run-"))
+    r = final_rows(state).orderBy("cluster_id").collect()
+    # second 10: w = 0.5*1 + 1 = 1.5 each, centers stay 0 and 10
+    # seconds 11, 12: w = 0.75, then 0.375
+    # second 13: cluster 0 gets 2.0: w = 0.1875 + 1, c = (0.1875 * 0 + 2) / 1.1875
+    assert [x["weight"] for x in r] == pytest.approx([1.1875, 0.1875])
+    assert r[0]["center"][0] == pytest.approx(2 / 1.1875)
+    assert r[0]["batches"] == 4 and r[0]["rows_seen"] == 3
+    assert sorted({x["tag"] for x in snaps.collect()}) == [10, 11, 12, 13]
