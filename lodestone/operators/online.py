@@ -213,7 +213,9 @@ def _round(layout, stp: DataFrame, state: DataFrame, r: int, size) -> DataFrame:
             "stats", F.lit(None).cast(STATS))
     else:
         this = stp.where(F.col("step") == r).select("dataset_id", "tag")
-        side = state.join(this, "dataset_id", "inner").select("dataset_id", "decay", "centers")
+        # only datasets with an r-th micro-batch have points of step r, so the
+        # whole (small) state can meet them
+        side = state.select("dataset_id", "decay", "centers")
         batch = layout.attach(side).where(F.col("step") == r)
         stats = cluster_stats(assign(batch), ["dataset_id", "decay"], size.max_dim)
         st = st.join(this, "dataset_id", "left").join(
