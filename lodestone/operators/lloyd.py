@@ -2,8 +2,10 @@
 
 One state row per model (a dataset, or a dataset and batch) carries its
 centers as ``array<array<double>>``.  Every pass is one distributed job over
-all models still moving: points are joined to their model, assigned to the
-nearest center, and summed per cluster with a partial aggregate; only
+all models still moving: points meet their model (a broadcast of the model
+table when it is small, else the salted layout of
+:class:`lodestone.operators.assign.PointLayout`), are assigned to the nearest
+center, and are summed per cluster with a partial aggregate; only
 k x dim partial sums per model and task cross the shuffle.  The state is
 small: the per-model update (means, movement, stage transitions) runs on
 its rows with NumPy in ``mapInPandas``, and the state is checkpointed after
@@ -44,6 +46,7 @@ COMPLETED = [("c_batch", "int"), ("c_centers", "array<array<double>>"),
              ("c_fit", "array<array<double>>"), ("c_passes", "int"),
              ("c_m", "bigint"), ("c_rows", "bigint")]
 
+
 def _updated(c: np.ndarray, stats) -> np.ndarray:
     """Centers after one pass: the mean of their points, or unchanged."""
     n, sums = stats_of(stats, c.shape[0], c.shape[1])

@@ -22,7 +22,6 @@ from lodestone.sources.centers import load_seeds, load_truth
 from lodestone.sources.points import load_valid_points
 
 BATCH_STRATEGIES = ("cumulative", "warm_start", "weighted_merge")
-HISTORY_COLS = ["dataset_id", "strategy", "decay", "batch_no", "centers", "passes", "rows_seen"]
 
 
 def _as_models(hist: DataFrame, strategy: str | None = None) -> DataFrame:

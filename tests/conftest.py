@@ -17,7 +17,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and \
             session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+        # no shared folder configured: use a scratch folder for this test run
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     from lodestone.session import configure
     configure(session)
     yield session

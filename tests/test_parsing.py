@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lodestone.functions.text import parse_label, with_parsed_vector
+from lodestone.functions.text import REASONS, parse_label, with_parsed_vector
 
 # made-up lines for the test, one per case
 CASES = [
@@ -31,6 +31,7 @@ def test_reasons_and_values(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "line string")
     out = with_parsed_vector(df.withColumn("i", F.monotonically_increasing_id()), "line",
                              F.lit(3)).orderBy("i").collect()
+    assert {c[1] for c in CASES} - {None} == set(REASONS)
     for row, (line, reason, values) in zip(out, CASES):
         assert row["reason"] == reason, line
         assert row["features"] == values, line
