@@ -192,3 +192,24 @@ def assign_with_latest_model(spark: SparkSession, base: str) -> DataFrame:
     pts = load_valid_points(spark, base)
     a = assign(with_model(pts, cur, "dataset_id", model_bytes(cur)))
     return a.select("dataset_id", "file_path", "line_no", "run_id", "cluster_id", "sq_dist")
+
+
+def cluster_size_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How each cluster's logged weight (its size, or decayed weight for
+    online runs) changes between consecutive usable committed snapshots of a
+    run, to spot clusters that collapse or absorb others.
+
+    One row per run, batch and cluster with a previous snapshot: prev_weight,
+    weight, change (weight - prev_weight) and ratio (weight / prev_weight,
+    null when prev_weight is 0 or either weight is missing).
+    """
+    snaps = load_usable_snapshots(spark, base)
+    w = Window.partitionBy("run_id", "cluster_id").orderBy("batch_no")
+    s = snaps.select("run_id", "batch_no", "cluster_id", "weight").withColumn(
+        "prev_batch_no", F.lag("batch_no").over(w)).withColumn(
+        "prev_weight", F.lag("weight").over(w))
+    return s.where(F.col("prev_batch_no").isNotNull()).select(
+        "run_id", "batch_no", "cluster_id", "prev_batch_no", "prev_weight", "weight",
+        (F.col("weight") - F.col("prev_weight")).alias("change"),
+        F.when(F.col("prev_weight") != 0, F.col("weight") / F.col("prev_weight"))
+        .alias("ratio"))
