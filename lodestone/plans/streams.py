@@ -216,3 +216,26 @@ def resume_logged_online_runs(spark: SparkSession, base: str,
     out = out or work_dir(spark, "resumed_snapshots")
     res.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def stream_online_vs_batch_gap(spark: SparkSession, base: str) -> DataFrame:
+    """How far each dataset's online stream model (decay 1.0) ends from the
+    k-means fit of its batch files: the matched center distance between the
+    two center sets, with the matching and the rows each model used.
+
+    Datasets with usable seeds, valid points and at least one stream
+    micro-batch.
+    """
+    from lodestone.plans.fits import fitted_models
+
+    _, state, _ = stream_fold(spark, base, [1.0], False, "stream_online_vs_batch_gap")
+    state = state.where(F.col("batches") > 0)
+    _, models = fitted_models(spark, base)
+    batch = models.where(F.col("rows") > 0).select(
+        "dataset_id", F.col("centers").alias("truth"), F.col("rows").alias("batch_rows"))
+    gap = center_error(state.select("dataset_id", "centers"), batch, ["dataset_id"])
+    return gap.join(state.select("dataset_id", F.col("rows_seen").alias("stream_rows"),
+                                 "batches"), "dataset_id").join(
+        batch.select("dataset_id", "batch_rows"), "dataset_id").select(
+        "dataset_id", F.col("center_error").alias("gap"), "matching", "stream_rows",
+        "batches", "batch_rows")

@@ -61,3 +61,18 @@ def test_benchmark_cumulative_error_equals_fit_error(spark, base):
     assert set(got) <= set(want)
     for d, e in got.items():
         assert e == pytest.approx(want[d], abs=1e-12)
+
+
+def test_stream_batch_gap_matches_the_two_jobs(spark, base):
+    from lodestone.functions.vectors import centers_array
+
+    gap = {r["dataset_id"]: r["gap"] for r in
+           streams.stream_online_vs_batch_gap(spark, base).collect()}
+    online = streams.online_stream_training(spark, base).where(F.col("batches") > 0)
+    batch = fits.lloyd_fit_all(spark, base).where(F.col("size") >= 0)
+    got = center_error(centers_array(online, ["dataset_id"]),
+                       centers_array(batch, ["dataset_id"], out="truth"), ["dataset_id"])
+    want = {r["dataset_id"]: r["center_error"] for r in got.collect()}
+    assert gap.keys() <= want.keys() and len(gap) > 0
+    for d, g in gap.items():
+        assert g == pytest.approx(want[d], abs=1e-12)
