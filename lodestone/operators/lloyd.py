@@ -153,8 +153,11 @@ def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "a
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
+    # chains read one batch per step: keep each task's cached points in batch
+    # order so the in-memory scan skips the other batches
     layout = PointLayout(points.select(*[c for c in POINT_COLS if c in points.columns]),
-                         model_bytes(init), identity=IDENTITY)
+                         model_bytes(init), identity=IDENTITY,
+                         sort_by="batch_no" if mode == "stage" else None)
     try:
         state = _initial_state(layout.points, init, keys, mode)
         state = state.checkpoint(eager=True)

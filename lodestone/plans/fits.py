@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestone.functions.vectors import explode_centers
+from lodestone.functions.vectors import centers_array, explode_centers
 from lodestone.operators.assign import assign, cluster_sizes, model_bytes, with_model
 from lodestone.operators.lloyd import fit_all, fit_chains, fit_prefixes
-from lodestone.sources.centers import load_seeds
+from lodestone.operators.matching import center_error
+from lodestone.session import work_dir
+from lodestone.sources.centers import load_seeds, load_truth
 from lodestone.sources.points import load_labelled_points, load_valid_points
 
 
@@ -189,23 +191,44 @@ def chain_histories(points: DataFrame, seeds: DataFrame, strategies: list[str])
         F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"))
 
 
+def write_history(spark: SparkSession, base: str, history: DataFrame, name: str,
+                  out: str | None = None) -> DataFrame:
+    """Write a strategy's model history partitioned by dataset, and the
+    matched center error of each dataset's last model (where its true
+    centers are usable) next to it; return the written history."""
+    out = out or work_dir(spark, name)
+    history.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/history")
+    written = spark.read.parquet(f"{out}/history")
+    last = written.groupBy("dataset_id").agg(F.max("batch_no").alias("_last"))
+    final = written.join(last, "dataset_id").where(F.col("batch_no") == F.col("_last"))
+    models = centers_array(final, ["dataset_id", "batch_no"])
+    center_error(models, load_truth(spark, base), ["dataset_id", "batch_no"]).write.mode(
+        "overwrite").parquet(f"{out}/scores")
+    return written.select(*history.columns)
+
+
 def cumulative_refit_job(spark: SparkSession, base: str) -> DataFrame:
     """Refit from the original seeds on all valid points of batches 1..t, for
-    every batch t; the model history per dataset and batch."""
+    every batch t; the model history per dataset and batch is written, with
+    the last model's center error."""
     points, seeds = _fit_input(spark, base)
-    return cumulative_history(points, seeds)
+    return write_history(spark, base, cumulative_history(points, seeds), "cumulative_refit")
 
 
 def warm_start_job(spark: SparkSession, base: str) -> DataFrame:
-    """Fit each new batch alone from the previous batch's centers."""
+    """Fit each new batch alone from the previous batch's centers; the
+    history is written, with the last model's center error."""
     points, seeds = _fit_input(spark, base)
-    return chain_history(points, seeds, "warm_start")
+    return write_history(spark, base, chain_history(points, seeds, "warm_start"), "warm_start")
 
 
 def weighted_merge_job(spark: SparkSession, base: str) -> DataFrame:
-    """Warm-start each batch, then blend old and new centers by row counts."""
+    """Warm-start each batch, then blend old and new centers by row counts;
+    the history (with rows_seen) is written, with the last model's center
+    error."""
     points, seeds = _fit_input(spark, base)
-    return chain_history(points, seeds, "weighted_merge")
+    return write_history(spark, base, chain_history(points, seeds, "weighted_merge"),
+                         "weighted_merge")
 
 
 def cumulative_prefix_counts(spark: SparkSession, base: str) -> DataFrame:
