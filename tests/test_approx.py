@@ -37,3 +37,25 @@ def test_coordinate_quantiles_within_rank_tolerance(spark, data_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == r[col]]
             assert ranks and min(abs(k - target) for k in ranks) <= slack, (r, col)
+
+
+def test_distance_quantiles_within_rank_tolerance(spark, data_dir):
+    from lodestone.plans import fits
+
+    base = os.path.join(data_dir, "sf0.001")
+    got = fits.approx_distance_quantiles(spark, base).collect()
+    points, models = fits.fitted_models(spark, base)
+    dists = {}
+    for r in fits.final_assignment(points, models).select(
+            "dataset_id", "cluster_id", "sq_dist").collect():
+        dists.setdefault((r["dataset_id"], r["cluster_id"]), []).append(math.sqrt(r["sq_dist"]))
+    assert len(got) == len(dists)
+    for r in got:
+        xs = sorted(dists[(r["dataset_id"], r["cluster_id"])])
+        n = len(xs)
+        assert r["n"] == n
+        slack = math.ceil(0.01 * n)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == r[col]]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack, (r, col)
