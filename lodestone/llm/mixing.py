@@ -33,7 +33,7 @@ from pyspark.sql.window import Window
 
 from lodestone.session import configure
 
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 500_000
 BISECTIONS = 50
 ADDED = ["pass", "block", "tokens", "weight", "position"]
 
