@@ -8,7 +8,7 @@ becomes the next snapshot.
 
 Texts are equal when they are identical after white space (space, tab, line
 feed, vertical tab, form feed, carriage return) is deleted.  Of equal texts, the
-longest original stays, then the one with the smallest id.
+longest original stays, then the one with the smallest id, and of repeated rows any one.
 
 Defined results: a null text counts as empty, and empty texts equal one another;
 null ids come after all others; a repeated row is a copy like any other; an empty
@@ -78,8 +78,9 @@ def group_copies(documents: DataFrame, n_batches: int = 2) -> DataFrame:
     slim = documents.select(
         "doc_id", F.sha2(normalised(text), 256).alias("digest"),
         F.length(F.coalesce(text, F.lit(""))).alias("chars"),
-        F.pmod(F.xxhash64("doc_id", F.lit("delivery")), F.lit(n_batches)).alias("batch")).checkpoint()
-    best = F.max(F.struct("chars", (-F.col("doc_id")).alias("minus_id"), "doc_id")).alias("best")
+        F.pmod(F.xxhash64("doc_id", F.lit("delivery")), F.lit(n_batches)).alias("batch"),
+        F.monotonically_increasing_id().alias("row")).checkpoint()
+    best = F.max(F.struct("chars", (-F.col("doc_id")).alias("minus_id"), "doc_id", "row")).alias("best")
     groups = slim.groupBy("batch", "digest").agg(best, F.count("*").alias("rows")).checkpoint()
 
     n_buckets = max(1, -(-groups.count() // FILTER_KEYS))
@@ -97,12 +98,24 @@ def group_copies(documents: DataFrame, n_batches: int = 2) -> DataFrame:
         merged = groups.join(verified, "digest", "left").withColumn("part", F.when(F.col("same"), -1).otherwise(F.col("batch")))
     whole = merged.groupBy("digest", "part").agg(
         F.max("best").alias("best"), F.sum("rows").alias("group_size"), F.collect_set("batch").alias("batches"))
-    classes = whole.select("digest", F.explode("batches").alias("batch"), F.col("best.doc_id").alias("keep_id"), "group_size")
+    classes = whole.select("digest", F.explode("batches").alias("batch"), F.col("best.doc_id").alias("keep_id"),
+        F.col("best.row").alias("keep_row"), "group_size")
     return slim.join(classes, ["digest", "batch"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         F.col("digest").alias("text_sha256"))
 
 
+def keep_first(documents: DataFrame) -> DataFrame:
+    """One document of each text, as it is."""
+    stays = group_copies(documents).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    digest = F.sha2(normalised(F.col("text")), 256)
+    found = documents.withColumn("_found", digest).join(
+        stays, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_found") == F.col("_digest")), "left_semi")
+    # rows that share id and text can't be told apart by the join
+    row = F.max_by(F.struct(*documents.columns), F.length(F.coalesce("text", F.lit("")))).alias("row")
+    return found.groupBy("doc_id", "_found").agg(row).select("row.*")
+
+
 def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     configure(spark)

@@ -134,6 +134,11 @@ def mix(
         *kept.columns, "pass", "block", "tokens", "weight", (begins / F.col("_budget")).alias("position"))
 
 
+def in_mixed_order(documents: DataFrame) -> DataFrame:
+    """The documents of the mix in its order, with their own columns."""
+    return mix(documents).orderBy("position").select(documents.columns)
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents, by id."""
     configure(spark)

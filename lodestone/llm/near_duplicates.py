@@ -208,6 +208,14 @@ def join_near_duplicates(
         "doc_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies")
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """One document of each class, as it is; documents with one id stay or go together."""
+    classes = join_near_duplicates(documents)
+    gone = classes.groupBy("doc_id").agg(
+        F.max(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("stays")).where("NOT stays").select("doc_id")
+    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+
+
 def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents."""
     configure(spark)

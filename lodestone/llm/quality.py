@@ -24,8 +24,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lodestone.llm.batches import slices
 from lodestone.llm.tokens import RUNS, hash_tokens
@@ -164,8 +166,13 @@ def train(x: np.ndarray, y: np.ndarray, seed: int = 0) -> Network:
     return Network(mean, scale, tuple(layers), float(min(np.geomspace(0.25, 16, 121), key=loss)), prior)
 
 
-def score_quality(documents: DataFrame, labelled: DataFrame, max_labelled: int = 20_000) -> DataFrame:
-    """``doc_id, score`` of ``doc_id, text`` rows, learned from ``doc_id, label`` rows.
+def score_quality(
+    documents: DataFrame, labelled: DataFrame, returned: list[str] | None = None, max_labelled: int = 20_000,
+) -> DataFrame:
+    """Documents with a ``score``, learned from ``doc_id, label`` rows.
+
+    ``returned`` names the columns to keep, all by default; a ``score`` that is
+    there already is replaced.
 
     At most ``max_labelled`` labelled documents, chosen by a hash of their id,
     train the network; word vectors cover all documents.
@@ -187,32 +194,39 @@ def score_quality(documents: DataFrame, labelled: DataFrame, max_labelled: int =
         pool, "doc_id long, label int, vector array<double>").dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
     network = train(np.array(known["vector"].tolist()), known["label"].to_numpy(float))
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = frame["text"].fillna("").tolist()
-            for part in slices(texts, SLICE_CHARS):
-                yield pd.DataFrame({
-                    "doc_id": frame["doc_id"].array[part],
-                    "score": network.probabilities(document_vectors(texts[part], vectors))})
+    kept = [c for c in returned or documents.columns if c != "score"]
+    schema = StructType([*documents.select(kept).schema.fields, StructField("score", DoubleType())])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, score double")
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            scores = [network.probabilities(document_vectors(texts[part], vectors)) for part in slices(texts, SLICE_CHARS)]
+            values = pa.array(np.concatenate(scores) if scores else [], pa.float64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], names=[*kept, "score"])
 
+    return documents.select(*dict.fromkeys([*kept, "text"])).mapInArrow(score, schema)
 
-def fold(doc_id: str = "doc_id", folds: int = 5):
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
+def fold(folds: int = 5) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Quality labels outside the held-out fold 0."""
+    return labels.where(fold() != 0).select("doc_id", F.col("quality").alias("label"))
 
-def judge_documents(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality of all documents, learned outside the held-out fold 0."""
-    labelled = labels.where(fold() != 0).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(documents.select("doc_id", "text"), labelled)
-    return scored.select(
-        "doc_id", F.coalesce(fold() == 0, F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= REJECT_BELOW).cast("int").alias("predicted"))
+
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are not rejected, as they are."""
+    scored = score_quality(documents, training_labels(labels))
+    return scored.where(F.col("score") >= REJECT_BELOW).select(documents.columns)
 
 
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of the documents table, learned from the labels table."""
     configure(spark)
-    return judge_documents(
-        spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return score_quality(documents, training_labels(labels), ["doc_id"]).select(
+        "doc_id", F.coalesce(fold() == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= REJECT_BELOW).cast("int").alias("predicted"))
