@@ -17,7 +17,7 @@ least once, so nothing is lost.
 
 The driver sees one row per source.  Defined results: null and empty texts hold
 no words but count as one token; a null source is a source of its own; repeated
-rows are mixed each time; an empty table gives no rows; a column whose name the
+rows keep together and are mixed each time; an empty table gives no rows; a column whose name the
 mix needs is replaced by the mix's own.
 """
 
@@ -105,33 +105,36 @@ def mix(
     """
     spark = documents.sparkSession
     kept = documents.drop(*ADDED)
-    tokens = {r["source"]: r["tokens"] for r in kept.groupBy("source").agg(
-        F.sum(word_count(F.col("text"))).alias("tokens")).collect()}
+    named = kept.select("*", F.xxhash64("doc_id", "source", "text").alias("_row"))
+    # places are found on ids and lengths alone, so texts move only once
+    slim = named.groupBy("_row", "doc_id", "source").agg(
+        F.max(word_count(F.col("text"))).alias("tokens"), F.count("*").alias("_copies")).withColumn(
+        "_held", F.col("tokens") * F.col("_copies")).checkpoint()
+    tokens = {r["source"]: r["held"] for r in slim.groupBy("source").agg(F.sum("_held").alias("held")).collect()}
     plans = plan_sources(tokens, budget, repetition_limit, target_entropy)
     table = spark.createDataFrame(
         [(p.source, p.weight, p.budget, p.passes, p.blocks) for p in plans],
         "_source string, weight double, _budget double, _passes int, _blocks long")
-
-    named = kept.withColumn("tokens", word_count(F.col("text"))).join(
-        F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")))
-    dealt = named.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_blocks"))).withColumn(
-        "pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
+    dealt = slim.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_blocks"))).withColumn(
+        "pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1))).drop("_source")
 
     # where each block of each pass begins in its source's stream
-    blocks = dealt.groupBy("source", "pass", "block").agg(F.sum("tokens").alias("_held"))
+    blocks = dealt.groupBy("source", "pass", "block").agg(F.sum("_held").alias("_held"))
     earlier = Window.partitionBy("source").orderBy(
         "pass", F.xxhash64("block", "pass", F.lit(seed)), "block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select(
         F.col("source").alias("_source"), F.col("pass").alias("_pass"), F.col("block").alias("_block"),
         F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_start"))
     inside = Window.partitionBy("source", "pass", "block").orderBy(
-        F.xxhash64("doc_id", "pass", F.lit(seed)), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.drop("_source").withColumn("_inside", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).join(
+        F.xxhash64("doc_id", "pass", F.lit(seed)), "_row").rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt.withColumn("_inside", F.coalesce(F.sum("_held").over(inside), F.lit(0))).join(
         starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("pass") == F.col("_pass"))
         & (F.col("block") == F.col("_block")))
     begins = F.col("_start") + F.col("_inside")
-    return placed.where(begins < F.col("_budget") - 1e-6).select(
-        *kept.columns, "pass", "block", "tokens", "weight", (begins / F.col("_budget")).alias("position"))
+    places = placed.where(begins < F.col("_budget") - 1e-6).select(
+        "_row", "pass", "block", "tokens", "weight", (begins / F.col("_budget")).alias("position"))
+    return named.join(places, "_row").select(*kept.columns, *ADDED)
 
 
 def in_mixed_order(documents: DataFrame) -> DataFrame:
