@@ -37,7 +37,7 @@ from lodestone.llm.batches import slices
 from lodestone.llm.tokens import WORDS, hash_tokens, mix
 from lodestone.session import configure
 
-GROUPS, FREQUENT, FITTED, FITTED_TOP = 16, 2**17, 40_000, 3_000
+GROUPS, FREQUENT, FITTED, FITTED_TOP = 64, 2**17, 40_000, 3_000
 HELD_WORDS, SLICE_CHARS, PARTS, WORDS_PER_TASK = 300_000, 1_000_000, 64, 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 ROWS = ("text_row long, doc_id long, key long, times long, n_tokens long, n_known long, text_bytes long, "
@@ -50,10 +50,9 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     text = np.repeat(np.arange(len(texts)), np.diff(begins))
     _, first, times = np.unique(hashes ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
     text, hashes = text[first], hashes[first]
-    order = np.lexsort((hashes, -times, text))
-    group = np.zeros(len(texts), np.int64)
-    leading = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
-    group[text[leading]] = (hashes[leading] >> np.uint64(20)) % np.uint64(GROUPS)
+    leading = np.zeros(len(texts), np.uint64)  # the largest count of each text above its word's hash
+    np.maximum.at(leading, text, (times.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+    group = ((leading & np.uint64(2**32 - 1)) % np.uint64(GROUPS)).astype(np.int64)
     return text, hashes, times, group
 
 
