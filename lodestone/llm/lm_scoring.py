@@ -38,7 +38,7 @@ from lodestone.llm.tokens import WORDS, hash_tokens, mix
 from lodestone.session import configure
 
 GROUPS, FREQUENT, FITTED, FITTED_TOP = 64, 2**17, 40_000, 3_000
-HELD_WORDS, SLICE_CHARS, PARTS, WORDS_PER_TASK = 300_000, 1_000_000, 64, 1_000_000
+HELD_WORDS, SLICE_CHARS, PARTS, WORDS_PER_TASK = 300_000, 500_000, 64, 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 ROWS = ("text_row long, doc_id long, key long, times long, n_tokens long, n_known long, text_bytes long, "
         "base double, score double")

@@ -34,7 +34,7 @@ from lodestone.session import configure
 
 SHINGLE, SIMILARITY, RECALL = 5, 0.8, 0.995
 TREES, LONGEST_PREFIX = 32, 16
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 BLOCK_SHINGLES = 500_000
 COLUMNS = 2048
 LOW_48 = np.uint64(2**48 - 1)

@@ -34,7 +34,7 @@ from lodestone.llm.tokens import RUNS, hash_tokens
 from lodestone.session import configure
 
 BUCKETS, DIMS, NONZERO, PARTS = 2**14, 32, 4, 16
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 HIDDEN, EPOCHS, BATCH, RATE, DECAY = 32, 60, 128, 0.003, 0.01
 REJECT_BELOW = 0.3
 

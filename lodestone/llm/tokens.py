@@ -57,7 +57,7 @@ def hash_tokens(texts: list[str], kinds: np.ndarray, lower: bool = False) -> tup
     edges = np.concatenate([[0], np.flatnonzero(kind[1:] != kind[:-1]) + 1, [len(data)]])
     held = kind[edges[:-1]] > 0
     starts, ends = edges[:-1][held], edges[1:][held]
-    room = 1 << max(20, int(len(data)).bit_length())
+    room = 1 << max(19, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_letters()[data] * _powers(BASE, room)[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers(INVERSE, room)[starts])
