@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 _SHIPPED: set = set()
 
 # Settings the jobs rely on.  Timestamps are compared and truncated in UTC.
+# Batches for Python workers hold few rows, as texts and vectors can be long.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
