@@ -198,7 +198,7 @@ def write_history(spark: SparkSession, base: str, history: DataFrame, name: str,
     centers are usable) next to it; return the written history."""
     out = out or work_dir(spark, name)
     history.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/history")
-    written = spark.read.parquet(f"{out}/history")
+    written = spark.read.parquet(f"{out}/history").withColumn("dataset_id", F.col("dataset_id").cast("long"))
     last = written.groupBy("dataset_id").agg(F.max("batch_no").alias("_last"))
     final = written.join(last, "dataset_id").where(F.col("batch_no") == F.col("_last"))
     models = centers_array(final, ["dataset_id", "batch_no"])

@@ -7,8 +7,9 @@ no task materializes a whole dataset.
 
 * true centers: k points uniform in [center_low, center_high]^dim;
 * label = point_id mod k (blob sizes differ by at most one);
-* batch_no: a hashed bijection of point ids mod n_batches, plus 1 (batch
-  sizes differ by at most one, independent of the label pattern);
+* batch_no: each run of n_batches consecutive point ids goes once through all
+  batches, from a start drawn for that run (batch sizes differ by at most one,
+  independent of the label);
 * features = the label's center + normal noise with sd cluster_std (0.8 when
   null), by the Box-Muller transform;
 * seeds: for each label the point with the lowest point_id.
@@ -26,8 +27,7 @@ from lodestone.sources.tables import read_table
 
 CHUNK = 100_000
 DEFAULT_STD = 0.8
-# a prime above any point count, so multiplying by it permutes ids mod n
-PERMUTE_PRIME = 2147483647
+FILE_POINTS = 1_000_000
 TWO_52 = float(2 ** 52)
 
 
@@ -69,18 +69,18 @@ def true_centers(ds: DataFrame) -> DataFrame:
 
 def blob_points(ds: DataFrame, truth: DataFrame) -> DataFrame:
     """dataset_id, point_id, batch_no, label, features for every spec row."""
-    chunks = ds.select("*", F.explode(F.sequence(
+    # centers join the specs, one row each, before any point exists
+    chunks = ds.join(truth, "dataset_id").select("*", F.explode(F.sequence(
         F.lit(0), F.greatest(F.ceil(F.col("n_points") / CHUNK) - 1, F.lit(0)))).alias("chunk"))
     chunks = chunks.repartition(F.col("dataset_id"), F.col("chunk"))
     ids = chunks.select("*", F.explode(F.sequence(
         F.col("chunk") * CHUNK,
         F.least(F.col("chunk") * CHUNK + CHUNK, F.col("n_points")) - 1)).alias("point_id"))
     ids = ids.where(F.col("point_id") < F.col("n_points"))
-    ids = ids.join(F.broadcast(truth), "dataset_id")
     label = F.pmod(F.col("point_id"), F.col("k")).cast("int")
-    shift = F.pmod(F.xxhash64(F.col("seed"), F.lit("batch")), F.col("n_points"))
-    perm = F.pmod(F.col("point_id") * F.lit(PERMUTE_PRIME) + shift, F.col("n_points"))
-    batch = (F.pmod(perm, F.col("n_batches")) + 1).cast("int")
+    n = F.col("n_batches")
+    start = F.pmod(F.xxhash64(F.col("seed"), F.floor(F.col("point_id") / n), F.lit("batch")), n)
+    batch = (F.pmod(F.pmod(F.col("point_id"), n) + start, n) + 1).cast("int")
     pts = ids.select("dataset_id", "point_id", "seed", "std", "truth",
                      batch.alias("batch_no"), label.alias("label"))
     feats = F.transform(
@@ -106,11 +106,12 @@ def generate_blob_datasets(spark: SparkSession, base: str, out: str | None = Non
     partitioned by dataset and batch, with seeds and true centers."""
     points, seeds, truth = generate(spark, base)
     out = out or work_dir(spark, "generate_blob_datasets")
-    points.write.mode("overwrite").partitionBy("dataset_id", "batch_no").parquet(f"{out}/points")
+    grouped = points.repartition("dataset_id", "batch_no", F.floor(F.col("point_id") / FILE_POINTS))
+    grouped.write.mode("overwrite").partitionBy("dataset_id", "batch_no").parquet(f"{out}/points")
     seeds.write.mode("overwrite").parquet(f"{out}/seeds")
     truth.write.mode("overwrite").parquet(f"{out}/truth")
     pts = spark.read.parquet(f"{out}/points")
-    return pts.select("dataset_id", "point_id", F.col("batch_no").cast("int"), "label", "features")
+    return pts.select(F.col("dataset_id").cast("long"), "point_id", F.col("batch_no").cast("int"), "label", "features")
 
 
 def generated_strategy_benchmark(spark: SparkSession, base: str) -> DataFrame:

@@ -47,7 +47,8 @@ def ingest_point_files(spark: SparkSession, base: str, out: str | None = None) -
     out = out or work_dir(spark, "ingest_point_files")
     write_points(valid_points(ident), quarantine(ident), out)
     pts = spark.read.parquet(f"{out}/points")
-    return pts.select("dataset_id", F.col("batch_no").cast("int").alias("batch_no"),
+    return pts.select(F.col("dataset_id").cast("long").alias("dataset_id"),
+                      F.col("batch_no").cast("int").alias("batch_no"),
                       "file_path", "line_no", "features", "landed_at")
 
 
@@ -186,9 +187,17 @@ def approx_coordinate_quantiles(spark: SparkSession, base: str,
                       F.col("q")[2].alias("p99"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+def finished_cutoffs(spark: SparkSession, table_dir: str) -> list[int]:
+    """Cutoffs (microseconds) whose runs wrote all their rows."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_cutoffs")
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(root.suffix("/cutoff=*/_SUCCESS")) if fs.exists(root) else []
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+
+def read_finished(spark: SparkSession, table_dir: str, name: str, cutoffs: list[int]) -> DataFrame:
+    """The rows that finished runs wrote; what a stopped run left is not read."""
+    return spark.read.parquet(*(f"{table_dir}/{name}/cutoff={c}" for c in cutoffs))
 
 
 def upsert_points(spark: SparkSession, point_lines: DataFrame, specs: DataFrame,
@@ -207,11 +216,10 @@ def upsert_points(spark: SparkSession, point_lines: DataFrame, specs: DataFrame,
     key = int(cutoff.timestamp() * 1_000_000)
     landed = point_lines.where(F.col("landed_at") <= F.lit(cutoff))
     ident = line_identities(landed, specs)
-    for name in ("points", "quarantine"):
-        if _exists(spark, f"{table_dir}/{name}"):
-            seen = spark.read.parquet(f"{table_dir}/{name}").where(
-                F.col("cutoff") != key).select("file_path", "line_no")
-            ident = ident.join(seen, ["file_path", "line_no"], "left_anti")
+    others = [c for c in finished_cutoffs(spark, table_dir) if c != key]
+    for name in ("points", "quarantine") if others else ():
+        seen = read_finished(spark, table_dir, name, others).select("file_path", "line_no")
+        ident = ident.join(seen, ["file_path", "line_no"], "left_anti")
     ident = ident.persist()
     try:
         valid_points(ident).write.mode("overwrite").parquet(
@@ -230,7 +238,8 @@ def incremental_point_upsert(spark: SparkSession, base: str, cutoffs: int = 3,
 
     The runs use increasing cutoffs (landing-time quantiles, the last at the
     greatest landed_at); the table after the last run equals a one-shot
-    ingestion: every valid identity once, with its earliest landing.
+    ingestion: every valid identity once, with its earliest landing.  Given a
+    lasting ``table_dir``, a stopped job goes on after its last finished run.
     """
     pl = read_table(spark, base, "point_lines").select(
         "dataset_id", "file_path", "line_no", "line", "landed_at")
@@ -240,8 +249,10 @@ def incremental_point_upsert(spark: SparkSession, base: str, cutoffs: int = 3,
                    F.lit(None).alias("q"), F.max("landed_at").alias("top")).first()
     steps = sorted(set((list(marks["q"]) if marks["q"] else []) + [marks["top"]]))
     table_dir = table_dir or work_dir(spark, "incremental_point_upsert")
+    done = max(finished_cutoffs(spark, table_dir), default=None)
     for cutoff in steps:
-        upsert_points(spark, pl, specs, table_dir, cutoff)
-    pts = spark.read.parquet(f"{table_dir}/points")
+        if done is None or int(cutoff.timestamp() * 1_000_000) > done:
+            upsert_points(spark, pl, specs, table_dir, cutoff)
+    pts = read_finished(spark, table_dir, "points", finished_cutoffs(spark, table_dir))
     return pts.select("dataset_id", F.col("batch_no").cast("int").alias("batch_no"),
                       "file_path", "line_no", "features", "landed_at")

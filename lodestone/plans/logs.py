@@ -18,27 +18,23 @@ from lodestone.sources.centers import load_truth
 from lodestone.sources.points import load_valid_points
 from lodestone.sources.snapshots import (committed_with_usability, latest_usable,
                                          load_usable_snapshots, runs)
-from lodestone.sources.tables import read_table
+from lodestone.sources.tables import merge_table, read_table
 
 
 def clean_snapshots(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """One committed row per run, batch and cluster of every usable snapshot
     (latest commit wins), merged into a clean snapshot table."""
     snaps = load_usable_snapshots(spark, base)
-    out = out or work_dir(spark, "clean_snapshots")
-    snaps.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return merge_table(spark, snaps, out or work_dir(spark, "clean_snapshots"), ["run_id", "batch_no"])
 
 
 def latest_committed_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each run's current model: its usable committed snapshot with the
     greatest batch_no, upserted into a current-model table keyed by run_id
-    and cluster_id (a rerun rewrites the same rows)."""
+    and cluster_id (all clusters of a run are replaced together)."""
     cur = latest_usable(load_usable_snapshots(spark, base)).select(
         "run_id", "cluster_id", "batch_no", "center", "weight", "rows_seen", "committed_at")
-    out = out or work_dir(spark, "latest_committed_model")
-    cur.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return merge_table(spark, cur, out or work_dir(spark, "latest_committed_model"), ["run_id"])
 
 
 def torn_snapshots(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestone.plans import fits, generate, ingest, labels
+from lodestone.sources.tables import merge_table
 from lodestone.sources.centers import load_seeds
 from lodestone.sources.points import load_valid_points
 
@@ -84,3 +85,40 @@ def test_generation_is_reproducible_and_balanced(spark, sf_small):
     batches = p2.groupBy("dataset_id", "batch_no").count().groupBy("dataset_id").agg(
         (F.max("count") - F.min("count")).alias("spread")).collect()
     assert all(r["spread"] <= 1 for r in batches)
+
+
+def test_batches_do_not_depend_on_labels(spark):
+    specs = spark.createDataFrame(
+        [(i, k, 2, 10, 20_000, -1.0, 1.0, 1.0, i) for i, k in enumerate((2, 5, 6))],
+        "dataset_id long, k int, dim int, n_batches int, n_points long, center_low double, center_high double, "
+        "std double, seed long")
+    points = generate.blob_points(specs, generate.true_centers(specs))
+    for row in points.groupBy("dataset_id", "batch_no", "label").count().collect():
+        expected = 2000 / (2, 5, 6)[row["dataset_id"]]
+        assert abs(row["count"] - expected) < 6 * expected ** 0.5
+
+
+def test_stopped_upsert_resumes(spark, sf_small, tmp_path, monkeypatch):
+    table, write, calls = str(tmp_path), ingest.upsert_points, []
+
+    def stop_at_second(spark, lines, specs, table_dir, cutoff):
+        calls.append(cutoff)
+        if len(calls) == 2:  # leave an unfinished write behind
+            (tmp_path / "points" / "cutoff=5").mkdir(parents=True)
+            raise RuntimeError("stopped")
+        write(spark, lines, specs, table_dir, cutoff)
+
+    monkeypatch.setattr(ingest, "upsert_points", stop_at_second)
+    with pytest.raises(RuntimeError):
+        ingest.incremental_point_upsert(spark, sf_small, table_dir=table)
+    resumed = ingest.incremental_point_upsert(spark, sf_small, table_dir=table)
+    assert calls[2] == calls[1]
+    whole = ingest.ingest_point_files(spark, sf_small)
+    assert resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0
+
+
+def test_merged_table_replaces_changed_keys_only(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(r, "run_id long, cluster_id int, weight double")
+    merge_table(spark, rows((1, 0, 1.0), (1, 1, 1.0), (2, 0, 1.0)), str(tmp_path), ["run_id"])
+    merged = merge_table(spark, rows((1, 0, 5.0), (3, 0, 1.0)), str(tmp_path), ["run_id"])
+    assert sorted(map(tuple, merged.collect())) == [(1, 0, 5.0), (2, 0, 1.0), (3, 0, 1.0)]
