@@ -95,7 +95,7 @@ def dying_cluster_splits(spark: SparkSession, base: str) -> DataFrame:
         F.col("heavy").alias("heavy_id"), F.col("light").alias("light_id")).distinct()
 
 
-def file_fold(spark: SparkSession, base: str, decay: float = 1.0):
+def file_fold(spark: SparkSession, base: str, decay: float = 1.0, folder: str | None = None):
     """One online update per landed feature file, in landing order.
 
     A file is one micro-batch the first time it lands (re-deliveries add
@@ -113,13 +113,14 @@ def file_fold(spark: SparkSession, base: str, decay: float = 1.0):
     steps = steps.withColumn("tag", F.col("step").cast("bigint"))
     pts = points.join(steps.select("dataset_id", "file_path", "step"),
                       ["dataset_id", "file_path"])
-    state, _ = online.fold(pts, steps, seeds, [decay], work_dir(spark, "online_file_stream"))
+    state, _ = online.fold(pts, steps, seeds, [decay], folder or work_dir(spark, "online_file_stream"))
     return state
 
 
-def online_file_stream_training(spark: SparkSession, base: str) -> DataFrame:
+def online_file_stream_training(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Online model per dataset trained on feature files as they land, one
-    update per file with decay 1.0, from the seeds."""
-    state = file_fold(spark, base, 1.0)
+    update per file with decay 1.0, from the seeds.  With a lasting ``folder``
+    a stopped run goes on after its last finished file."""
+    state = file_fold(spark, base, 1.0, folder)
     return online.final_rows(state).select(
         "dataset_id", "cluster_id", "center", "weight", "rows_seen", "batches")

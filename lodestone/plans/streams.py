@@ -28,10 +28,11 @@ def ingest(spark: SparkSession, base: str, out: str | None = None):
     return run_stream_ingest(spark, base, out or work_dir(spark, "stream_ingest"))
 
 
-def stream_point_sink(spark: SparkSession, base: str) -> DataFrame:
+def stream_point_sink(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Valid stream points, each received identity once, appended by a
-    checkpointed streaming query (bad lines go to the quarantine)."""
-    pts, _ = ingest(spark, base)
+    checkpointed streaming query (bad lines go to the quarantine).  Called
+    again with the same lasting ``folder``, it goes on where it stopped."""
+    pts, _ = ingest(spark, base, folder)
     return pts
 
 
@@ -115,15 +116,20 @@ def stream_replay_detection(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines"))
 
 
-def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str):
-    """Online training over stream seconds; returns (seeds, state, snapshots)."""
-    pts, _ = ingest(spark, base, work_dir(spark, name + "_ingest"))
+def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str, folder: str | None = None):
+    """Online training over stream seconds; returns (seeds, state, snapshots).
+
+    A lasting ``folder`` keeps the ingested points and each finished round, so
+    a stopped run goes on from there.
+    """
+    folder = folder or work_dir(spark, name)
+    pts, _ = ingest(spark, base, f"{folder}/ingest")
     seeds = load_seeds(spark, base)
     pts = pts.withColumn("tag", F.unix_seconds(F.date_trunc("second", "received_at")))
     micro = pts.groupBy("dataset_id", "tag").agg(F.count(F.lit(1)).alias("m"))
     steps = ordered_steps(micro, ["tag"], "tag", with_gaps=idle, gaps_from_one=False)
     p = pts.join(steps.select("dataset_id", "tag", "step"), ["dataset_id", "tag"])
-    state, snaps = online.fold(p, steps, seeds, list(decays), work_dir(spark, name))
+    state, snaps = online.fold(p, steps, seeds, list(decays), f"{folder}/fold")
     return seeds, state, snaps
 
 
@@ -132,11 +138,11 @@ def _final(state: DataFrame) -> DataFrame:
         "dataset_id", "cluster_id", "center", "weight", "rows_seen", "batches")
 
 
-def online_stream_training(spark: SparkSession, base: str) -> DataFrame:
+def online_stream_training(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Online model per dataset trained on the stream, one update per
     micro-batch (UTC second) with decay 1.0, from the seeds; snapshots are
-    committed per round so a stopped run resumes."""
-    _, state, _ = stream_fold(spark, base, [1.0], False, "online_stream_training")
+    committed per round, so a run with a lasting ``folder`` resumes."""
+    _, state, _ = stream_fold(spark, base, [1.0], False, "online_stream_training", folder)
     return _final(state)
 
 
@@ -147,9 +153,9 @@ def online_stream_idle_decay(spark: SparkSession, base: str) -> DataFrame:
     return _final(state)
 
 
-def online_stream_snapshots(spark: SparkSession, base: str) -> DataFrame:
+def online_stream_snapshots(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The committed model after every micro-batch of online stream training."""
-    _, _, snaps = stream_fold(spark, base, [1.0], False, "online_stream_snapshots")
+    _, _, snaps = stream_fold(spark, base, [1.0], False, "online_stream_snapshots", folder)
     return snaps.select("dataset_id", F.timestamp_seconds("tag").alias("second"),
                         "cluster_id", "center", "weight", "rows_seen")
 

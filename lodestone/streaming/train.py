@@ -65,7 +65,7 @@ def train_stream(stream: DataFrame, seeds: DataFrame, state_path: str, decay: fl
     seeds = seeds.select("dataset_id", "centers").checkpoint(eager=True)
 
     def update(batch: DataFrame, epoch: int) -> None:
-        if epoch > 0 and _path_exists(spark, _state_dir(state_path, epoch - 1)):
+        if epoch > 0:  # a missing model fails the query rather than starting over
             prev = model_after(spark, state_path, epoch - 1)
         else:
             prev = online.initial_state(seeds, [decay])
