@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.functions.vectors import nearest
@@ -140,16 +140,18 @@ class PointLayout:
             laid = laid.sortWithinPartitions(sort_by)
         self.points = laid.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def attach(self, models: DataFrame) -> DataFrame:
-        """Points joined with the model rows of their dataset (inner join)."""
+    def attach(self, models: DataFrame, wanted: Column | None = None) -> DataFrame:
+        """Points, or the ``wanted`` ones, joined with the model rows of their
+        dataset (inner join)."""
+        points = self.points if wanted is None else self.points.where(wanted)
         if self.broadcast:
-            return self.points.join(F.broadcast(models), "dataset_id")
+            return points.join(F.broadcast(models), "dataset_id")
         side = models.join(small_side(self.salts, self.size.rows * 16), "dataset_id")
         side = side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         side = side.drop("salts").repartition(self.partitions, "dataset_id", "salt")
         # hash the small model side; the co-partitioned points stream through
         # without an exchange or a sort
-        return self.points.join(side.hint("shuffle_hash"), ["dataset_id", "salt"]).drop("salt")
+        return points.join(side.hint("shuffle_hash"), ["dataset_id", "salt"]).drop("salt")
 
     def release(self) -> None:
         self.points.unpersist()

@@ -163,8 +163,8 @@ def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "a
         state = state.checkpoint(eager=True)
         size = model_bytes(state)
         parts = []
-        while not state.where(~F.col("done")).isEmpty():
-            state = _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size)
+        while (current := _current(state, mode)) is not None:
+            state = _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size, current)
             state = state.checkpoint(eager=True)
             if mode == "stage":
                 parts.append(state.where(F.col("c_batch").isNotNull()).select(
@@ -205,11 +205,22 @@ def _initial_state(pts: DataFrame, init: DataFrame, keys: list[str], mode: str)
     return st.withColumn("passes", F.lit(0)).withColumn("done", F.col("rows") == 0)
 
 
-def _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size):
+def _current(state: DataFrame, mode: str) -> list[int] | None:
+    """The batch numbers that the next pass of a chain reads (none otherwise),
+    or None when all fits are done."""
+    active = state.where(~F.col("done"))
+    if mode != "stage":
+        return None if active.isEmpty() else []
+    return sorted(r["cur_batch"] for r in active.select("cur_batch").distinct().collect()) or None
+
+
+def _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size, current):
     active = state.where(~F.col("done"))
     side_cols = [*keys, "centers"] + (["t"] if mode == "prefix" else []) + (
         ["cur_batch"] if mode == "stage" else [])
-    joined = layout.attach(active.select(*side_cols))
+    # literal batch numbers let the scan of the laid-out points skip all others
+    wanted = F.col("batch_no").isin(current) if current else None
+    joined = layout.attach(active.select(*side_cols), wanted)
     if mode == "prefix":
         joined = joined.where(F.col("batch_no") <= F.col("t"))
     elif mode == "stage":
