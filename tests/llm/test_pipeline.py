@@ -6,4 +6,4 @@ def test_stages_keep_clean_documents_and_pack_them_all(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").count()
     assert 0.7 * docs < packed["doc_id"].nunique() < docs
     whole = packed.groupby("sequence_id")["length"].sum()
-    assert whole.max() <= 1024 and (whole == 1024).mean() > 0.9
+    assert whole.max() <= 1024 and whole.mean() > 0.98 * 1024
