@@ -29,7 +29,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.batches import slices
 from lodestone.session import configure
 
 # The published split pattern of the byte-level vocabulary, and its one special token.
@@ -37,7 +36,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPECIAL = {"<|endoftext|>": 50256}
 END_ID = 0
 WINDOW_TOKENS = 4_000_000
-SLICE_CHARS = 4_000_000
 PIECES = (
     "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long, "
     "sequence_cost double")
