@@ -35,30 +35,28 @@ def strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
-
-
-
-
-
-
-
-
 def is_blank(line: Column) -> Column:
     return line.isNull() | (strip_ws(line) == F.lit(""))
 
 
-def parse_vector(line: Column, dim: Column) -> Column:
+def line_values(line: Column) -> Column:
+    """The fields of a line as doubles, or null where one isn't a number."""
+    return F.split(F.regexp_replace(strip_ws(line), WS_CLASS, ""), ",").try_cast("array<double>")
+
+
+def parse_vector(line: Column, dim: Column, values: Column | None = None) -> Column:
     """struct(reason, features) for one line; also usable inside array lambdas.
 
     Checks, in order: empty line, field count against ``dim``, number form of
     every field, finiteness of every value.  Only built-in, code-generated
     expressions are used: one anchored regular expression checks the number
-    form of the whole line, and the values come from an array cast.
+    form of the whole line, and the values come from an array cast, unless
+    ``values`` already holds :func:`line_values`.
     """
     t = strip_ws(line)
     n_fields = F.size(F.split(t, ","))
     numbers = t.rlike(LINE_PATTERN)
-    values = F.split(F.regexp_replace(t, WS_CLASS, ""), ",").try_cast("array<double>")
+    values = line_values(line) if values is None else values
     overflow = F.array_contains(values, F.lit(INF)) | F.array_contains(values, F.lit(-INF))
     why = (F.when(line.isNull() | (t == F.lit("")), F.lit("empty"))
            .when(n_fields != dim, F.lit("width"))
@@ -69,8 +67,13 @@ def parse_vector(line: Column, dim: Column) -> Column:
 
 def with_parsed_vector(df, line: str, dim: Column, reason: str = "reason",
                        features: str = "features"):
-    """Add ``reason`` (null when valid) and ``features`` (null when bad)."""
-    df = df.withColumn("_parsed", parse_vector(F.col(line), dim))
+    """Add ``reason`` (null when valid) and ``features`` (null when bad).
+
+    The values come out of a generator: Spark would copy an expression into
+    every filter and column that uses it and convert each line several times.
+    """
+    df = df.withColumn("_values", F.explode(F.array(line_values(F.col(line)))))
+    df = df.withColumn("_parsed", parse_vector(F.col(line), dim, F.col("_values"))).drop("_values")
     return df.withColumn(reason, F.col("_parsed")["reason"]).withColumn(
         features, F.col("_parsed")["features"]).drop("_parsed")
 

@@ -30,10 +30,6 @@ def nearest(features: Column, centers: Column) -> Column:
         centers, lambda c, i: F.struct(sq_dist(c, features).alias("d"), i.alias("i"))))
 
 
-
-
-
-
 def centers_array(df: DataFrame, keys: list[str], cid: str = "cluster_id",
                   center: str = "center", out: str = "centers") -> DataFrame:
     """Collect k center rows per model into one ``array<array<double>>``."""

@@ -26,6 +26,8 @@ overwrites its own output, and readers see committed rounds only.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -95,19 +97,33 @@ def _no_value(v) -> bool:
     return v is None or (isinstance(v, float) and np.isnan(v))
 
 
+def idle_steps(c: np.ndarray, w: np.ndarray, a: float, steps: int):
+    """Centers and weights after ``steps`` empty micro-batches.  Weights soon stop
+    changing (at 0, or at once without decay), and so do all later steps."""
+    for _ in range(steps):
+        before = w
+        c, w, heavy, _ = online_step(c, w, a)
+        if heavy is None and np.array_equal(before, w):
+            break
+    return c, w
+
+
 def _empties(c, w, a, next_tag, gap, rows, out):
-    """Apply ``gap`` empty micro-batches ending just before ``next_tag``;
-    returns (centers, weights, number applied)."""
+    """Apply ``gap`` empty micro-batches ending just before ``next_tag``, and
+    note each in ``out`` unless that is None; returns (centers, weights,
+    number applied)."""
     if _no_value(next_tag) or _no_value(gap):
         return c, w, 0
     g = int(gap)
+    if out is None:
+        return *idle_steps(c, w, a, g), g
     for j in range(g):
         c, w, h, lt = online_step(c, w, a)
         out.append(_entry(int(next_tag) - g + j, c, w, h, lt, rows))
     return c, w, g
 
 
-def _apply_round(batches):
+def _apply_round(batches, snapshots: bool = True):
     """Per state row: apply this round's micro-batch (when it has one), then
     the empty micro-batches before its next one."""
     for pdf in batches:
@@ -115,19 +131,20 @@ def _apply_round(batches):
         for c0, w0, a, tag, stats, rows, nb, nxt, gap in zip(
                 pdf["centers"], pdf["weights"], pdf["decay"], pdf["tag"], pdf["stats"],
                 pdf["rows_seen"], pdf["batches"], pdf["next_tag"], pdf["next_gap"]):
-            c, w, out = matrix(c0), vector(w0), []
+            c, w, out = matrix(c0), vector(w0), [] if snapshots else None
             rows, nb, a = int(rows), int(nb), float(a)
             if not _no_value(tag):
                 n, s = stats_of(stats, c.shape[0], c.shape[1])
                 c, w, h, lt = online_step(c, w, a, n, s)
                 rows += int(n.sum())
                 nb += 1
-                out.append(_entry(tag, c, w, h, lt, rows))
+                if snapshots:
+                    out.append(_entry(tag, c, w, h, lt, rows))
             c, w, empty = _empties(c, w, a, nxt, gap, rows, out)
             nb += empty
             centers.append(nested(c))
             weights.append(flat(w))
-            emitted.append(out)
+            emitted.append(out or [])
             rows_out.append(rows)
             batches_out.append(nb)
         res = pdf[["dataset_id", "decay"]].copy()
@@ -159,9 +176,11 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def fold(points: DataFrame, steps: DataFrame, init: DataFrame, decays: list[float],
-         run_dir: str) -> tuple[DataFrame, DataFrame | None]:
+         run_dir: str, snapshots: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """Run the online fold; returns (final state, snapshots).
 
+    Without ``snapshots`` only the state is kept, and long idle times cost little.
+
     points: dataset_id, step, features (step = 1-based index of the dataset's
             non-empty micro-batch).
     steps:  dataset_id, step, tag (bigint id of the micro-batch; consecutive
@@ -192,16 +211,15 @@ def fold(points: DataFrame, steps: DataFrame, init: DataFrame, decays: list[floa
         size = model_bytes(state)
         for r in range(done + 1, rounds + 1):
             out = f"{rounds_dir}/round={r}"
-            _round(layout, stp, state, r, size).write.mode("overwrite").parquet(out)
+            _round(layout, stp, state, r, size, snapshots).write.mode("overwrite").parquet(out)
             state = spark.read.parquet(out).select(*STATE_COLS)
-        snaps = _snapshots(spark.read.parquet(rounds_dir))
-        return state, snaps
+        return state, _snapshots(spark.read.parquet(rounds_dir)) if snapshots else None
     finally:
         layout.release()
         stp.unpersist()
 
 
-def _round(layout, stp: DataFrame, state: DataFrame, r: int, size) -> DataFrame:
+def _round(layout, stp: DataFrame, state: DataFrame, r: int, size, snapshots: bool) -> DataFrame:
     """Round r: micro-batch r of every dataset, then the empty micro-batches
     before its micro-batch r + 1 (round 0 applies only those before the
     first)."""
@@ -220,7 +238,7 @@ def _round(layout, stp: DataFrame, state: DataFrame, r: int, size) -> DataFrame:
         stats = cluster_stats(assign(batch), ["dataset_id", "decay"], size.max_dim)
         st = st.join(this, "dataset_id", "left").join(
             small_side(stats, size), ["dataset_id", "decay"], "left")
-    return st.select(*ROUND_IN).mapInPandas(_apply_round, ROUND)
+    return st.select(*ROUND_IN).mapInPandas(partial(_apply_round, snapshots=snapshots), ROUND)
 
 
 def _snapshots(round_state: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ true centers with the matched center error.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,32 +123,45 @@ def strategy_benchmark(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def strategy_timing_benchmark(spark: SparkSession, base: str) -> DataFrame:
-    """Wall time, passes and rows per second of each update strategy.
+    """Wall time and throughput of each update strategy by size of dataset.
 
-    Each strategy runs over all datasets together; the rows report, per
-    strategy and dataset, the strategy's wall seconds, its Lloyd passes and
-    the rows it processed (points per batch fit summed), with the throughput
-    of the whole run.
+    Datasets of one size class (the power of ten below their number of points)
+    run together, each strategy on its own.  Per strategy and dataset: passes
+    over its points, ``rows``, the points read in all these passes, and of the
+    class its least size ``size_from``, wall seconds and rows per second.
     """
     points, seeds, _ = _scorable(spark, base)
     points = points.checkpoint(eager=True)
-    parts = []
-    for strategy in BATCH_STRATEGIES + ("online",):
-        t0 = time.time()
-        if strategy == "online":
-            hist = online_history(spark, points, seeds, (1.0,))
-        else:
-            hist = batch_strategy_history(points, seeds, strategy)
-        hist = hist.checkpoint(eager=True)
-        secs = time.time() - t0
-        per = hist.groupBy("dataset_id").agg(
-            F.sum(F.coalesce("passes", F.lit(0))).cast("bigint").alias("passes"),
-            F.max("rows_seen").alias("rows"))
-        total = per.agg(F.sum("rows")).first()[0] or 0
-        parts.append(per.select(
-            F.lit(strategy).alias("strategy"), "dataset_id", "passes", "rows",
-            F.lit(secs).alias("wall_s"), F.lit(total / secs if secs else None).alias("rows_per_s")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sizes = points.join(seeds.select("dataset_id"), "dataset_id").groupBy("dataset_id").agg(
+        F.pow(F.lit(10), F.length(F.count(F.lit(1)).cast("string")) - 1).cast("bigint").alias("size_from"))
+    sizes = sizes.checkpoint(eager=True)
+    classes = [r["size_from"] for r in sizes.select("size_from").distinct().orderBy("size_from").collect()]
+    timed = [_timed_run(spark, points, seeds, sizes.where(F.col("size_from") == size), strategy)
+             for size in classes for strategy in BATCH_STRATEGIES + ("online",)]
+    empty = spark.createDataFrame([], "strategy string, dataset_id bigint, size_from bigint, passes bigint, "
+                                      "rows bigint, wall_s double, rows_per_s double")
+    return reduce(DataFrame.unionByName, timed, empty)
+
+
+def _timed_run(spark: SparkSession, points: DataFrame, seeds: DataFrame, chosen: DataFrame,
+               strategy: str) -> DataFrame:
+    """One strategy run and timed on the ``chosen`` datasets."""
+    ids = chosen.select("dataset_id")
+    points, seeds = points.join(ids, "dataset_id"), seeds.join(ids, "dataset_id")
+    start = time.monotonic()
+    if strategy == "online":
+        hist = online_history(spark, points, seeds, (1.0,))
+    else:
+        hist = batch_strategy_history(points, seeds, strategy)
+    hist = hist.checkpoint(eager=True)
+    seconds = time.monotonic() - start
+    # a cumulative fit reads all batches so far in each pass, the others only the new one
+    read = F.col("seen" if strategy == "cumulative" else "new_rows")
+    passes = F.coalesce("passes", F.lit(1))
+    batches = batch_rows(points).withColumnRenamed("rows_seen", "seen")
+    per = hist.join(batches, ["dataset_id", "batch_no"]).groupBy("dataset_id").agg(
+        F.sum(passes).cast("bigint").alias("passes"), F.sum(passes * read).cast("bigint").alias("rows"))
+    per = per.join(chosen, "dataset_id").checkpoint(eager=True)
+    total = per.agg(F.sum("rows")).first()[0] or 0
+    return per.select(F.lit(strategy).alias("strategy"), "dataset_id", "size_from", "passes", "rows",
+                      F.lit(seconds).alias("wall_s"), F.lit(total / seconds).alias("rows_per_s"))

@@ -30,7 +30,9 @@ def parse_point_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def write_points(points: DataFrame, bad: DataFrame, path: str) -> None:
     """Write the points table partitioned by dataset and batch, and the
-    quarantine of bad lines next to it."""
+    quarantine of bad lines next to it.  Rows of one batch are brought together
+    first, large batches in several tasks, so that few files are written."""
+    points = points.hint("rebalance", F.col("dataset_id"), F.col("batch_no"))
     points.write.mode("overwrite").partitionBy("dataset_id", "batch_no").parquet(
         f"{path}/points")
     bad.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{path}/quarantine")
@@ -115,11 +117,6 @@ def redelivery_audit(spark: SparkSession, base: str) -> DataFrame:
         (F.col("rows") - F.col("lines")).alias("extra_rows"))
 
 
-def cumulative_prefix_counts(spark: SparkSession, base: str) -> DataFrame:
-    from lodestone.plans.fits import cumulative_prefix_counts as counts
-    return counts(spark, base)
-
-
 def dataset_profile(spark: SparkSession, base: str) -> DataFrame:
     """One row per dataset: valid and bad lines, batches, labelled points,
     per-coordinate ranges, and whether seeds and true centers are usable."""

@@ -116,7 +116,8 @@ def stream_replay_detection(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines"))
 
 
-def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str, folder: str | None = None):
+def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str, folder: str | None = None,
+                snapshots: bool = False):
     """Online training over stream seconds; returns (seeds, state, snapshots).
 
     A lasting ``folder`` keeps the ingested points and each finished round, so
@@ -129,7 +130,7 @@ def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str, f
     micro = pts.groupBy("dataset_id", "tag").agg(F.count(F.lit(1)).alias("m"))
     steps = ordered_steps(micro, ["tag"], "tag", with_gaps=idle, gaps_from_one=False)
     p = pts.join(steps.select("dataset_id", "tag", "step"), ["dataset_id", "tag"])
-    state, snaps = online.fold(p, steps, seeds, list(decays), f"{folder}/fold")
+    state, snaps = online.fold(p, steps, seeds, list(decays), f"{folder}/fold", snapshots)
     return seeds, state, snaps
 
 
@@ -142,7 +143,7 @@ def online_stream_training(spark: SparkSession, base: str, folder: str | None =
     """Online model per dataset trained on the stream, one update per
     micro-batch (UTC second) with decay 1.0, from the seeds; snapshots are
     committed per round, so a run with a lasting ``folder`` resumes."""
-    _, state, _ = stream_fold(spark, base, [1.0], False, "online_stream_training", folder)
+    _, state, _ = stream_fold(spark, base, [1.0], False, "online_stream_training", folder, True)
     return _final(state)
 
 
@@ -155,7 +156,7 @@ def online_stream_idle_decay(spark: SparkSession, base: str) -> DataFrame:
 
 def online_stream_snapshots(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The committed model after every micro-batch of online stream training."""
-    _, _, snaps = stream_fold(spark, base, [1.0], False, "online_stream_snapshots", folder)
+    _, _, snaps = stream_fold(spark, base, [1.0], False, "online_stream_snapshots", folder, True)
     return snaps.select("dataset_id", F.timestamp_seconds("tag").alias("second"),
                         "cluster_id", "center", "weight", "rows_seen")
 

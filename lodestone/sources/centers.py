@@ -91,8 +91,6 @@ def load_center_status(spark, base: str) -> DataFrame:
     return file_status(_center_lines(spark, base), dataset_specs(spark, base))
 
 
-
-
 def load_role(spark, base: str, role: str, out: str) -> DataFrame:
     files = center_files(_center_lines(spark, base), dataset_specs(spark, base))
     return files.where(F.col("usable") & (F.col("role") == role)).select(

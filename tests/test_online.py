@@ -6,7 +6,7 @@ import tempfile
 import numpy as np
 import pytest
 
-from lodestone.operators.online import final_rows, online_step
+from lodestone.operators.online import final_rows, fold, idle_steps, online_step
 from lodestone.plans.online import fold_batches
 from tests.test_strategies import SEVEN, points_df, seeds_df
 
@@ -69,8 +69,6 @@ def test_two_dying_clusters_split_once():
 
 
 def test_idle_micro_batches_decay_between_steps(spark):
-    from lodestone.operators.online import fold
-
     # made-up stream: points in seconds 10 and 13, seconds 11 and 12 are empty
     pts = spark.createDataFrame(
         [(1, 1, [0.0]), (1, 1, [10.0]), (1, 2, [2.0])],
@@ -86,3 +84,26 @@ def test_idle_micro_batches_decay_between_steps(spark):
     assert r[0]["center"][0] == pytest.approx(2 / 1.1875)
     assert r[0]["batches"] == 4 and r[0]["rows_seen"] == 3
     assert sorted({x["tag"] for x in snaps.collect()}) == [10, 11, 12, 13]
+
+
+@pytest.mark.parametrize("decay", [1.0, 0.8, 0.0])
+def test_long_idle_time_equals_stepping(decay):
+    c, w = np.array([[0.0], [10.0], [20.0]]), np.array([5.0, 1e-9, 1e-12])  # two splits come first
+    stepped = c, w
+    for _ in range(5000):
+        stepped = online_step(*stepped, decay)[:2]
+    jumped = idle_steps(c, w, decay, 30 * 86_400)
+    assert jumped[0].tolist() == stepped[0].tolist() and jumped[1].tolist() == stepped[1].tolist()
+
+
+def test_fold_without_snapshots_ends_in_the_same_state(spark):
+    pts = spark.createDataFrame([(1, 1, [0.0]), (1, 1, [10.0]), (1, 2, [2.0])],
+                                "dataset_id bigint, step int, features array<double>")
+    steps = spark.createDataFrame([(1, 1, 10, 0), (1, 2, 13, 2)],
+                                  "dataset_id bigint, step int, tag bigint, gap int")
+    ends = []
+    for snapshots in (True, False):
+        state, kept = fold(pts, steps, seeds_df(spark, [0, 10]), [0.5], tempfile.mkdtemp(prefix="run-"), snapshots)
+        ends.append(sorted(map(tuple, final_rows(state).collect())))
+        assert (kept is not None) == snapshots
+    assert ends[0] == ends[1]

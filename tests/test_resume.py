@@ -10,11 +10,11 @@ from lodestone.plans import online, streams
 def test_stopped_online_training_resumes(spark, sf_small, tmp_path, monkeypatch, job):
     whole, one_round, rounds = job(spark, sf_small), fold._round, []
 
-    def stop_once(layout, steps, state, number, size):
+    def stop_once(layout, steps, state, number, *others):
         rounds.append(number)
         if rounds == [0, 1, 2]:
             raise RuntimeError("stopped")
-        return one_round(layout, steps, state, number, size)
+        return one_round(layout, steps, state, number, *others)
 
     monkeypatch.setattr(fold, "_round", stop_once)
     with pytest.raises(RuntimeError):
