@@ -9,7 +9,8 @@ center, and are summed per cluster with a partial aggregate; only
 k x dim partial sums per model and task cross the shuffle.  The state is
 small: the per-model update (means, movement, stage transitions) runs on
 its rows with NumPy in ``mapInPandas``, and the state is checkpointed after
-each pass so lineage stays flat.
+each pass so lineage stays flat.  Chains write theirs as Parquet in the shared
+folder, where their history is read once all are done.
 
 Fit rule: each pass moves every center to the mean of its points (a center
 with no points stays); the fit stops after the first pass in which no center
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from lodestone.operators.assign import (PointLayout, assign, cluster_stats, model_bytes,
                                          small_side)
 from lodestone.operators.rows import matrix, nested, records, stats_of
-from lodestone.session import ensure_checkpoint_dir
+from lodestone.session import ensure_checkpoint_dir, work_dir
 
 MAX_ITER = 100
 TOL = 1e-4
@@ -153,24 +154,27 @@ def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "a
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
+    folder = work_dir(spark, "fits")
+
+    def kept(state: DataFrame, number: int) -> DataFrame:
+        if mode != "stage":
+            return state.checkpoint(eager=True)
+        state.write.parquet(f"{folder}/pass={number}")
+        return spark.read.schema(state.schema).parquet(f"{folder}/pass={number}")
+
     # chains read one batch per step: keep each task's cached points in batch
     # order so the in-memory scan skips the other batches
     layout = PointLayout(points.select(*[c for c in POINT_COLS if c in points.columns]),
                          model_bytes(init), identity=IDENTITY,
                          sort_by="batch_no" if mode == "stage" else None)
     try:
-        state = _initial_state(layout.points, init, keys, mode)
-        state = state.checkpoint(eager=True)
+        state, number = kept(_initial_state(layout.points, init, keys, mode), 0), 0
         size = model_bytes(state)
-        parts = []
         while (current := _current(state, mode)) is not None:
-            state = _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size, current)
-            state = state.checkpoint(eager=True)
-            if mode == "stage":
-                parts.append(state.where(F.col("c_batch").isNotNull()).select(
-                    *keys, *[F.col(n) for n, _ in COMPLETED]))
+            number += 1
+            state = kept(_one_pass(layout, state, keys, mode, strategy, max_iter, tol, size, current), number)
         if mode == "stage":
-            return _history(state, keys, parts)
+            return _history(spark.read.schema(state.schema).parquet(folder), keys)
         return _final(state, keys, mode)
     finally:
         layout.release()
@@ -230,15 +234,11 @@ def _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size, current)
     return st.mapInPandas(_pass_update(mode, strategy, max_iter, tol), state.schema)
 
 
-def _history(state: DataFrame, keys: list[str], parts: list[DataFrame]) -> DataFrame:
-    """Completed stages: keys, batch_no, centers, fit, passes, m, rows_seen."""
+def _history(states: DataFrame, keys: list[str]) -> DataFrame:
+    """Stages completed in any pass: keys, batch_no, centers, fit, passes, m, rows_seen."""
     names = {"c_batch": "batch_no", "c_centers": "centers", "c_fit": "fit",
              "c_passes": "passes", "c_m": "m", "c_rows": "rows_seen"}
-    empty = state.where(F.lit(False)).select(*keys, *[F.col(n) for n, _ in COMPLETED])
-    out = empty
-    for part in parts:
-        out = out.unionByName(part)
-    return out.select(*keys, *[F.col(k).alias(v) for k, v in names.items()])
+    return states.where(F.col("c_batch").isNotNull()).select(*keys, *[F.col(k).alias(v) for k, v in names.items()])
 
 
 def _final(state: DataFrame, keys: list[str], mode: str) -> DataFrame:
