@@ -218,8 +218,10 @@ def training_labels(labels: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not rejected, as they are."""
-    scored = score_quality(documents, training_labels(labels))
-    return scored.where(F.col("score") >= REJECT_BELOW).select(documents.columns)
+    own = {c: f"_{c}" for c in documents.columns if c == "score"}  # a column of that name stays as it is
+    scored = score_quality(documents.withColumnsRenamed(own), training_labels(labels))
+    good = scored.where(F.col("score") >= REJECT_BELOW)
+    return (good.drop("score") if own else good).withColumnsRenamed({v: k for k, v in own.items()}).select(documents.columns)
 
 
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

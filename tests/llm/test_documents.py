@@ -106,6 +106,19 @@ def test_quality_is_learned_on_held_out_documents(spark):
     assert 0 <= got[999] == got[998] <= 1
 
 
+def test_stages_return_documents_with_their_own_columns(spark, docs):
+    """All columns keep their values, those named like columns of a result too."""
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    given = Counter(map(tuple, docs.collect()))
+    for kept in (quality.keep_good(docs, labels), near_duplicates.keep_one_of_each(docs), mixing.in_mixed_order(docs)):
+        assert kept.columns == docs.columns
+        rows = set(map(tuple, kept.collect()))
+        assert rows and rows <= set(given)
+    empty = docs.limit(0)
+    assert quality.keep_good(empty, labels).count() == exact_dedup.keep_first(empty).count() == 0
+    assert near_duplicates.keep_one_of_each(empty).count() == near_duplicates.join_near_duplicates(empty).count() == 0
+
+
 def test_quality_without_labels_or_documents(docs):
     none = docs.select("doc_id", F.lit(1).alias("label")).limit(0)
     assert {r.score for r in quality.score_quality(docs, none).collect()} == {0.5}
