@@ -21,9 +21,6 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     configure(spark)
-    # a dataset may hold a large share of all points: split its joins even where
-    # a later grouping by dataset then needs a shuffle of its own
-    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return spark.read.parquet(table_path(base, name))
 
 
