@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.llm import fuse_filter
+from lodestone.llm.columns import number_columns
 from lodestone.session import configure
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -108,12 +109,13 @@ def group_copies(documents: DataFrame, n_batches: int = 2) -> DataFrame:
 def keep_first(documents: DataFrame) -> DataFrame:
     """One document of each text, as it is."""
     stays = group_copies(documents).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(normalised(F.col("text")), 256)
-    found = documents.withColumn("_found", digest).join(
-        stays, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_found") == F.col("_digest")), "left_semi")
+    rows, own = number_columns(
+        documents, id=F.col("doc_id"), digest=F.sha2(normalised(F.col("text")), 256),
+        chars=F.length(F.coalesce("text", F.lit(""))))
+    found = rows.join(stays, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left_semi")
     # rows that share id and text can't be told apart by the join
-    row = F.max_by(F.struct(*documents.columns), F.length(F.coalesce("text", F.lit("")))).alias("row")
-    return found.groupBy("doc_id", "_found").agg(row).select("row.*")
+    row = F.max_by(F.struct(*own), "chars").alias("row")
+    return found.groupBy("id", "digest").agg(row).select("row.*").toDF(*documents.columns)
 
 
 def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

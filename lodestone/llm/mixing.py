@@ -17,8 +17,8 @@ least once, so nothing is lost.
 
 The driver sees one row per source.  Defined results: null and empty texts hold
 no words but count as one token; a null source is a source of its own; repeated
-rows keep together and are mixed each time; an empty table gives no rows; a column whose name the
-mix needs is replaced by the mix's own.
+rows keep together and are mixed each time; an empty table gives no rows; a column named like one
+that ``mix`` adds is replaced by it.
 """
 
 from __future__ import annotations
@@ -31,10 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lodestone.llm.columns import number_columns
 from lodestone.session import configure
 
 BLOCK_TOKENS = 500_000
 BISECTIONS = 50
+REPETITION_LIMIT = 2.0
 ADDED = ["pass", "block", "tokens", "weight", "position"]
 
 
@@ -95,19 +97,17 @@ def word_count(text: Column) -> Column:
     return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^ \t-\r]+")), F.lit(1)).cast("long")
 
 
-def mix(
-    documents: DataFrame, budget: int | None = None, repetition_limit: float = 2.0, target_entropy: float | None = None,
-    seed: int = 0,
-) -> DataFrame:
-    """Documents of the mix with ``pass, block, tokens, weight, position``.
+def row_name() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
 
-    ``documents`` needs ``doc_id, source, text``; all its columns are returned.
-    """
+
+def find_places(
+    documents: DataFrame, budget: int | None, repetition_limit: float, target_entropy: float | None, seed: int,
+) -> DataFrame:
+    """``_row, pass, block, tokens, weight, position``: where the mix shows each row of that name."""
     spark = documents.sparkSession
-    kept = documents.drop(*ADDED)
-    named = kept.select("*", F.xxhash64("doc_id", "source", "text").alias("_row"))
     # places are found on ids and lengths alone, so texts move only once
-    slim = named.groupBy("_row", "doc_id", "source").agg(
+    slim = documents.select(row_name().alias("_row"), "doc_id", "source", "text").groupBy("_row", "doc_id", "source").agg(
         F.max(word_count(F.col("text"))).alias("tokens"), F.count("*").alias("_copies")).withColumn(
         "_held", F.col("tokens") * F.col("_copies")).checkpoint()
     tokens = {r["source"]: r["held"] for r in slim.groupBy("source").agg(F.sum("_held").alias("held")).collect()}
@@ -132,14 +132,29 @@ def mix(
         starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("pass") == F.col("_pass"))
         & (F.col("block") == F.col("_block")))
     begins = F.col("_start") + F.col("_inside")
-    places = placed.where(begins < F.col("_budget") - 1e-6).select(
+    return placed.where(begins < F.col("_budget") - 1e-6).select(
         "_row", "pass", "block", "tokens", "weight", (begins / F.col("_budget")).alias("position"))
-    return named.join(places, "_row").select(*kept.columns, *ADDED)
+
+
+def mix(
+    documents: DataFrame, budget: int | None = None, repetition_limit: float = REPETITION_LIMIT,
+    target_entropy: float | None = None, seed: int = 0,
+) -> DataFrame:
+    """Documents of the mix with ``pass, block, tokens, weight, position``.
+
+    ``documents`` needs ``doc_id, source, text``; all its columns are returned.
+    """
+    places = find_places(documents, budget, repetition_limit, target_entropy, seed)
+    kept = documents.drop(*ADDED)
+    rows, own = number_columns(kept, _row=row_name())
+    return rows.join(places, "_row").select(*own, *ADDED).toDF(*kept.columns, *ADDED)
 
 
 def in_mixed_order(documents: DataFrame) -> DataFrame:
     """The documents of the mix in its order, with their own columns."""
-    return mix(documents).orderBy("position").select(documents.columns)
+    places = find_places(documents, None, REPETITION_LIMIT, None, seed=0)
+    rows, own = number_columns(documents, _row=row_name())
+    return rows.join(places, "_row").orderBy("position").select(*own).toDF(*documents.columns)
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

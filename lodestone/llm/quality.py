@@ -218,7 +218,8 @@ def training_labels(labels: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not rejected, as they are."""
-    own = {c: f"_{c}" for c in documents.columns if c == "score"}  # a column of that name stays as it is
+    # a column of that name stays as it is, under a name longer than all others meanwhile
+    own = {c: f"own_{max(documents.columns, key=len)}" for c in documents.columns if c == "score"}
     scored = score_quality(documents.withColumnsRenamed(own), training_labels(labels))
     good = scored.where(F.col("score") >= REJECT_BELOW)
     return (good.drop("score") if own else good).withColumnsRenamed({v: k for k, v in own.items()}).select(documents.columns)

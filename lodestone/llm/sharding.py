@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lodestone.llm.columns import number_columns
 from lodestone.session import configure
 
 CELL_ROWS = 1_000_000
@@ -90,8 +91,9 @@ def assign_shards(
     """
     spark = records.sparkSession
     kept = records.drop("shard", "slot")
-    keyed = kept.withColumns({
-        "_key": F.xxhash64(key), "_record": F.xxhash64(record_id), "_size": F.col(size).cast("long")}).checkpoint()
+    keyed, own = number_columns(
+        kept, _key=F.xxhash64(key), _record=F.xxhash64(record_id), _size=F.col(size).cast("long"))
+    keyed = keyed.checkpoint()
     total = keyed.agg(F.sum("_size")).first()[0] or 0
     splitters = draw_splitters(keyed, total, n_shards * ranges_per_shard, samples, within_keys=False)
     sizes = measure(keyed, splitters)
@@ -120,7 +122,8 @@ def assign_shards(
     starts = counts.select("_range", "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     order = Window.partitionBy("_range", "_cell").orderBy("_key", "_record")
     numbered = placed.withColumn("_row", F.row_number().over(order)).join(starts, ["_range", "_cell"])
-    return numbered.select(*kept.columns, "shard", (F.col("_start") + F.col("_row") - 1).alias("slot"))
+    return numbered.select(*own, "shard", (F.col("_start") + F.col("_row") - 1).alias("slot")).toDF(
+        *kept.columns, "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 8) -> DataFrame:

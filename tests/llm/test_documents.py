@@ -119,6 +119,23 @@ def test_stages_return_documents_with_their_own_columns(spark, docs):
     assert near_duplicates.keep_one_of_each(empty).count() == near_duplicates.join_near_duplicates(empty).count() == 0
 
 
+def test_columns_named_like_those_used_inside_stay_as_they_are(spark, docs):
+    names = ("_row _held _source _copies _0 _1 _id _digest _key _record _size _range _cell _score id digest chars row "
+             "tokens position pass block weight budget label vector size nodes stays").split()
+    wide = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    given = set(map(tuple, wide.collect()))
+    for stage in (lambda d: quality.keep_good(d, labels), exact_dedup.keep_first, near_duplicates.keep_one_of_each,
+                  mixing.in_mixed_order):
+        kept = stage(wide)
+        assert kept.columns == wide.columns
+        rows = set(map(tuple, kept.collect()))
+        assert rows and rows <= given
+    sharded = sharding.assign_shards(wide.withColumn("bytes", F.lit(1)), 3, "bytes", "text", "doc_id")
+    assert set(map(tuple, sharded.select(wide.columns).collect())) == given
+    assert mixing.mix(wide).select("position").first()[0] < 1
+
+
 def test_quality_without_labels_or_documents(docs):
     none = docs.select("doc_id", F.lit(1).alias("label")).limit(0)
     assert {r.score for r in quality.score_quality(docs, none).collect()} == {0.5}
