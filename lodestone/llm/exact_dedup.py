@@ -95,7 +95,8 @@ def group_copies(documents: DataFrame, n_batches: int = 2) -> DataFrame:
             again = held if again is None else again.union(held)
     merged = groups.withColumn("part", F.lit(-1))
     if again is not None:
-        verified = same_bytes(documents, again.distinct()).withColumn("same", F.lit(True))
+        # written first, so that the join below can split the copies of a hot text
+        verified = same_bytes(documents, again.distinct().checkpoint()).withColumn("same", F.lit(True))
         merged = groups.join(verified, "digest", "left").withColumn("part", F.when(F.col("same"), -1).otherwise(F.col("batch")))
     whole = merged.groupBy("digest", "part").agg(
         F.max("best").alias("best"), F.sum("rows").alias("group_size"), F.collect_set("batch").alias("batches"))
