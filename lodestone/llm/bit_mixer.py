@@ -28,7 +28,7 @@ SLICE_BYTES = 400_000
 def spell(words: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all words, the word of each byte, and the hash of each context before it."""
     data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-    length = np.array([len(w) + 1 for w in words])
+    length = np.array([len(w) + 1 for w in words], int)
     word = np.repeat(np.arange(len(words)), length)
     at = np.arange(len(data)) - np.repeat(np.cumsum(length) - length, length)
     past = np.zeros(len(data), np.uint64)
@@ -97,7 +97,7 @@ def refine_weights(counts: np.ndarray, words: list[bytes], groups: np.ndarray, t
     first, second, step = np.zeros_like(weights), np.zeros_like(weights), 0
     order = np.random.default_rng(0).permutation(len(words))
     for turn in range(PASSES):
-        for batch in np.array_split(order, min(BATCHES, len(words))):
+        for batch in np.array_split(order, max(1, min(BATCHES, len(words)))):
             data, word, contexts = spell([words[i] for i in batch], groups[batch])
             mass = times[batch][word]
             slope, held = np.zeros_like(weights), np.full(WEIGHT_SETS, 1e-9)

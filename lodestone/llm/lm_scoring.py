@@ -6,10 +6,11 @@ text's log probability is the sum over its words.  Texts are gated: the most
 frequent word of a text puts it in one of ``GROUPS`` groups, each with contexts of
 its own, and naming the group costs a text log10(GROUPS).
 
-Counts of words cover the whole corpus and grow with it.  What the driver and the
-tasks share is bounded: a table of hashed contexts, the words that make up more
-than 1 / ``FREQUENT`` of all tokens, and the mixing weights, which are refined on
-``FITTED`` words.  All rarer words meet their scores in a join.
+Counts of words cover the whole corpus and grow with it; every word's own counts, in
+its group and in all texts, are mixed into its score.  What the driver and the
+tasks share is bounded: a table of hashed contexts for spelling, the words that make
+up more than 1 / ``FREQUENT`` of all tokens, and the mixing weights, which are refined
+on ``FITTED`` words.  All rarer words meet their scores in a join.
 
 Words are longest runs without white space, with A-Z in lower case, and every text
 ends with an end token.  Next to the model's score stands a plain baseline with
@@ -38,6 +39,7 @@ from lodestone.llm.tokens import WORDS, hash_tokens, mix
 from lodestone.session import configure
 
 GROUPS, FREQUENT, FITTED, FITTED_TOP = 64, 2**17, 40_000, 3_000
+WORD_PASSES = 6
 HELD_WORDS, SLICE_CHARS, PARTS, WORDS_PER_TASK = 300_000, 500_000, 64, 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 ROWS = ("text_row long, doc_id long, key long, times long, n_tokens long, n_known long, text_bytes long, "
@@ -131,7 +133,7 @@ def fit_weights(vocabulary: DataFrame, counts: np.ndarray, n_words: int) -> np.n
 
 
 def score_words(vocabulary: DataFrame, predictor: bit_mixer.Predictor) -> DataFrame:
-    """``key, seen, times, score`` of every word in every group it occurs in."""
+    """``key, grp, seen, times, score`` of every word, as it is spelled, in every group it occurs in."""
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in np.array_split(np.arange(len(frame)), -(-len(frame) // 30_000)):
@@ -141,11 +143,42 @@ def score_words(vocabulary: DataFrame, predictor: bit_mixer.Predictor) -> DataFr
                 some = np.array([len(w) > 0 for w in words])
                 hashes[some] = hash_tokens([w.decode() for w in words if w], WORDS)[0]
                 yield pd.DataFrame({
-                    "key": keys_of(hashes, groups), "seen": rows["seen"], "times": rows["times"],
+                    "key": keys_of(hashes, groups), "grp": groups, "seen": rows["seen"], "times": rows["times"],
                     "score": predictor.log10_probability(words, groups)})
 
     return vocabulary.select("word", "grp", "seen", "times").mapInPandas(
-        score, "key long, seen long, times long, score double")
+        score, "key long, grp int, seen long, times long, score double")
+
+
+def mix_counts(spelled: DataFrame, tokens: int) -> DataFrame:
+    """``spelled`` words with scores that the counts of the whole words are mixed into.
+
+    A word's probability is a weighted sum of three: as it is spelled, its share of its
+    group's tokens, and its share of all tokens.  Each group has its own weights.  They
+    are fitted on every training token, with that token itself left out of the counts.
+    """
+    held = np.zeros(GROUPS)
+    for row in spelled.groupBy("grp").agg(F.sum("times").alias("times")).collect():  # at most GROUPS rows
+        held[row["grp"]] = row["times"]
+    of_group = lambda values: F.element_at(F.array(*(F.lit(float(v)) for v in values)), F.col("grp") + 1)
+
+    def parts(weights: np.ndarray, left_out: int) -> list[Column]:
+        in_group, in_all = np.maximum(held - left_out, 1), max(tokens - left_out, 1)
+        return [of_group(weights[0]) * F.pow(F.lit(10.0), "score"),
+                of_group(weights[1] / in_group) * F.greatest(F.col("times") - left_out, F.lit(0)),
+                of_group(weights[2] / in_all) * F.greatest(F.col("seen") - left_out, F.lit(0))]
+
+    known = np.array([np.ones(GROUPS), held > 0, np.full(GROUPS, tokens > 0)], float)
+    weights = known / known.sum(0)
+    for _ in range(WORD_PASSES):
+        each = parts(weights, 1)
+        shares = spelled.where("times > 0").select("grp", "times", *(p.alias(f"p{i}") for i, p in enumerate(each))).groupBy(
+            "grp").agg(*(F.sum(F.col("times") * F.col(f"p{i}") / (F.col("p0") + F.col("p1") + F.col("p2"))) for i in range(3)))
+        sums = known.copy()
+        for grp, *share in shares.collect():  # at most GROUPS rows
+            sums[:, grp] += share
+        weights = sums / sums.sum(0)
+    return spelled.withColumn("score", F.log10(sum(parts(weights, 0)[1:], parts(weights, 0)[0])))
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -166,7 +199,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     marks = bit_mixer.mark_spellings([bytes(w) for w in frequent["word"]], frequent["grp"].to_numpy(int))
     counts = learn_contexts(vocabulary, marks, max(1, -(-n_words // WORDS_PER_TASK)))
     predictor = bit_mixer.Predictor(counts, fit_weights(vocabulary, counts, n_words))
-    scored = score_words(vocabulary, predictor).checkpoint()
+    scored = mix_counts(score_words(vocabulary, predictor).checkpoint(), tokens).checkpoint()
     table = scored.where(often).toPandas().sort_values("key")
     keys, seen, scores = table["key"].to_numpy(), table["seen"].to_numpy(), table["score"].to_numpy()
     below = np.log10(tokens + distinct + 1)

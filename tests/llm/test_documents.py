@@ -157,3 +157,13 @@ def test_corpus_scores_match_counts_and_beat_them_on_held_out_texts(spark):
     assert all(r.score < 0 and r.bits_per_byte > 0 for r in got)
     left_out = [r for r in got if held(r.doc_id) and r.n_tokens > 200]
     assert left_out and np.mean([r.score / r.base_score for r in left_out]) < 1.1
+
+
+def test_whole_words_count_however_rare_they_are(spark, monkeypatch):
+    """Words of two letters in all orders: their last letters alone don't tell them apart."""
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 1)  # no word is frequent
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(["a", "b"], 14)) for _ in range(30)]
+    rows = [(i, " ".join(rng.choice(words, 60))) for i in range(60)]
+    got = lm_scoring.score_texts(documents(spark, rows), F.col("doc_id") % 6 == 0).where("doc_id % 6 = 0").collect()
+    assert np.mean([r.score / r.base_score for r in got]) < 1.3
