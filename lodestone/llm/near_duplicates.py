@@ -14,7 +14,7 @@ never the pairs.
 
 Defined results: texts of fewer than five words are one shingle; null and empty
 texts are copies of one another; repeated rows are copies; documents
-without an id are compared with copies only; an empty table gives no rows.
+without an id are compared like all others; an empty table gives no rows.
 Columns besides id and text are ignored.
 """
 
@@ -89,18 +89,18 @@ def tree_nodes(shingles: np.ndarray, begins: np.ndarray, prefix: int) -> np.ndar
 
 
 def sign(documents: DataFrame, prefix: int) -> DataFrame:
-    """``doc_id, class, size, nodes`` of each document."""
+    """``doc_id, text_key, class, size, nodes`` of each document."""
     def sign_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].fillna("").tolist()
             for part in slices(texts, SLICE_CHARS):
                 shingles, begins = shingle_sets(texts[part])
                 yield pd.DataFrame({
-                    "doc_id": frame["doc_id"].array[part], "class": set_names(shingles, begins),
+                    "doc_id": frame["doc_id"].array[part], "text_key": frame["text_key"].array[part], "class": set_names(shingles, begins),
                     "size": np.diff(begins), "nodes": list(tree_nodes(shingles, begins, prefix))})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sign_texts, "doc_id long, class long, size long, nodes array<long>")
+    return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInPandas(
+        sign_texts, "doc_id long, text_key long, class long, size long, nodes array<long>")
 
 
 def links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
@@ -154,18 +154,15 @@ def verify(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"class": [], "root": [], "links": []}, dtype="int64")
 
 
-def join_near_duplicates(
-    documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-) -> DataFrame:
-    """``doc_id, class_id, n_links, copies`` of each ``doc_id, text`` row.
+def tie_documents(documents: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``doc_id, text_key, first, n_links, copies`` of each ``doc_id, text`` row.
 
-    ``class_id`` is the least id among all documents that links tie together,
-    ``n_links`` the number of other documents that are similar enough, and
-    ``copies`` how many documents have the same shingles, itself included.
+    ``first`` names the first of all documents that links tie together by its id and
+    its text's hash; those without an id come last.
     """
     signed = sign(documents, prefix_length(similarity, recall)).checkpoint()
     classes = signed.groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"),
         F.first("nodes").alias("nodes")).checkpoint()
 
     met = classes.select("class", F.explode("nodes").alias("node"))
@@ -173,7 +170,7 @@ def join_near_duplicates(
     areas = connected_components(met.join(shared, "node").select(F.col("class").alias("a"), F.col("least").alias("b")))
 
     near = classes.join(areas, F.col("class") == F.col("node")).select(
-        "class", "first_id", "copies", "size", F.col("root").alias("area")).checkpoint()
+        "class", "first", "copies", "size", F.col("root").alias("area")).checkpoint()
     held = near.groupBy("area").agg(F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)).alias("blocks"))
     total = near.agg(F.sum("size")).first()[0] or 0
     bins = max(1, -(-total // BLOCK_SHINGLES)) * 4
@@ -188,10 +185,13 @@ def join_near_duplicates(
                 shingles, begins = shingle_sets(texts[part])
                 rows = frame.iloc[part].drop(columns="text").assign(
                     shingles=[s.tobytes() for s in np.split(shingles, begins[1:-1])])
-                yield rows[set_names(shingles, begins) == rows["class"]]  # an id may be used for several texts
+                yield rows[set_names(shingles, begins) == rows["class"]]
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("first_id"), "text")
-    sets = texts.join(placed.drop("size"), "first_id").select(
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    without_id = texts.where("doc_id IS NULL").groupBy("doc_id", "text_key").agg(F.first("text").alias("text"))
+    one = texts.where("doc_id IS NOT NULL").union(without_id)
+    sets = one.join(placed.drop("size"), one["doc_id"].eqNullSafe(F.col("first.doc_id")) & (
+        one["text_key"] == F.col("first.text_key"))).select(
         "class", "copies", "area", "blocks", "block", "bin", "text").mapInPandas(
         read_sets, "class long, copies long, area long, blocks long, block long, bin long, shingles binary")
     paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -201,19 +201,33 @@ def join_near_duplicates(
 
     roots = connected_components(verified.select(F.col("class").alias("a"), F.col("root").alias("b")))
     named = classes.join(roots, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
-    least = named.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    least = named.groupBy("root").agg(F.min("first").alias("first"))
     count = verified.groupBy("class").agg(F.sum("links").alias("links"))
     result = named.select("class", "root", "copies").join(least, "root").join(count, "class", "left")
-    return signed.select("doc_id", "class").join(result, "class").select(
-        "doc_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies")
+    return signed.select("doc_id", "text_key", "class").join(result, "class").select(
+        "doc_id", "text_key", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies")
+
+
+def join_near_duplicates(
+    documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+) -> DataFrame:
+    """``doc_id, class_id, n_links, copies`` of each ``doc_id, text`` row.
+
+    ``class_id`` is the least id among all documents that links tie together,
+    ``n_links`` the number of other documents that are similar enough, and
+    ``copies`` how many documents have the same shingles, itself included.
+    """
+    return tie_documents(documents, similarity, recall).select(
+        "doc_id", F.col("first.doc_id").alias("class_id"), "n_links", "copies")
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document of each class, as it is; documents with one id stay or go together."""
-    classes = join_near_duplicates(documents)
-    gone = classes.groupBy("doc_id").agg(
-        F.max(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("stays")).where("NOT stays").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+    """One document of each class, as it is; rows with the same id and text stay or go together."""
+    gone = tie_documents(documents, SIMILARITY, RECALL).where(
+        ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))).select(
+        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
+    return documents.join(gone, documents["doc_id"].cast("long").eqNullSafe(gone["gone_id"]) & (
+        F.xxhash64(documents["text"]) == gone["gone_key"]), "left_anti").select(documents.columns)
 
 
 def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,6 +60,17 @@ def test_links_match_brute_force(spark):
     assert {r.class_id for r in got if r.doc_id >= 100} == {100}
 
 
+def test_documents_without_or_with_shared_ids_are_compared_too(spark):
+    words = text(22, 200).split()
+    near = [" ".join(words[:i * 6] + ["changed"] + words[i * 6 + 1:]) for i in range(5)]
+    rows = [(5, near[0]), (None, near[1]), (None, near[2]), (5, near[3]), (6, near[4]), (None, text(23, 90)), (7, text(24, 90))]
+    docs = documents(spark, rows)
+    got = near_duplicates.join_near_duplicates(docs).collect()
+    assert Counter((r.class_id, r.n_links) for r in got) == {(5, 4): 5, (None, 0): 1, (7, 0): 1}
+    stays = {(r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(docs).collect()}
+    assert len(stays) == 3 and {rows[5], rows[6]} < stays and len(stays & {rows[0], rows[3]}) == 1
+
+
 def test_large_neighbourhoods_are_verified_in_blocks(spark, monkeypatch):
     base = text(21, 200).split()
     rows = [(i, " ".join(base[:i * 3] + ["new"] + base[i * 3 + 1:])) for i in range(60)]
