@@ -12,52 +12,54 @@ get half their summed weight; with p = 1e-14 * max(|x|, 1) per coordinate
 the heaviest moves to x + p and the lightest to x - p.  A micro-batch without
 points still decays the weights (and may split).
 
-Micro-batches of one dataset are sequential, but datasets (and decays) are
-independent, so the fold runs in rounds: round r applies every dataset's r-th
-non-empty micro-batch, together with the empty ones just before it, in one
-distributed job (round 0 applies the empty micro-batches before the
-first).  Assignment and per-cluster sums run as Spark expressions
-over the round's points; the k-row model update then runs per state row in
-``mapInPandas``.  Every round writes its state, with the snapshots it
-produced, to the run folder and commits it (Spark's ``_SUCCESS`` marker); a
-restarted fold resumes after the last committed round, a replayed round
-overwrites its own output, and readers see committed rounds only.
+Micro-batches of one dataset are sequential, but datasets are independent.
+Each dataset's micro-batches are cut into parts: consecutive ones that
+together hold at most about ``task_values`` numbers form one part, a larger one is
+a part of its own.  Job r trains the r-th part of every dataset: a part of
+small micro-batches runs in one task, one step after the other, and a large
+micro-batch is assigned and summed by all tasks.  A day of small seconds thus
+takes a few jobs, not one for each second.
+
+Progress is kept per dataset.  Every part is committed with the micro-batches
+that led to its models (a running digest of their tags and sizes).  A later
+run over the same folder compares them with the micro-batches it finds and
+goes on after the last one that still agrees.  A dataset that got new
+micro-batches goes on from its own last one, however far the others are, and
+one that got late rows for an old micro-batch goes back to the model before
+it.  The result is that of one run over all the data.  Runs never overwrite each other's
+files, and readers see committed parts only.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lodestone.operators.assign import (PointLayout, assign, cluster_stats, model_bytes,
                                          small_side)
-from lodestone.operators.rows import flat, matrix, nested, stats_of, vector
+from lodestone.operators.rows import matrix, nested, stats_of
+from lodestone.operators.tasks import TASK_VALUES, coordinates, sums_by_center
 
 SPLIT_RATIO = 1e-8
 SPLIT_NUDGE = 1e-14
 
-CENTERS = T.ArrayType(T.ArrayType(T.DoubleType()))
-EMITTED = T.ArrayType(T.StructType([
-    T.StructField("tag", T.LongType()), T.StructField("centers", CENTERS),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-    T.StructField("heavy", T.IntegerType()), T.StructField("light", T.IntegerType()),
-    T.StructField("rows_seen", T.LongType())]))
-STATS = T.ArrayType(T.StructType([
-    T.StructField("cluster_id", T.IntegerType()), T.StructField("pos", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("s", T.DoubleType())]))
-
-STATE_COLS = ["dataset_id", "decay", "centers", "weights", "rows_seen", "batches"]
 STATE = T.StructType([
     T.StructField("dataset_id", T.LongType()), T.StructField("decay", T.DoubleType()),
-    T.StructField("centers", CENTERS), T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("centers", T.ArrayType(T.ArrayType(T.DoubleType()))),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
     T.StructField("rows_seen", T.LongType()), T.StructField("batches", T.LongType())])
-ROUND = T.StructType(STATE.fields + [T.StructField("emitted", EMITTED)])
-ROUND_IN = STATE.fieldNames() + ["tag", "stats", "next_tag", "next_gap"]
+STATE_COLS = STATE.fieldNames()
+# A model after one micro-batch; ``mark`` stands for all its micro-batches so
+# far, ``last`` tells the models that the dataset's next part starts from.
+MODEL = T.StructType(STATE.fields + [
+    T.StructField("step", T.IntegerType()), T.StructField("tag", T.LongType()),
+    T.StructField("mark", T.LongType()), T.StructField("heavy", T.IntegerType()),
+    T.StructField("light", T.IntegerType()), T.StructField("last", T.BooleanType())])
 
 
 def split_rule(c: np.ndarray, w: np.ndarray):
@@ -88,15 +90,6 @@ def online_step(c: np.ndarray, w: np.ndarray, a: float, n: np.ndarray | None = N
     return split_rule(c1, w1)
 
 
-def _entry(tag, c, w, h, lt, rows):
-    return {"tag": int(tag), "centers": nested(c), "weights": flat(w),
-            "heavy": h, "light": lt, "rows_seen": int(rows)}
-
-
-def _no_value(v) -> bool:
-    return v is None or (isinstance(v, float) and np.isnan(v))
-
-
 def idle_steps(c: np.ndarray, w: np.ndarray, a: float, steps: int):
     """Centers and weights after ``steps`` empty micro-batches.  Weights soon stop
     changing (at 0, or at once without decay), and so do all later steps."""
@@ -108,49 +101,67 @@ def idle_steps(c: np.ndarray, w: np.ndarray, a: float, steps: int):
     return c, w
 
 
-def _empties(c, w, a, next_tag, gap, rows, out):
-    """Apply ``gap`` empty micro-batches ending just before ``next_tag``, and
-    note each in ``out`` unless that is None; returns (centers, weights,
-    number applied)."""
-    if _no_value(next_tag) or _no_value(gap):
-        return c, w, 0
-    g = int(gap)
-    if out is None:
-        return *idle_steps(c, w, a, g), g
-    for j in range(g):
-        c, w, h, lt = online_step(c, w, a)
-        out.append(_entry(int(next_tag) - g + j, c, w, h, lt, rows))
-    return c, w, g
-
-
-def _apply_round(batches, snapshots: bool = True):
-    """Per state row: apply this round's micro-batch (when it has one), then
-    the empty micro-batches before its next one."""
-    for pdf in batches:
-        centers, weights, emitted, rows_out, batches_out = [], [], [], [], []
-        for c0, w0, a, tag, stats, rows, nb, nxt, gap in zip(
-                pdf["centers"], pdf["weights"], pdf["decay"], pdf["tag"], pdf["stats"],
-                pdf["rows_seen"], pdf["batches"], pdf["next_tag"], pdf["next_gap"]):
-            c, w, out = matrix(c0), vector(w0), [] if snapshots else None
-            rows, nb, a = int(rows), int(nb), float(a)
-            if not _no_value(tag):
-                n, s = stats_of(stats, c.shape[0], c.shape[1])
-                c, w, h, lt = online_step(c, w, a, n, s)
-                rows += int(n.sum())
-                nb += 1
-                if snapshots:
-                    out.append(_entry(tag, c, w, h, lt, rows))
-            c, w, empty = _empties(c, w, a, nxt, gap, rows, out)
-            nb += empty
-            centers.append(nested(c))
-            weights.append(flat(w))
-            emitted.append(out or [])
-            rows_out.append(rows)
-            batches_out.append(nb)
-        res = pdf[["dataset_id", "decay"]].copy()
-        res["centers"], res["weights"] = centers, weights
-        res["rows_seen"], res["batches"], res["emitted"] = rows_out, batches_out, emitted
-        yield res
+def _trained(model: dict, sums, snapshots: bool) -> list[dict]:
+    """Rows of one model after each micro-batch of its part, or after the last only.
+
+    ``sums(step, centers)`` gives the counts and coordinate sums of a
+    micro-batch's points by their nearest center.
+    """
+    c, w, a = matrix(model["centers"]), np.asarray(model["weights"], dtype=float), model["decay"]
+    rows, batches, out = model["rows_seen"], model["batches"], []
+
+    def keep(item, tag, heavy, light, last):
+        out.append({"dataset_id": model["dataset_id"], "decay": a, "centers": nested(c), "weights": w.tolist(),
+                    "rows_seen": rows, "batches": batches, "step": item["step"], "tag": tag,
+                    "mark": item["mark"], "heavy": heavy, "light": light, "last": last})
+
+    for i, item in enumerate(model["todo"]):
+        if snapshots:
+            for tag in range(item["tag"] - item["gap"], item["tag"]):
+                c, w, heavy, light = online_step(c, w, a)
+                batches += 1
+                keep(item, tag, heavy, light, False)
+        else:
+            c, w = idle_steps(c, w, a, item["gap"])
+            batches += item["gap"]
+        n, s = sums(item["step"], c)
+        c, w, heavy, light = online_step(c, w, a, n, s)
+        rows += int(n.sum())
+        batches += 1
+        last = i + 1 == len(model["todo"])
+        if snapshots or last:
+            keep(item, item["tag"], heavy, light, last)
+    return out
+
+
+def _train_in_one_task(snapshots: bool):
+    """Function of one dataset's points and models that trains a part of small micro-batches."""
+    schema = to_arrow_schema(MODEL)
+
+    def run(points: pa.Table, models: pa.Table) -> pa.Table:
+        points = points.sort_by("step")
+        x, step = coordinates(points["features"]), points["step"].to_numpy()
+
+        def sums(number, centers):
+            first, end = np.searchsorted(step, [number, number + 1])
+            return sums_by_center(x[:, first:end], centers)
+
+        rows = [row for model in models.to_pylist() for row in _trained(model, sums, snapshots)]
+        return pa.Table.from_pylist(rows, schema=schema)
+    return run
+
+
+def _train_from_sums(snapshots: bool):
+    """Function of models with the sums of one large micro-batch."""
+    schema = to_arrow_schema(MODEL)
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for model in batch.to_pylist():
+                rows += _trained(model, lambda _, c: stats_of(model["stats"], *c.shape), snapshots)
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+    return run
 
 
 def initial_state(init: DataFrame, decays: list[float]) -> DataFrame:
@@ -175,92 +186,154 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _found(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [str(f.getPath()) for f in fs.globStatus(root.suffix("/" + pattern))]
+
+
+def _parts(steps: DataFrame, start: DataFrame, done: DataFrame | None, task_values: int) -> DataFrame:
+    """The micro-batches of datasets with a model: their ``mark``, and the ``part``
+    that trains them, null where the models ``done`` so far include them."""
+    by_dataset = Window.partitionBy("dataset_id").orderBy("step")
+    sizes = start.groupBy("dataset_id").agg(
+        F.max(F.size(F.col("centers")[0])).alias("dim"),
+        F.sum(F.size(F.flatten("centers"))).alias("model_values"))
+    out = steps.join(sizes, "dataset_id").withColumn(
+        "mark", F.bit_xor(F.xxhash64("step", "tag", "m")).over(by_dataset))
+    if done is None:
+        out = out.withColumn("done", F.lit(0))
+    else:
+        agree = done.join(out.select("dataset_id", "step", "mark"), ["dataset_id", "step", "mark"])
+        out = out.join(agree.groupBy("dataset_id").agg(F.max("step").alias("done")), "dataset_id", "left")
+        out = out.withColumn("done", F.coalesce("done", F.lit(0)))
+    new = F.col("step") > F.col("done")
+    held = F.col("m") * F.col("dim")
+    out = out.withColumn("wide", new & (held > task_values))
+    before = F.sum(F.when(new, held + F.col("model_values")).otherwise(0)).over(by_dataset.rowsBetween(
+        Window.unboundedPreceding, -1))
+    out = out.withColumn("slot", F.floor(F.coalesce(before, F.lit(0)) / task_values))
+    opens = new & ((F.col("step") == F.col("done") + 1) | F.col("wide") | F.lag("wide").over(by_dataset)
+                   | (F.lag("slot").over(by_dataset) != F.col("slot")))
+    out = out.withColumn("opens", opens.cast("int"))
+    return out.withColumn("part", F.when(new, F.sum("opens").over(by_dataset)).cast("int")).select(
+        *steps.columns, "mark", "part", "wide")
+
+
 def fold(points: DataFrame, steps: DataFrame, init: DataFrame, decays: list[float],
-         run_dir: str, snapshots: bool = True) -> tuple[DataFrame, DataFrame | None]:
+         run_dir: str, snapshots: bool = True, on: str = "step",
+         task_values: int = TASK_VALUES) -> tuple[DataFrame, DataFrame | None]:
     """Run the online fold; returns (final state, snapshots).
 
     Without ``snapshots`` only the state is kept, and long idle times cost little.
 
-    points: dataset_id, step, features (step = 1-based index of the dataset's
-            non-empty micro-batch).
-    steps:  dataset_id, step, tag (bigint id of the micro-batch; consecutive
+    points: dataset_id, features and ``on``, the column that names the micro-batch.
+    steps:  dataset_id, ``on``, step (1-based index of the dataset's non-empty
+            micro-batch), tag (bigint id of the micro-batch; consecutive
             micro-batches have consecutive tags when gaps are used), gap
-            (number of empty micro-batches just before it).
-    init:   dataset_id, centers [, weights, rows_seen, batches].
-    Snapshots: dataset_id, decay, tag, cluster_id, center, weight, heavy,
+            (number of empty micro-batches just before it), m (its points).
+    init:   dataset_id, centers [, decay, weights, rows_seen, batches].
+    Snapshots: dataset_id, decay, tag, step, cluster_id, center, weight, heavy,
     light, rows_seen (after that micro-batch).  ``batches`` in the state
     counts every micro-batch applied, empty ones included.
+
+    ``run_dir`` belongs to one series of runs with the same seeds and decays.
     """
     spark = points.sparkSession
-    ident = [c for c in ("file_path", "line_no", "conn_id", "seq") if c in points.columns]
-    layout = PointLayout(points.select("dataset_id", "step", "features", *ident),
-                         model_bytes(init), identity=ident, sort_by="step")
-    stp = steps.select("dataset_id", "step", F.col("tag").cast("bigint").alias("tag"),
-                       F.col("gap").cast("int").alias("gap")).persist(StorageLevel.MEMORY_AND_DISK)
+    earlier = [path.removesuffix("/_SUCCESS") for path in _found(spark, run_dir, "run=*/part=*/_SUCCESS")]
+    number = 1 + max((int(p.rsplit("=", 1)[1]) for p in _found(spark, run_dir, "run=*")), default=0)
+    run = f"{run_dir}/run={number}"
+
+    def models(paths: list[str]) -> DataFrame:
+        return spark.read.schema(MODEL).parquet(*paths) if paths else spark.createDataFrame([], MODEL)
+
+    initial_state(init, decays).write.parquet(f"{run}/start")
+    start = spark.read.schema(STATE).parquet(f"{run}/start")
+    size = model_bytes(start)
+    done = models(earlier).where("last") if earlier else None
+    columns = dict.fromkeys(["dataset_id", on, "step", "tag", "gap", "m"])
+    _parts(steps.select(*columns), start, done, task_values).write.parquet(f"{run}/steps")
+    steps = spark.read.parquet(f"{run}/steps")
+
+    state = start
+    if done is not None:
+        state = _newest(done, steps, start)
+    kinds = steps.where(F.col("part").isNotNull()).groupBy("part").agg(
+        F.max("wide").alias("wide"), (~F.min("wide")).alias("small")).orderBy("part").collect()
+    waiting = points.select("dataset_id", on, "features").join(
+        steps.where(F.col("part").isNotNull()).select(*dict.fromkeys(["dataset_id", on, "step", "part", "wide"])),
+        ["dataset_id", on])
+    several = len(kinds) > 1
+    if several:
+        waiting = waiting.sortWithinPartitions("part").persist(StorageLevel.MEMORY_AND_DISK)
+    layout = None
+    if any(kind["wide"] for kind in kinds):
+        layout = PointLayout(waiting.where("wide").select("dataset_id", "part", "features"), size, sort_by="part")
+    written = list(earlier)
     try:
-        rounds = stp.agg(F.max("step")).first()[0] or 0
-        rounds_dir = f"{run_dir}/rounds"
-        state = initial_state(init, decays)
-        done = -1
-        for r in range(rounds, -1, -1):
-            if _path_exists(spark, f"{rounds_dir}/round={r}"):
-                done = r
-                break
-        if done >= 0:
-            state = spark.read.parquet(f"{rounds_dir}/round={done}").select(*STATE_COLS)
-        size = model_bytes(state)
-        for r in range(done + 1, rounds + 1):
-            out = f"{rounds_dir}/round={r}"
-            _round(layout, stp, state, r, size, snapshots).write.mode("overwrite").parquet(out)
-            state = spark.read.parquet(out).select(*STATE_COLS)
-        return state, _snapshots(spark.read.parquet(rounds_dir)) if snapshots else None
+        for kind in kinds:
+            part, path = kind["part"], f"{run}/part={kind['part']}"
+            todo = steps.where(F.col("part") == part).groupBy("dataset_id").agg(
+                F.array_sort(F.collect_list(F.struct("step", "tag", "gap", "mark"))).alias("todo"),
+                F.max("wide").alias("wide"))
+            ready = state.select(*STATE_COLS).join(todo, "dataset_id")
+            _train_part(waiting.where(F.col("part") == part), layout, ready, kind, size, snapshots).write.parquet(path)
+            written.append(path)
+            state = models([path]).where("last")
     finally:
-        layout.release()
-        stp.unpersist()
-
-
-def _round(layout, stp: DataFrame, state: DataFrame, r: int, size, snapshots: bool) -> DataFrame:
-    """Round r: micro-batch r of every dataset, then the empty micro-batches
-    before its micro-batch r + 1 (round 0 applies only those before the
-    first)."""
-    nxt = stp.where(F.col("step") == r + 1).select(
-        "dataset_id", F.col("tag").alias("next_tag"), F.col("gap").alias("next_gap"))
-    st = state.join(nxt, "dataset_id", "left")
-    if r == 0:
-        st = st.withColumn("tag", F.lit(None).cast("bigint")).withColumn(
-            "stats", F.lit(None).cast(STATS))
-    else:
-        this = stp.where(F.col("step") == r).select("dataset_id", "tag")
-        # only datasets with an r-th micro-batch have points of step r, so the
-        # whole (small) state can meet them
-        side = state.select("dataset_id", "decay", "centers")
-        batch = layout.attach(side).where(F.col("step") == r)
-        stats = cluster_stats(assign(batch), ["dataset_id", "decay"], size.max_dim)
-        st = st.join(this, "dataset_id", "left").join(
-            small_side(stats, size), ["dataset_id", "decay"], "left")
-    return st.select(*ROUND_IN).mapInPandas(partial(_apply_round, snapshots=snapshots), ROUND)
-
-
-def _snapshots(round_state: DataFrame) -> DataFrame:
-    """Rows of every micro-batch applied in the rounds, one per cluster."""
-    e = round_state.select("dataset_id", "decay", F.explode("emitted").alias("e"))
-    e = e.select("dataset_id", "decay", "e.tag", "e.heavy", "e.light", "e.rows_seen",
-                 F.arrays_zip(F.col("e.centers").alias("center"),
-                              F.col("e.weights").alias("weight")).alias("z"))
-    return e.select("dataset_id", "decay", "tag", "heavy", "light", "rows_seen",
-                    F.posexplode("z").alias("cluster_id", "cw")).select(
-        "dataset_id", "decay", "tag", F.col("cluster_id").cast("int").alias("cluster_id"),
-        F.col("cw.center").alias("center"), F.col("cw.weight").alias("weight"),
-        "heavy", "light", "rows_seen")
+        if layout:
+            layout.release()
+        if several:
+            waiting.unpersist()
+    trained = models(written)
+    state = _newest(trained.where("last"), steps, start)
+    return state, _snapshots(trained, steps if earlier else None) if snapshots else None
+
+
+def _newest(models: DataFrame, steps: DataFrame, start: DataFrame) -> DataFrame:
+    """Each dataset's last model that agrees with its micro-batches, or its first one."""
+    models = models.join(steps.select("dataset_id", "step", "mark"), ["dataset_id", "step", "mark"])
+    rest = F.struct("centers", "weights", "rows_seen", "batches")
+    newest = models.groupBy("dataset_id", "decay").agg(F.max_by(rest, "step").alias("new"))
+    return start.withColumn("old", rest).join(newest, ["dataset_id", "decay"], "left").select(
+        "dataset_id", "decay", F.coalesce("new", "old").alias("model")).select("dataset_id", "decay", "model.*")
+
+
+def _train_part(points: DataFrame, layout: PointLayout | None, ready: DataFrame, kind, size, snapshots: bool) -> DataFrame:
+    """Models after one part of each dataset in ``ready``."""
+    done = []
+    if kind["small"]:
+        small = points.where(~F.col("wide")).select("dataset_id", "step", "features")
+        done.append(small.groupBy("dataset_id").cogroup(ready.where(~F.col("wide")).groupBy("dataset_id")).applyInArrow(
+            _train_in_one_task(snapshots), MODEL))
+    if kind["wide"]:
+        large = ready.where("wide")
+        met = layout.attach(large.select("dataset_id", "decay", "centers"), F.col("part") == kind["part"])
+        stats = cluster_stats(assign(met), ["dataset_id", "decay"], size.max_dim)
+        done.append(large.join(small_side(stats, size), ["dataset_id", "decay"]).mapInArrow(
+            _train_from_sums(snapshots), MODEL))
+    return done[0].unionByName(done[1]) if len(done) == 2 else done[0]
+
+
+def _snapshots(models: DataFrame, steps: DataFrame | None) -> DataFrame:
+    """One row per cluster of every model; those that no longer agree with ``steps`` are left out."""
+    if steps is not None:
+        models = models.join(steps.select("dataset_id", "step", "mark"), ["dataset_id", "step", "mark"])
+    keys = ["dataset_id", "decay", "tag", "step", "heavy", "light", "rows_seen"]
+    return _by_cluster(models, keys).select(
+        "dataset_id", "decay", "tag", "step", "cluster_id", "center", "weight", "heavy", "light", "rows_seen")
+
+
+def _by_cluster(models: DataFrame, keys: list[str]) -> DataFrame:
+    pairs = F.arrays_zip(F.col("centers").alias("center"), F.col("weights").alias("weight"))
+    return models.select(*keys, F.posexplode(pairs).alias("cluster_id", "cw")).select(
+        *keys, F.col("cluster_id").cast("int").alias("cluster_id"),
+        F.col("cw.center").alias("center"), F.col("cw.weight").alias("weight"))
 
 
 def final_rows(state: DataFrame) -> DataFrame:
     """One row per dataset, decay and cluster of a state table."""
-    z = state.select("dataset_id", "decay", "rows_seen", "batches",
-                     F.arrays_zip(F.col("centers").alias("center"),
-                                  F.col("weights").alias("weight")).alias("z"))
-    return z.select("dataset_id", "decay", "rows_seen", "batches",
-                    F.posexplode("z").alias("cluster_id", "cw")).select(
-        "dataset_id", "decay", F.col("cluster_id").cast("int").alias("cluster_id"),
-        F.col("cw.center").alias("center"), F.col("cw.weight").alias("weight"),
-        "rows_seen", "batches")
+    return _by_cluster(state, ["dataset_id", "decay", "rows_seen", "batches"]).select(
+        "dataset_id", "decay", "cluster_id", "center", "weight", "rows_seen", "batches")

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.functions.vectors import centers_array
-from lodestone.operators import online
 from lodestone.operators.matching import center_error
 from lodestone.plans.fits import batch_rows, chain_histories, chain_history, cumulative_history
-from lodestone.plans.online import DECAYS, ordered_steps
+from lodestone.plans.online import DECAYS, fold_batches
 from lodestone.session import work_dir
 from lodestone.sources.centers import load_seeds, load_truth
 from lodestone.sources.points import load_valid_points
@@ -53,11 +52,7 @@ def chain_strategies_history(points: DataFrame, seeds: DataFrame) -> DataFrame:
 def online_history(spark: SparkSession, points: DataFrame, seeds: DataFrame,
                    decays=DECAYS) -> DataFrame:
     """Online models after every batch 1..last, for each decay."""
-    micro = points.groupBy("dataset_id", "batch_no").agg(F.count(F.lit(1)).alias("m"))
-    steps = ordered_steps(micro, ["batch_no"], "batch_no", with_gaps=True)
-    pts = points.join(steps.select("dataset_id", F.col("tag").cast("int").alias("batch_no"),
-                                   "step"), ["dataset_id", "batch_no"])
-    _, snaps = online.fold(pts, steps, seeds, list(decays), work_dir(spark, "online_history"))
+    _, snaps = fold_batches(points, seeds, decays, work_dir(spark, "online_history"))
     hist = snaps.select("dataset_id", "decay", F.col("tag").cast("int").alias("batch_no"),
                         "cluster_id", F.col("center"))
     models = centers_array(hist, ["dataset_id", "decay", "batch_no"])

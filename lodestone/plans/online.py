@@ -15,6 +15,7 @@ from lodestone.operators import online
 from lodestone.session import work_dir
 from lodestone.sources.centers import load_seeds
 from lodestone.sources.points import load_line_identities, valid_points
+from lodestone.streaming.sink import FILE_LINES, run_stream_ingest
 
 DECAYS = (1.0, 0.8, 0.5, 0.0)
 
@@ -23,7 +24,8 @@ def ordered_steps(micro: DataFrame, order: list, tag: str, with_gaps: bool,
                   gaps_from_one: bool = True) -> DataFrame:
     """Number a dataset's non-empty micro-batches 1, 2, ... in ``order``.
 
-    micro: one row per dataset_id and micro-batch with a bigint ``tag``.
+    micro: one row per dataset_id and micro-batch with a bigint ``tag`` and
+    its number of points ``m``.
     With ``with_gaps``, ``gap`` counts the consecutive tags skipped before a
     micro-batch (empty micro-batches that still decay the weights); the
     first counts from tag 1 when ``gaps_from_one``, else starts with no gap.
@@ -59,9 +61,8 @@ def fold_batches(points: DataFrame, seeds: DataFrame, decays, run_dir: str):
     """
     micro = points.groupBy("dataset_id", "batch_no").agg(F.count(F.lit(1)).alias("m"))
     steps = ordered_steps(micro, ["batch_no"], "batch_no", with_gaps=True)
-    pts = points.join(steps.select("dataset_id", F.col("tag").cast("int").alias("batch_no"),
-                                   "step"), ["dataset_id", "batch_no"])
-    return online.fold(pts, steps, seeds, list(decays), run_dir)
+    steps = steps.withColumn("batch_no", F.col("tag").cast("int"))
+    return online.fold(points, steps, seeds, list(decays), run_dir, on="batch_no")
 
 
 def _with_seed_rows(seeds: DataFrame, snaps: DataFrame | None, decays) -> DataFrame:
@@ -98,29 +99,35 @@ def dying_cluster_splits(spark: SparkSession, base: str) -> DataFrame:
 def file_fold(spark: SparkSession, base: str, decay: float = 1.0, folder: str | None = None):
     """One online update per landed feature file, in landing order.
 
+    The landed lines are read as a file stream; a lasting ``folder`` keeps what
+    was read and each dataset's models, so a later run takes up the files that
+    have landed since.
+
     A file is one micro-batch the first time it lands (re-deliveries add
     nothing); files are ordered by first landing, ties by path, and files
     without valid points are skipped.
     """
-    ident = load_line_identities(spark, base)
-    points = valid_points(ident)
-    seeds = load_seeds(spark, base)
-    files = ident.groupBy("dataset_id", "file_path").agg(F.min("landed_at").alias("first"))
-    with_points = points.select("dataset_id", "file_path").distinct()
-    files = files.join(with_points, ["dataset_id", "file_path"], "inner")
-    steps = ordered_steps(files.withColumn("_t", F.lit(0)), ["first", "file_path"], "_t",
-                          with_gaps=False)
-    steps = steps.withColumn("tag", F.col("step").cast("bigint"))
-    pts = points.join(steps.select("dataset_id", "file_path", "step"),
-                      ["dataset_id", "file_path"])
-    state, _ = online.fold(pts, steps, seeds, [decay], folder or work_dir(spark, "online_file_stream"))
+    folder = folder or work_dir(spark, "online_file_stream")
+    points, bad = run_stream_ingest(spark, base, f"{folder}/ingest", feed=FILE_LINES)
+    state, _ = online.fold(points, landed_files(points, bad), load_seeds(spark, base), [decay],
+                           f"{folder}/fold", on="file_path")
     return state
 
 
+def landed_files(points: DataFrame, bad: DataFrame) -> DataFrame:
+    """Files with valid points as micro-batches, in the order in which they first landed."""
+    lines = points.select("dataset_id", "file_path", "landed_at", F.lit(1).alias("valid")).unionByName(
+        bad.select("dataset_id", "file_path", "landed_at", F.lit(0).alias("valid")))
+    files = lines.groupBy("dataset_id", "file_path").agg(
+        F.min("landed_at").alias("first"), F.sum("valid").alias("m")).where("m > 0")
+    return ordered_steps(files.withColumn("file", F.xxhash64("file_path")), ["first", "file_path"], "file",
+                         with_gaps=False)
+
+
 def online_file_stream_training(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Online model per dataset trained on feature files as they land, one
     update per file with decay 1.0, from the seeds.  With a lasting ``folder``
-    a stopped run goes on after its last finished file."""
+    a later run goes on after each dataset's last file."""
     state = file_fold(spark, base, 1.0, folder)
     return online.final_rows(state).select(
         "dataset_id", "cluster_id", "center", "weight", "rows_seen", "batches")

@@ -120,8 +120,8 @@ def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str, f
                 snapshots: bool = False):
     """Online training over stream seconds; returns (seeds, state, snapshots).
 
-    A lasting ``folder`` keeps the ingested points and each finished round, so
-    a stopped run goes on from there.
+    A lasting ``folder`` keeps the ingested points and each dataset's models, so
+    a later run goes on from there with all that has arrived since.
     """
     folder = folder or work_dir(spark, name)
     pts, _ = ingest(spark, base, f"{folder}/ingest")
@@ -129,8 +129,7 @@ def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str, f
     pts = pts.withColumn("tag", F.unix_seconds(F.date_trunc("second", "received_at")))
     micro = pts.groupBy("dataset_id", "tag").agg(F.count(F.lit(1)).alias("m"))
     steps = ordered_steps(micro, ["tag"], "tag", with_gaps=idle, gaps_from_one=False)
-    p = pts.join(steps.select("dataset_id", "tag", "step"), ["dataset_id", "tag"])
-    state, snaps = online.fold(p, steps, seeds, list(decays), f"{folder}/fold", snapshots)
+    state, snaps = online.fold(pts, steps, seeds, list(decays), f"{folder}/fold", snapshots, on="tag")
     return seeds, state, snaps
 
 
@@ -209,12 +208,10 @@ def resume_logged_online_runs(spark: SparkSession, base: str,
     keyed = follow.select(F.col("run_id").alias("dataset_id"), "tag", "features")
     micro = keyed.groupBy("dataset_id", "tag").agg(F.count(F.lit(1)).alias("m"))
     steps = ordered_steps(micro, ["tag"], "tag", with_gaps=False)
-    p = keyed.join(steps.select("dataset_id", "tag", "step"), ["dataset_id", "tag"])
     init = models.select(F.col("run_id").alias("dataset_id"), "decay", "centers", "weights",
                          F.col("rows_seen").cast("bigint"), F.lit(0).cast("bigint").alias("batches"))
-    _, new = online.fold(p, steps, init, [], work_dir(spark, "resume_logged_online_runs"))
-    steps_no = steps.select("dataset_id", "tag", "step")
-    res = new.join(steps_no, ["dataset_id", "tag"]).join(
+    _, new = online.fold(keyed, steps, init, [], work_dir(spark, "resume_logged_online_runs"), on="tag")
+    res = new.join(
         models.select(F.col("run_id").alias("dataset_id"), "from_batch"), "dataset_id")
     res = res.select(F.col("dataset_id").alias("run_id"),
                      (F.col("from_batch") + F.col("step")).cast("int").alias("batch_no"),

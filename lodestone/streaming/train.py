@@ -70,9 +70,9 @@ def train_stream(stream: DataFrame, seeds: DataFrame, state_path: str, decay: fl
         else:
             prev = online.initial_state(seeds, [decay])
         points = batch.select("dataset_id", "features", F.lit(1).alias("step"))
-        steps = points.select("dataset_id").distinct().select(
+        steps = points.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("m")).select(
             "dataset_id", F.lit(1).alias("step"), F.lit(epoch).cast("bigint").alias("tag"),
-            F.lit(0).alias("gap"))
+            F.lit(0).alias("gap"), "m")
         state, _ = online.fold(points, steps, prev, [decay],
                                f"{state_path}/fold/epoch={epoch}")
         state.write.mode("overwrite").parquet(_state_dir(state_path, epoch))

@@ -1,6 +1,5 @@
 """Online k-means with decay: hand-made cases and a restarted fold."""
 
-import os
 import tempfile
 
 import numpy as np
@@ -37,7 +36,6 @@ def test_fold_over_batches(spark):
                             list(EXPECTED), run_dir)
     assert sorted(map(tuple, final_rows(again).select("decay", "cluster_id", "weight").collect())) \
         == sorted(map(tuple, final_rows(state).select("decay", "cluster_id", "weight").collect()))
-    assert os.path.isdir(os.path.join(run_dir, "rounds"))
 
 
 def test_empty_batch_only_decays():
@@ -73,8 +71,8 @@ def test_idle_micro_batches_decay_between_steps(spark):
     pts = spark.createDataFrame(
         [(1, 1, [0.0]), (1, 1, [10.0]), (1, 2, [2.0])],
         "dataset_id bigint, step int, features array<double>")
-    steps = spark.createDataFrame([(1, 1, 10, 0), (1, 2, 13, 2)],
-                                  "dataset_id bigint, step int, tag bigint, gap int")
+    steps = spark.createDataFrame([(1, 1, 10, 0, 2), (1, 2, 13, 2, 1)],
+                                  "dataset_id bigint, step int, tag bigint, gap int, m bigint")
     state, snaps = fold(pts, steps, seeds_df(spark, [0, 10]), [0.5], tempfile.mkdtemp(prefix="run-"))
     r = final_rows(state).orderBy("cluster_id").collect()
     # second 10: w = 0.5*1 + 1 = 1.5 each, centers stay 0 and 10
@@ -99,8 +97,8 @@ def test_long_idle_time_equals_stepping(decay):
 def test_fold_without_snapshots_ends_in_the_same_state(spark):
     pts = spark.createDataFrame([(1, 1, [0.0]), (1, 1, [10.0]), (1, 2, [2.0])],
                                 "dataset_id bigint, step int, features array<double>")
-    steps = spark.createDataFrame([(1, 1, 10, 0), (1, 2, 13, 2)],
-                                  "dataset_id bigint, step int, tag bigint, gap int")
+    steps = spark.createDataFrame([(1, 1, 10, 0, 2), (1, 2, 13, 2, 1)],
+                                  "dataset_id bigint, step int, tag bigint, gap int, m bigint")
     ends = []
     for snapshots in (True, False):
         state, kept = fold(pts, steps, seeds_df(spark, [0, 10]), [0.5], tempfile.mkdtemp(prefix="run-"), snapshots)
