@@ -1,5 +1,9 @@
 """Lloyd's k-means for many models at once, from given starting centers.
 
+Most datasets are small: when all points of a dataset fit in one task (at most
+``task_values`` numbers), that task makes all passes of all its models, and one job
+fits all such datasets.  The others share the work of every pass:
+
 One state row per model (a dataset, or a dataset and batch) carries its
 centers as ``array<array<double>>``.  Every pass is one distributed job over
 all models still moving: points meet their model (a broadcast of the model
@@ -27,12 +31,17 @@ Three ways to pick a model's points:
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lodestone.operators.assign import (PointLayout, assign, cluster_stats, model_bytes,
                                          small_side)
 from lodestone.operators.rows import matrix, nested, records, stats_of
+from lodestone.operators.tasks import TASK_VALUES, coordinates, sums_by_center
 from lodestone.session import ensure_checkpoint_dir, work_dir
 
 MAX_ITER = 100
@@ -48,9 +57,8 @@ COMPLETED = [("c_batch", "int"), ("c_centers", "array<array<double>>"),
              ("c_m", "bigint"), ("c_rows", "bigint")]
 
 
-def _updated(c: np.ndarray, stats) -> np.ndarray:
+def _updated(c: np.ndarray, n: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Centers after one pass: the mean of their points, or unchanged."""
-    n, sums = stats_of(stats, c.shape[0], c.shape[1])
     new = c.copy()
     for i in np.nonzero(n > 0)[0]:
         new[i] = sums[i] / n[i]
@@ -87,7 +95,7 @@ def _pass_update(mode: str, strategy: str, max_iter: int, tol: float):
                         out["stages"][r] = records(pdf["stages"].iat[r])
                     continue
                 c = matrix(pdf["centers"].iat[r])
-                new = _updated(c, pdf["stats"].iat[r])
+                new = _updated(c, *stats_of(pdf["stats"].iat[r], *c.shape))
                 passes = int(pdf["passes"].iat[r]) + 1
                 conv = _max_move(c, new) <= tol or passes >= max_iter
                 if mode != "stage":
@@ -137,10 +145,59 @@ def _advance(out, r, pdf, new, passes, conv, strategy):
     out["stages"][r] = stages
 
 
+def fit_in_task(x: np.ndarray, c: np.ndarray, max_iter: int, tol: float) -> tuple[np.ndarray, int]:
+    """Centers fitted to the points in ``x`` and the number of passes made."""
+    passes, moved = 0, np.inf
+    while x.size and moved > tol and passes < max_iter:
+        new = _updated(c, *sums_by_center(x, c))
+        c, moved, passes = new, _max_move(c, new), passes + 1
+    return c, passes
+
+
+def _chain_in_task(x, sizes, batch_nos, c, strategy, max_iter, tol):
+    """Fits over the batches in order; yields what :func:`run_fits` returns for ``stage``."""
+    seen = 0
+    for batch_no, end, m in zip(batch_nos, np.cumsum(sizes), sizes):
+        fit, passes = fit_in_task(x[:, end - m:end], c, max_iter, tol)
+        c = blend(c, fit, seen, m) if strategy == "weighted_merge" else fit
+        seen += int(m)
+        yield {"batch_no": int(batch_no), "centers": nested(c), "fit": nested(fit), "passes": passes,
+               "m": int(m), "rows_seen": seen}
+
+
+def _fit_group(mode: str, keys: list[str], schema: T.StructType, strategy: str, max_iter: int, tol: float):
+    """Function of one dataset's points and starting models that fits them all."""
+    arrow = to_arrow_schema(schema)
+
+    def run(points: pa.Table, models: pa.Table) -> pa.Table:
+        points = points.sort_by("batch_no")
+        x, batch = coordinates(points["features"]), points["batch_no"].to_numpy()
+        batch_nos, sizes = np.unique(batch, return_counts=True)
+        rows = []
+        for model in models.to_pylist():
+            key, c = {k: model[k] for k in keys}, matrix(model["centers"])
+            if mode == "stage":
+                found = _chain_in_task(x, sizes, batch_nos, c, model.get("strategy", strategy), max_iter, tol)
+                rows += [key | stage for stage in found]
+                continue
+            end = len(batch) if mode == "all" else int(np.searchsorted(batch, model["t"], side="right"))
+            c, passes = fit_in_task(x[:, :end], c, max_iter, tol)
+            rows.append(key | {"centers": nested(c), "passes": passes, "rows": end})
+        return pa.Table.from_pylist(rows, schema=arrow)
+    return run
+
+
+RESULT = {"all": "centers array<array<double>>, passes int, rows bigint",
+          "stage": "batch_no int, centers array<array<double>>, fit array<array<double>>, "
+                   "passes int, m bigint, rows_seen bigint"}
+RESULT["prefix"] = RESULT["all"]
+
+
 def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "all",
              strategy: str = "warm_start", max_iter: int = MAX_ITER,
-             tol: float = TOL) -> DataFrame:
-    """Fit every model of ``init`` and return its final state.
+             tol: float = TOL, task_values: int = TASK_VALUES) -> DataFrame:
+    """Fit every model of ``init``: those of small datasets each in one task, the
+    others pass by pass in all tasks.
 
     points: dataset_id, batch_no, features (valid points), optionally the
             identity columns file_path and line_no (used to spread a hot
@@ -152,8 +209,35 @@ def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "a
     batch_no, centers (the model after the batch), fit (the batch's own fit),
     passes, m, rows_seen (``strategy`` is 'warm_start' or 'weighted_merge').
     """
+    ensure_checkpoint_dir(points.sparkSession)
+    points = points.select(*[c for c in POINT_COLS if c in points.columns]).persist(StorageLevel.MEMORY_AND_DISK)
+    init = init.checkpoint(eager=True)
+    try:
+        values = points.groupBy("dataset_id").agg(F.sum(F.size("features")).alias("values"))
+        sizes = init.select("dataset_id").distinct().join(values, "dataset_id", "left").select(
+            "dataset_id", (F.coalesce("values", F.lit(0)) > task_values).alias("large")).checkpoint(eager=True)
+        kinds = {r["large"] for r in sizes.select("large").distinct().collect()}
+        fitted = []
+        if kinds != {True}:
+            small = sizes.where(~F.col("large")).select("dataset_id")
+            types = {f.name: f.dataType for f in init.schema}
+            schema = T.StructType([T.StructField(k, types[k]) for k in keys] + T.StructType.fromDDL(RESULT[mode]).fields)
+            fitted.append(points.select("dataset_id", "batch_no", "features").join(small, "dataset_id").groupBy(
+                "dataset_id").cogroup(init.join(small, "dataset_id").groupBy("dataset_id")).applyInArrow(
+                _fit_group(mode, keys, schema, strategy, max_iter, tol), schema).checkpoint(eager=True))
+        if True in kinds:
+            large = sizes.where("large").select("dataset_id")
+            fitted.append(_fit_large(points.join(large, "dataset_id"), init.join(large, "dataset_id"), keys, mode,
+                                     strategy, max_iter, tol))
+        return fitted[0].unionByName(fitted[1]) if len(fitted) == 2 else fitted[0]
+    finally:
+        points.unpersist()
+
+
+def _fit_large(points: DataFrame, init: DataFrame, keys: list[str], mode: str,
+               strategy: str, max_iter: int, tol: float) -> DataFrame:
+    """Fit every model of ``init`` pass by pass; takes and returns what :func:`run_fits` does."""
     spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
     folder = work_dir(spark, "fits")
 
     def kept(state: DataFrame, number: int) -> DataFrame:
