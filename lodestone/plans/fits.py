@@ -20,9 +20,11 @@ from lodestone.sources.points import load_labelled_points, load_valid_points
 
 
 def _fit_input(spark: SparkSession, base: str):
-    points = load_valid_points(spark, base)
-    seeds = load_seeds(spark, base)
-    return points, seeds
+    """Valid points and seeds.  The points are parsed once and kept as a table, as
+    a job reads them several times: to fit, to count and to assign them."""
+    folder = f"{work_dir(spark, 'points')}/valid"
+    load_valid_points(spark, base).drop("landed_at").write.parquet(folder)
+    return spark.read.parquet(folder), load_seeds(spark, base)
 
 
 def fitted_models(spark: SparkSession, base: str):
