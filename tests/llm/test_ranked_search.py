@@ -67,6 +67,7 @@ def test_joint_maxima_leave_more_lists_unread():
     terms = np.repeat([0, 1, 2], [12, 14, 14])
     share = ranked_search.Share(ids, terms, docs, np.repeat([100, 60, 60], [12, 14, 14]))
     assert share.together(1, 2) == 60 < share.greatest[1] + share.greatest[2]
+    share.together(2, 0)  # made before the search, which then looks up documents only
     looked_up, lookup = [], share.lookup
     share.lookup = lambda term, documents: looked_up.append((term, len(documents))) or lookup(term, documents)
     found, scores = share.search([0, 1, 2], 10)
