@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from lodestone.llm.batches import slices
 from lodestone.session import configure
 
 MARK = "▁"
+END = "\n"  # stands for the end of a text among its words, which all start with a mark
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 SLICE_CHARS = 1_000_000
 # A task forgets its table once it holds this many words or characters.
@@ -42,46 +44,54 @@ class Encoder:
 
     def __init__(self, model: bytes) -> None:
         self.pieces = SentencePieceProcessor(model_proto=model)
-        self.known: dict[str, np.ndarray] = {}
-        self.held_chars = 0
         pieces = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         crossing = [p for p in pieces if re.search(f"[^{MARK}]{MARK}", p)]
         probe = "  two  words "
         if crossing or self.pieces.decode(self.pieces.encode(probe)) != probe:
             raise ValueError("this vocabulary doesn't keep white space or has pieces that cross it")
+        self.start_table()
 
-    def learn(self, words: list[str]) -> None:
+    def start_table(self) -> None:
+        """A table of two words: the end of a text, and a mark alone, which the encoder can't be given."""
+        self.rows, self.held_chars = {END: 0, MARK: 1}, 0
+        self.ids = np.array([self.pieces.eos_id(), self.pieces.piece_to_id(MARK)], np.int32)
+        self.stops = np.array([0, 1, 2])
+
+    def learn(self, words: set[str]) -> None:
         """Segment the words that the table lacks."""
-        if len(self.known) > MOST_WORDS or self.held_chars > MOST_CHARS:
-            self.known, self.held_chars = {}, 0
-        new = [w for w in words if w not in self.known]
-        # the encoder adds the first mark itself, except to an empty text
+        if len(self.rows) > MOST_WORDS or self.held_chars > MOST_CHARS:
+            self.start_table()
+        new = [w for w in words if w not in self.rows]
+        if not new:
+            return
+        # the encoder adds the first mark itself
         found = self.pieces.encode([w[1:] for w in new], num_threads=1)
-        mark = [self.pieces.piece_to_id(MARK)]
-        self.known.update((w, np.array(ids if len(w) > 1 else mark, np.int32)) for w, ids in zip(new, found))
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+        self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum([len(ids) for ids in found])])
         self.held_chars += sum(map(len, new))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text and the end id."""
-        end = "\n"  # no word is like it, as words start with a mark
         words, stops = [], [0]
         for text in texts:
             if text:
                 words += WORD.findall(MARK + text.replace(" ", MARK))
-            words.append(end)
+            words.append(END)
             stops.append(len(words))
-        table = pa.array(words).dictionary_encode()
-        distinct = table.dictionary.to_pylist()
-        self.learn([w for w in distinct if w != end])
-        ids = [np.array([self.pieces.eos_id()], np.int32) if w == end else self.known[w] for w in distinct]
-        lengths = np.array([len(i) for i in ids])
-        starts = np.cumsum(lengths) - lengths
-        at = table.indices.to_numpy()
-        n = lengths[at]
+        self.learn(set(words))
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        starts, n = self.stops[rows], self.stops[rows + 1] - self.stops[rows]
         stop = np.cumsum(n)
-        values = np.concatenate(ids)[np.arange(n.sum()) + np.repeat(starts[at] - (stop - n), n)]
+        values = self.ids[np.arange(n.sum()) + np.repeat(starts - (stop - n), n)]
         return pa.ListArray.from_arrays(np.concatenate([[0], stop])[stops].astype(np.int32), values)
 
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids."""
+        ids = lists.flatten().to_numpy().tolist()
+        stops = np.cumsum([0, *(n or 0 for n in lists.value_lengths().to_pylist())]).tolist()
+        return [self.pieces.decode(ids[a:b]) for a, b in zip(stops, stops[1:])]
+
 
 @lru_cache(maxsize=1)
 def encoder_of(model: bytes) -> Encoder:
@@ -109,13 +119,13 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, ids`` rows with the ``text`` that the ids stand for."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder_of(model).pieces
+        encoder = encoder_of(model)
         for batch in batches:
             lists = batch.column("ids")
             for part in slices([range(n or 0) for n in lists.value_lengths().to_pylist()], SLICE_CHARS):
                 rows = batch.slice(part.start, part.stop - part.start)
-                texts = [pieces.decode(ids or []) for ids in rows.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                texts = pa.array(encoder.decode(rows.column("ids")), pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 

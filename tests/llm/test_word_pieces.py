@@ -29,7 +29,7 @@ def test_a_full_table_is_started_anew(model, monkeypatch):
     encoder = word_pieces.Encoder(model)
     for text in ("one two three four five", "five six one", "two"):
         assert encoder.encode([text]).to_pylist() == encoder.pieces.encode([text], add_eos=True)
-    assert len(encoder.known) < 5
+    assert len(encoder.rows) < 7
 
 
 def test_each_document_has_the_digests_of_its_ids_and_text(spark, tmp_path, model):
