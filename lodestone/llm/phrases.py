@@ -37,7 +37,7 @@ from lodestone.session import configure, work_dir
 BREAK = b"."
 # Marks that end a piece become a break, a tab becomes a space.
 SEPARATORS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", BREAK * 9 + b" ")
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 TRIE_PHRASES = 2_000_000
 SLICES = "lang string, words array<string>, counts array<long>, codes array<int>"
 
