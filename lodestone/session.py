@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 _SHIPPED: set = set()
 
 # Settings the jobs rely on.  Timestamps are compared and truncated in UTC.
-# Batches for Python workers hold few rows, as texts and vectors can be long.
+# Batches for Python workers hold few rows and bytes, as texts and vectors can be long.
 # One key may hold a large share of all rows: its joins are split even where a
 # later grouping by that key then needs a shuffle of its own.
 JOB_CONF = {
@@ -21,6 +21,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16777216",
 }
 
 
