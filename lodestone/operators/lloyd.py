@@ -304,20 +304,62 @@ def _current(state: DataFrame, mode: str) -> list[int] | None:
 
 def _one_pass(layout, state, keys, mode, strategy, max_iter, tol, size, current):
     active = state.where(~F.col("done"))
-    side_cols = [*keys, "centers"] + (["t"] if mode == "prefix" else []) + (
-        ["cur_batch"] if mode == "stage" else [])
     # literal batch numbers let the scan of the laid-out points skip all others
     wanted = F.col("batch_no").isin(current) if current else None
-    joined = layout.attach(active.select(*side_cols), wanted)
-    if mode == "prefix":
-        joined = joined.where(F.col("batch_no") <= F.col("t"))
-    elif mode == "stage":
-        joined = joined.where(F.col("batch_no") == F.col("cur_batch"))
-    stats = cluster_stats(assign(joined), keys, size.max_dim)
+    number = {"prefix": "t", "stage": "cur_batch"}.get(mode)
+    if layout.broadcast:
+        points = layout.points if wanted is None else layout.points.where(wanted)
+        stats = _sums_without_join(points, active, keys, mode, number)
+    else:
+        joined = layout.attach(active.select(*dict.fromkeys([*keys, "centers", *([number] if number else [])])), wanted)
+        if mode == "prefix":
+            joined = joined.where(F.col("batch_no") <= F.col("t"))
+        elif mode == "stage":
+            joined = joined.where(F.col("batch_no") == F.col("cur_batch"))
+        stats = cluster_stats(assign(joined), keys, size.max_dim)
     st = state.join(small_side(stats, size), keys, "left")
     return st.mapInPandas(_pass_update(mode, strategy, max_iter, tol), state.schema)
 
 
+def _sums_without_join(points: DataFrame, active: DataFrame, keys: list[str], mode: str, number: str | None) -> DataFrame:
+    """What :func:`cluster_stats` returns, for models small enough to be sent to all tasks.
+
+    A task adds up its points' vectors for every model that they belong to: each
+    point is read once, however many models it meets, and only the sums leave the task.
+    """
+    models: dict[int, list] = {}
+    for row in active.select(*dict.fromkeys([*keys, "centers", *([number] if number else [])])).collect():
+        models.setdefault(row["dataset_id"], []).append(
+            (tuple(row[k] for k in keys), row[number] if number else None, matrix(row["centers"])))
+    sent = points.sparkSession.sparkContext.broadcast(models)
+    schema = T.StructType([active.schema[k] for k in keys] + T.StructType.fromDDL(
+        "cluster_id int, pos int, n long, s double").fields)
+    arrow = to_arrow_schema(schema)
+
+    def add_up(batches):
+        sums: dict[tuple, list] = {}
+        for batch in batches:
+            dataset, batch_no = batch.column("dataset_id").to_numpy(), batch.column("batch_no").to_numpy(zero_copy_only=False)
+            for one in np.unique(dataset).tolist():
+                at = np.flatnonzero(dataset == one)
+                x = coordinates(pa.chunked_array([batch.column("features").take(pa.array(at))]))
+                for key, limit, centers in sent.value.get(one, ()):
+                    own = x if mode == "all" else x[:, batch_no[at] <= limit if mode == "prefix" else batch_no[at] == limit]
+                    if own.size:
+                        before = sums.get(key, (0, 0))
+                        sums[key] = [a + b for a, b in zip(before, sums_by_center(own, centers))]
+        for key, (n, s) in sums.items():
+            cluster, pos = np.nonzero(np.broadcast_to(n[:, None] > 0, s.shape))
+            columns = [pa.array([value] * len(cluster), arrow.field(i).type) for i, value in enumerate(key)]
+            yield pa.RecordBatch.from_arrays(
+                columns + [pa.array(cluster.astype(np.int32)), pa.array(pos.astype(np.int32)), pa.array(n[cluster]),
+                           pa.array(s[cluster, pos])], schema=arrow)
+
+    parts = points.select("dataset_id", "batch_no", "features").mapInArrow(add_up, schema)
+    whole = parts.groupBy(*keys, "cluster_id", "pos").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    return whole.groupBy(*keys).agg(F.collect_list(F.struct("cluster_id", "pos", "n", "s")).alias("stats"))
+
+
 def _history(states: DataFrame, keys: list[str]) -> DataFrame:
     """Stages completed in any pass: keys, batch_no, centers, fit, passes, m, rows_seen."""
     names = {"c_batch": "batch_no", "c_centers": "centers", "c_fit": "fit",
