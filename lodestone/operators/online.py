@@ -179,7 +179,7 @@ def initial_state(init: DataFrame, decays: list[float]) -> DataFrame:
     return st.select(*[F.col(f.name).cast(f.dataType) for f in STATE.fields])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed write (checks ``_SUCCESS``)."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -116,6 +116,17 @@ def stream_replay_detection(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines"))
 
 
+def second_received():
+    """The UTC second in which a stream row was received, as a number."""
+    return F.unix_seconds(F.date_trunc("second", "received_at"))
+
+
+def stream_steps(points: DataFrame, with_gaps: bool = False) -> DataFrame:
+    """Each dataset's micro-batches, named by ``tag``, in the order of their tags."""
+    micro = points.groupBy("dataset_id", "tag").agg(F.count(F.lit(1)).alias("m"))
+    return ordered_steps(micro, ["tag"], "tag", with_gaps=with_gaps, gaps_from_one=False)
+
+
 def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str, folder: str | None = None,
                 snapshots: bool = False):
     """Online training over stream seconds; returns (seeds, state, snapshots).
@@ -126,10 +137,8 @@ def stream_fold(spark: SparkSession, base: str, decays, idle: bool, name: str, f
     folder = folder or work_dir(spark, name)
     pts, _ = ingest(spark, base, f"{folder}/ingest")
     seeds = load_seeds(spark, base)
-    pts = pts.withColumn("tag", F.unix_seconds(F.date_trunc("second", "received_at")))
-    micro = pts.groupBy("dataset_id", "tag").agg(F.count(F.lit(1)).alias("m"))
-    steps = ordered_steps(micro, ["tag"], "tag", with_gaps=idle, gaps_from_one=False)
-    state, snaps = online.fold(pts, steps, seeds, list(decays), f"{folder}/fold", snapshots, on="tag")
+    pts = pts.withColumn("tag", second_received())
+    state, snaps = online.fold(pts, stream_steps(pts, idle), seeds, list(decays), f"{folder}/fold", snapshots, on="tag")
     return seeds, state, snaps
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.operators import online
-from lodestone.operators.online import STATE_COLS, _path_exists
+from lodestone.operators.online import STATE_COLS, is_committed
 
 
 def _state_dir(state_path: str, epoch: int) -> str:
@@ -41,7 +41,7 @@ def latest_epoch(spark: SparkSession, state_path: str) -> int | None:
     epochs = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("epoch=") and _path_exists(spark, str(status.getPath())):
+        if name.startswith("epoch=") and is_committed(spark, str(status.getPath())):
             epochs.append(int(name.split("=", 1)[1]))
     return max(epochs) if epochs else None
 
