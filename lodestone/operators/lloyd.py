@@ -211,7 +211,8 @@ def run_fits(points: DataFrame, init: DataFrame, keys: list[str], mode: str = "a
     """
     ensure_checkpoint_dir(points.sparkSession)
     points = points.select(*[c for c in POINT_COLS if c in points.columns]).persist(StorageLevel.MEMORY_AND_DISK)
-    init = init.checkpoint(eager=True)
+    # renamed to themselves, as points and models may come from one table
+    init = init.checkpoint(eager=True).toDF(*init.columns)
     try:
         values = points.groupBy("dataset_id").agg(F.sum(F.size("features")).alias("values"))
         sizes = init.select("dataset_id").distinct().join(values, "dataset_id", "left").select(
