@@ -1,13 +1,17 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing.
 
-Vectors are dealt to blocks of bounded size, and a stated set of queries visits
-every block.  A block hashes its vectors into several tables: each table divides
-``PROJECTIONS`` random Gaussian projections into intervals.  A query visits the
-bucket it falls into and the buckets around it in the order of their estimated
-chance to hold a near neighbour, until the tables together reach the wanted
-recall.  How far near neighbours lie is measured in each block against a brute
-force search for a bounded sample of the queries.  The candidates of all tables
-are merged and ranked by their exact inner product.
+Every vector is hashed once into each of several tables: a table divides random
+Gaussian projections into intervals, and vectors in the same intervals share a
+bucket.  A query visits, in each table, the bucket it falls into and those around it
+in the order of their estimated chance to hold a near neighbour, until the tables
+together reach the wanted recall.  It is compared only with the vectors of the buckets
+it visits; the candidates of all tables are merged and ranked by their exact inner
+product.  A larger table has more projections, so buckets stay of a size.
+
+How far near neighbours lie is measured by comparing a sample of ``SAMPLE`` queries
+with all vectors.  Buckets are dealt to parts, and a part that holds many vectors or
+is visited by many queries is split over several tasks.  A query whose buckets hold
+too few vectors is compared with all.
 
 For inner products, vectors are scaled to at most length 1 and get one more
 coordinate that completes them to length 1; the nearest such vectors are those
@@ -24,6 +28,8 @@ rows.  Other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -34,9 +40,9 @@ from pyspark.sql.window import Window
 
 from lodestone.session import configure
 
-TABLES, PROJECTIONS, WIDTH = 8, 6, 0.9
-BLOCK_VECTORS, BLOCK_QUERIES, SAMPLE = 20_000, 20_000, 64
-STEPS = np.array(list(product((-1, 0, 1), repeat=PROJECTIONS)))
+TABLES, WIDTH, BUCKET_VECTORS = 10, 1.5, 250
+FEWEST_PROJECTIONS, MOST_PROJECTIONS = 4, 7
+PART_VECTORS, PART_QUERIES, TOGETHER, SAMPLE = 20_000, 20_000, 256, 64
 FOUND = "query_class long, vec_id long, score double"
 
 
@@ -45,59 +51,87 @@ def normal_cdf(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z * (1.5976 + 0.070565992 * z * z), -60, 60)))
 
 
-def candidates(
-    points: np.ndarray, queries: np.ndarray, reach: float, recall: float, at_least: int, seed: int,
-) -> np.ndarray:
-    """Which points (columns) share a visited bucket with which queries (rows)."""
-    rng = np.random.default_rng(seed)
-    enough = 1 - (1 - recall) ** (1 / TABLES)
-    found = np.zeros((len(queries), len(points)), bool)
-    for _ in range(TABLES):
-        lines = rng.normal(size=(points.shape[1], PROJECTIONS))
-        width = WIDTH * 2 * max((points @ lines).std(0).mean(), 1e-9)
-        shift = rng.uniform(0, width, PROJECTIONS)
-        cell = np.floor((points @ lines + shift) / width).astype(np.int64)
-        at = (queries @ lines + shift) / width
-        home = np.floor(at).astype(np.int64)
-        least = min(cell.min(), home.min()) - 1
-        scale = (max(cell.max(), home.max()) - least + 2) ** np.arange(PROJECTIONS)
-        buckets, bucket = np.unique((cell - least) @ scale, return_inverse=True)
+@dataclass(frozen=True)
+class HashTables:
+    """The tables' hash functions, which every task draws alike.
 
+    ``longest`` is the length of the longest vector, ``reach`` the distance within
+    which near neighbours lie once vectors are scaled.
+    """
+
+    n_vectors: int
+    longest: float
+    reach: float
+
+    @property
+    def projections(self) -> int:
+        wanted = np.ceil(np.log(max(self.n_vectors, 1) / BUCKET_VECTORS) / np.log(3))
+        return int(np.clip(wanted, FEWEST_PROJECTIONS, MOST_PROJECTIONS))
+
+    @property
+    def factors(self) -> np.ndarray:
+        """A bucket's code is the sum of its interval numbers times these."""
+        return np.random.default_rng(1).integers(0, 2**63, (TABLES, self.projections)) | 1
+
+    def place(self, scaled: np.ndarray) -> np.ndarray:
+        """Where vectors of length 1 fall on each table's projections, in intervals."""
+        rng = np.random.default_rng(0)
+        lines = rng.normal(size=(scaled.shape[1], TABLES * self.projections))
+        return (scaled @ lines / (WIDTH * self.reach) + rng.uniform(size=lines.shape[1])).reshape(
+            len(scaled), TABLES, self.projections)
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """The bucket of each vector in each table."""
+        scaled = vectors / self.longest
+        rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1)))
+        return (np.floor(self.place(np.column_stack([scaled, rest]))).astype(np.int64) * self.factors).sum(2)
+
+    def visits(self, queries: np.ndarray, recall: float) -> Iterator[list[np.ndarray]]:
+        """For each query the buckets to visit in each table, likeliest first."""
+        steps = np.array(list(product((-1, 0, 1), repeat=self.projections)))
+        enough = 1 - (1 - recall) ** (1 / TABLES)
+        scaled = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        at = self.place(np.column_stack([scaled, np.zeros(len(queries))]))
+        home = np.floor(at)
         # chance that a neighbour's projection lies one interval below, in the same, or one above
-        low, high = normal_cdf((home - at) * width / reach), normal_cdf((home + 1 - at) * width / reach)
-        far_low, far_high = normal_cdf((home - 1 - at) * width / reach), normal_cdf((home + 2 - at) * width / reach)
-        chance = np.stack([low - far_low, high - low, far_high - high])
-        for i in range(len(queries)):
-            success = chance[STEPS + 1, i, np.arange(PROJECTIONS)].prod(1)
-            order = np.argsort(-success)
-            visited = order[:np.searchsorted(np.cumsum(success[order]), enough) + 1]
-            codes = (home[i] + STEPS[visited] - least) @ scale
-            place = np.minimum(np.searchsorted(buckets, codes), len(buckets) - 1)
-            hit = np.zeros(len(buckets), bool)
-            hit[place[buckets[place] == codes]] = True
-            found[i] |= hit[bucket]
-    found[found.sum(1) < at_least] = True  # too few: the visit goes on to all buckets
-    return found
-
-
-def nearest_in_block(vectors: np.ndarray, queries: np.ndarray, k: int, recall: float, seed: int = 0) -> list[np.ndarray]:
-    """For each query the positions of its ``k`` best candidates or more, where scores tie."""
-    length = np.linalg.norm(vectors, axis=1)
-    longest = max(length.max(), 1e-300)
-    points = np.column_stack([vectors / longest, np.sqrt(np.maximum(0, 1 - (length / longest) ** 2))])
-    asked = np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
-    k = min(k, len(vectors))
-    sample = np.random.default_rng(seed).permutation(len(queries))[:SAMPLE]
-    near = np.partition(asked[sample] @ points.T, len(vectors) - k, axis=1)[:, len(vectors) - k]
-    reach = max(float(np.sqrt(np.maximum(0, 2 - 2 * near)).max()), 1e-6)
-    best = []
-    for part in np.array_split(np.arange(len(queries)), -(-len(queries) // 256)):
-        # a block's products cost less at once than one by one for the candidates alone
-        scores = np.where(candidates(points, asked[part], reach, recall, k, seed), queries[part] @ vectors.T, -np.inf)
-        bound = np.partition(scores, len(vectors) - k, axis=1)[:, len(vectors) - k]
-        slack = 1e-9 * longest * np.linalg.norm(queries[part], axis=1)
-        best += [np.flatnonzero((s >= b) & (s > -np.inf)) for s, b in zip(scores, bound - slack, strict=True)]
-    return best
+        chance = np.diff(normal_cdf((home[..., None] + np.arange(-1, 3) - at[..., None]) * WIDTH), axis=3)
+        codes, moves = (home.astype(np.int64) * self.factors).sum(2), steps @ self.factors.T
+        for own, code in zip(chance, codes, strict=True):
+            success = own[:, np.arange(self.projections), steps + 1].prod(2)
+            order = np.argsort(-success, axis=1)
+            n_visited = (np.cumsum(np.take_along_axis(success, order, 1), axis=1) < enough).sum(1) + 1
+            yield [code[t] + moves[order[t, :n], t] for t, n in enumerate(n_visited)]
+
+
+def best_in_buckets(
+    vectors: np.ndarray, bucket: np.ndarray, queries: np.ndarray, visits: list[np.ndarray | None], k: int,
+) -> Iterator[np.ndarray]:
+    """For each query the positions of its ``k`` best vectors or more, where scores tie, in the buckets it visits.
+
+    ``bucket`` is sorted; None visits all.
+    """
+    codes, begins = np.unique(bucket, return_index=True)
+    ends = np.append(begins[1:], len(bucket))
+    slack = 1e-9 * np.linalg.norm(vectors, axis=1).max()
+    for first in range(0, len(queries), TOGETHER):
+        some = queries[first:first + TOGETHER]
+        own = [np.flatnonzero(np.isin(codes, v)) if v is not None else np.arange(len(codes)) for v in visits[first:first + TOGETHER]]
+        visited, query = np.concatenate(own), np.repeat(np.arange(len(own)), [len(o) for o in own])
+        order = np.argsort(visited, kind="stable")
+        scores: list[list[np.ndarray]] = [[] for _ in own]
+        for at in np.split(order, np.flatnonzero(np.diff(visited[order])) + 1):
+            if len(at):
+                here = slice(begins[visited[at[0]]], ends[visited[at[0]]])
+                for q, row in zip(query[at], some[query[at]] @ vectors[here].T, strict=True):
+                    scores[q].append(row)
+        for q, rows in enumerate(scores):
+            if not rows:
+                yield np.zeros(0, int)
+                continue
+            score = np.concatenate(rows)
+            position = np.concatenate([np.arange(begins[b], ends[b]) for b in own[q]])
+            n = max(len(score) - k, 0)
+            yield position[score >= np.partition(score, n)[n] - slack * np.linalg.norm(some[q])]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -109,7 +143,56 @@ def usable(vectors: DataFrame) -> DataFrame:
     return wide.where(F.size("vector") == (length["n"] if length else 0))
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97) -> DataFrame:
+def fit_tables(classes: DataFrame, asked: DataFrame, k: int) -> HashTables:
+    """Hash tables for these vectors; a sample of the queries is compared with all of them."""
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
+    n_vectors, longest = classes.agg(F.count("*"), F.max(norm)).first()
+    sample = [row["vector"] for row in asked.orderBy("query_class").limit(SAMPLE).collect()]
+    if not sample:
+        return HashTables(n_vectors, longest or 1.0, 1.0)
+    queries = np.array(sample) / np.linalg.norm(sample, axis=1, keepdims=True)
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                near = -np.sort(-(queries @ np.stack(frame["vector"].to_numpy()).T), axis=1)[:, :k]
+                yield pd.DataFrame({"query": np.repeat(np.arange(len(queries)), near.shape[1]), "near": near.ravel()})
+
+    best = Window.partitionBy("query").orderBy(F.desc("near"))
+    least = classes.select("vector").mapInPandas(compare, "query long, near double").withColumn(
+        "n", F.row_number().over(best)).where(F.col("n") <= k).agg(F.min("near")).first()[0]
+    return HashTables(n_vectors, longest, max(float(np.sqrt(max(0.0, 2 - 2 * least / longest))), 1e-6))
+
+
+def compare_in_parts(points: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """``query_class, vec_id, score`` of the best ``k`` in each part that a query visits, split where a part is full."""
+    part = ["hash_table", "part"]
+    n_tasks = lambda rows, most, name: rows.groupBy(part).agg(F.ceil(F.count("*") / F.lit(most)).alias(name))
+    sizes = n_tasks(points, PART_VECTORS, "rows").join(n_tasks(visits, PART_QUERIES, "columns"), part)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    spread_points = points.join(sizes, part).select(
+        *part, "bucket", "vector", "ids", F.pmod(F.xxhash64("vector"), F.col("rows")).alias("row"), every("columns").alias("column"))
+    spread_visits = visits.join(sizes, part).select(
+        *part, "query_class", "vector", "buckets", F.pmod(F.xxhash64("query_class"), F.col("columns")).alias("column"),
+        every("rows").alias("row"))
+
+    def compare(held: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(held) and len(queries):
+            held = held.sort_values("bucket")
+            vectors, wanted, ids = np.stack(held["vector"].to_numpy()), np.stack(queries["vector"].to_numpy()), held["ids"].to_numpy()
+            best = best_in_buckets(vectors, held["bucket"].to_numpy(), wanted, queries["buckets"].tolist(), k)
+            for name, query, found in zip(queries["query_class"], wanted, best, strict=True):
+                scores = (vectors[found] * query).sum(1)  # the same sum for equal vectors in any task
+                listed = sorted((-score, vec) for score, at in zip(scores, found, strict=True) for vec in ids[at])
+                rows += [(name, vec, -minus) for minus, vec in listed[:k]]
+        return pd.DataFrame(rows, columns=["query_class", "vec_id", "score"])
+
+    keys = [*part, "row", "column"]
+    return spread_points.groupBy(keys).cogroup(spread_visits.groupBy(keys)).applyInPandas(compare, FOUND)
+
+
+def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.94) -> DataFrame:
     """The ``k`` nearest other vectors of each query among ``vec_id, embedding`` rows.
 
     ``is_query`` tells from ``vec_id`` which rows are queries.  Returns
@@ -119,38 +202,45 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.
     taking_part = usable(vectors)
     first_ids = Window.partitionBy("vector").orderBy("vec_id")
     kept = taking_part.withColumn("_n", F.row_number().over(first_ids)).where(F.col("_n") <= k + 1)
-    classes = kept.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn(
-        "query_class", F.xxhash64("vector")).checkpoint()
+    classes = kept.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).checkpoint()
     asking = taking_part.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
-    asked = asking.select("vector", F.xxhash64("vector").alias("query_class")).dropDuplicates(["query_class"])
-
-    n_blocks = max(1, -(-classes.count() // BLOCK_VECTORS))
-    n_parts = max(1, -(-asked.count() // BLOCK_QUERIES))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    blocks = classes.select(
-        "vector", "ids", F.pmod("query_class", F.lit(n_blocks)).cast("int").alias("block"), every(n_parts).alias("part"))
-    visits = asked.select(
-        "vector", "query_class", F.pmod(F.xxhash64("query_class"), F.lit(n_parts)).cast("int").alias("part"),
-        every(n_blocks).alias("block"))
-
-    def visit(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(block) and len(queries):
-            table, wanted = np.stack(block["vector"].to_numpy()), np.stack(queries["vector"].to_numpy())
-            ids = block["ids"].to_numpy()
-            for name, query, found in zip(
-                    queries["query_class"], wanted, nearest_in_block(table, wanted, k + 1, recall), strict=True):
-                scores = (table[found] * query).sum(1)  # the same sum for equal vectors in any block
-                held = sorted((-score, vec) for score, at in zip(scores, found, strict=True) for vec in ids[at])
-                rows += [(name, vec, -minus) for minus, vec in held[:k + 1]]
-        return pd.DataFrame(rows, columns=["query_class", "vec_id", "score"])
-
-    found = blocks.groupBy("block", "part").cogroup(visits.groupBy("block", "part")).applyInPandas(visit, FOUND)
+    asked = asking.select("vector", F.xxhash64("vector").alias("query_class")).dropDuplicates(["query_class"]).checkpoint()
+    tables = fit_tables(classes, asked, k + 1)
+    n_parts = max(1, -(-tables.n_vectors // PART_VECTORS))
+
+    def hash_vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                yield frame.assign(codes=list(tables.buckets(np.stack(frame["vector"].to_numpy()))))
+
+    def plan_visits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for i, visits in enumerate(tables.visits(np.stack(frame["vector"].to_numpy()), recall) if len(frame) else ()):
+                for table, codes in enumerate(visits):
+                    rows += [(i, table, part, codes[codes % n_parts == part]) for part in np.unique(codes % n_parts)]
+            if rows:
+                who, table, part, codes = zip(*rows, strict=True)
+                yield frame.iloc[list(who)].assign(hash_table=table, part=part, buckets=codes)
+
+    points = classes.mapInPandas(hash_vectors, "vector array<double>, ids array<long>, codes array<long>").select(
+        "vector", "ids", F.posexplode("codes").alias("hash_table", "bucket")).withColumn(
+        "part", F.pmod("bucket", F.lit(n_parts))).checkpoint()
+    visits = asked.mapInPandas(
+        plan_visits, "vector array<double>, query_class long, hash_table int, part long, buckets array<long>").checkpoint()
+    found = compare_in_parts(points, visits, k + 1).groupBy("query_class", "vec_id").agg(F.max("score").alias("score")).checkpoint()
+
+    satisfied = found.groupBy("query_class").count().where(F.col("count") > k)
+    lacking = asked.join(satisfied, "query_class", "left_anti").select(
+        "vector", "query_class", F.lit(0).alias("hash_table"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1).cast("long"))).alias("part"),
+        F.lit(None).cast("array<long>").alias("buckets"))
+    merged = found.join(satisfied, "query_class", "left_semi").union(
+        compare_in_parts(points.where("hash_table = 0"), lacking, k + 1))
     best = Window.partitionBy("query_class").orderBy(F.desc("score"), "vec_id")
-    merged = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_n")
+    nearest = merged.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_n")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return asking.select("query_id", F.xxhash64("vector").alias("query_class")).dropDuplicates().join(
-        merged, "query_class").where("vec_id != query_id").withColumn(
+        nearest, "query_class").where("vec_id != query_id").withColumn(
         "rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
