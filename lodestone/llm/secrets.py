@@ -1,7 +1,9 @@
 """Secret scans with one deterministic automaton for all rules.
 
-All rules are compiled into a single transition table.  Each text is read once,
-byte by byte, many texts side by side.  Where the table reports the end of a
+All rules are compiled into a single transition table.  Texts are read byte by byte,
+in pieces of ``PIECE_BYTES`` side by side.  A piece inside a text is first read as if
+a text began there; where the piece before it ends in another state, it is read again
+from that state, until both readings agree, which is mostly after a few bytes.  Where the table reports the end of a
 match, the stretch since it last stood at its start state holds the match whole;
 anchored tables of the same rules then give its exact bounds there.
 
@@ -29,7 +31,7 @@ from lodestone.llm.automaton import Automaton, compile_patterns
 from lodestone.llm.batches import slices
 from lodestone.session import configure
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS, PIECE_BYTES = 4_000_000, 4096
 
 
 @dataclass(frozen=True)
@@ -74,21 +76,38 @@ class Scanner:
 
     def states(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The table's state after each byte of all texts, and where each text begins."""
-        lengths = np.array([len(t) for t in texts], np.int64)
-        begins = np.concatenate([[0], np.cumsum(lengths)])
+        begins = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
         kinds = self.all.class_of[np.frombuffer(b"".join(texts), np.uint8)]
         table, width = self.all.table * self.all.n_classes, self.all.n_classes
         out = np.zeros(begins[-1], np.int32)
-        order = np.argsort(-lengths, kind="stable")
-        at, lengths = begins[order], lengths[order]
+        pieces = -(-np.diff(begins) // PIECE_BYTES)
+        text = np.repeat(np.arange(len(texts)), pieces)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        first = begins[text] + number * PIECE_BYTES
+        stop = np.minimum(first + PIECE_BYTES, begins[text + 1])
+
+        order = np.argsort(first - stop, kind="stable")
+        at, lengths = first[order], (stop - first)[order]
         active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
-        state = np.zeros(len(texts), np.int32)
+        state = np.zeros(len(order), np.int32)
         for n in active.tolist():
             here = at[:n]
             now = table[state[:n] + kinds[here]]
             out[here] = now
             state[:n] = now
             here += 1
+
+        entered = np.zeros(len(first), np.int32)  # the state that each piece was read from
+        inner = np.flatnonzero(number > 0)
+        while len(again := inner[out[first[inner] - 1] != entered[inner]]):
+            entered[again] = state = out[first[again] - 1]
+            at, end = first[again], stop[again]
+            while len(at):
+                state = table[state + kinds[at]]
+                differs = state != out[at]
+                out[at] = state
+                going_on = differs & (at + 1 < end)
+                at, end, state = at[going_on] + 1, end[going_on], state[going_on]
         return out // width, begins
 
     def scan(self, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
@@ -136,6 +155,15 @@ def longest(automaton: Automaton, text: bytes, start: int) -> int:
     return best
 
 
+def in_code_points(text: bytes, places: set[int]) -> dict[int, int]:
+    """The same places of a text, counted in code points instead of bytes."""
+    counted, last, points = {}, 0, 0
+    for at in sorted(places):
+        points += len(text[last:at].decode())
+        counted[at], last = points, at
+    return counted
+
+
 @lru_cache(maxsize=4)
 def scanner(rules: tuple[Rule, ...]) -> Scanner:
     return Scanner(rules)
@@ -151,8 +179,8 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
                 raw = [t.encode() for t in texts[part]]
                 rows = []
                 for text, found in zip(raw, compiled.scan(raw), strict=True):
-                    point = lambda at, text=text: len(text[:at].decode())
-                    rows.append([{"kind": rules[i].kind, "start": point(a), "stop": point(b)} for a, b, i in found])
+                    point = in_code_points(text, {at for a, b, _ in found for at in (a, b)})
+                    rows.append([{"kind": rules[i].kind, "start": point[a], "stop": point[b]} for a, b, i in found])
                 yield pd.DataFrame({"doc_id": frame["doc_id"].array[part], "spans": rows})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, SPANS)

@@ -1,6 +1,8 @@
+import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -31,6 +33,41 @@ def test_one_pass_finds_the_spans_of_each_regex():
         assert [(point(a), point(b), i) for a, b, i in spans if i < 3] == brute_force(text)
 
 
+@pytest.mark.parametrize("piece", [1, 7, 64])
+def test_texts_read_in_pieces_have_the_same_spans(monkeypatch, piece):
+    monkeypatch.setattr(secrets, "PIECE_BYTES", piece)
+    rng = random.Random(piece)
+    texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 60))) for _ in range(400)]
+    texts += ["", "a" * 300, "-----BEGIN " + "AB " * 90 + "PRIVATE KEY-----", "token" + " " * 200 + "= abcdefgh1"]
+    got = secrets.scanner(secrets.RULES).scan([t.encode() for t in texts])
+    for text, spans in zip(texts, got, strict=True):
+        point = secrets.in_code_points(text.encode(), {at for a, b, _ in spans for at in (a, b)})
+        assert [(point[a], point[b], i) for a, b, i in spans if i < 3] == brute_force(text)
+    assert [i for *_, i in got[-2]] == [4]
+
+
+def test_a_long_text_is_scanned_in_seconds():
+    rng = random.Random(9)
+    text = " ".join(rng.choice(PARTS) + rng.choice(["word", ", ", "\n"]) for _ in range(1_000_000))
+    began = time.perf_counter()
+    found = secrets.scanner(secrets.RULES).scan([text.encode()])[0]
+    assert time.perf_counter() - began < 60
+    point = secrets.in_code_points(text.encode(), {at for a, b, _ in found for at in (a, b)})
+    assert [(point[a], point[b], i) for a, b, i in found if i < 3] == brute_force(text)
+
+
+def test_documents_of_a_folder_are_scanned(spark, sf_small):
+    """Counts and digests of the three basic kinds equal those of the regular expressions."""
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    rows = secrets.scan_documents(spark, sf_small).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    for row in rows:
+        spans = brute_force(texts[row.doc_id])
+        listed = ",".join(f"{('assign', 'access', 'hex')[i]}:{a}:{b}" for a, b, i in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(i == kind for *_, i in spans) for kind in range(3)]
+
+
 @pytest.mark.parametrize("pattern", ["a", "ab?c*", "(ab|a)+d", "[a-c]{2,3}d", "x{2,}|a{3}", r"\x61b"])
 def test_automaton_accepts_what_re_accepts(pattern):
     made = compile_patterns([(pattern, False)], anchored=True)
