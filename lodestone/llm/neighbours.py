@@ -4,7 +4,8 @@ Every vector is hashed once into each of several tables: a table divides random
 Gaussian projections into intervals, and vectors in the same intervals share a
 bucket.  A query visits, in each table, the bucket it falls into and those around it
 in the order of their estimated chance to hold a near neighbour, until the tables
-together reach the wanted recall.  It is compared only with the vectors of the buckets
+together reach the wanted recall.  What it finds in the first table sets a mark that candidates from the
+others must reach.  It is compared only with the vectors of the buckets
 it visits; the candidates of all tables are merged and ranked by their exact inner
 product.  A larger table has more projections, so buckets stay of a size.
 
@@ -165,7 +166,10 @@ def fit_tables(classes: DataFrame, asked: DataFrame, k: int) -> HashTables:
 
 
 def compare_in_parts(points: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """``query_class, vec_id, score`` of the best ``k`` in each part that a query visits, split where a part is full."""
+    """``query_class, vec_id, score`` of the best ``k`` in each part that a query visits, split where a part is full.
+
+    Vectors that score below the query's ``mark``, if it has one, are left out.
+    """
     part = ["hash_table", "part"]
     n_tasks = lambda rows, most, name: rows.groupBy(part).agg(F.ceil(F.count("*") / F.lit(most)).alias(name))
     sizes = n_tasks(points, PART_VECTORS, "rows").join(n_tasks(visits, PART_QUERIES, "columns"), part)
@@ -173,8 +177,8 @@ def compare_in_parts(points: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     spread_points = points.join(sizes, part).select(
         *part, "bucket", "vector", "ids", F.pmod(F.xxhash64("vector"), F.col("rows")).alias("row"), every("columns").alias("column"))
     spread_visits = visits.join(sizes, part).select(
-        *part, "query_class", "vector", "buckets", F.pmod(F.xxhash64("query_class"), F.col("columns")).alias("column"),
-        every("rows").alias("row"))
+        *part, "query_class", "vector", "buckets", F.coalesce("mark", F.lit(float("-inf"))).alias("mark"),
+        F.pmod(F.xxhash64("query_class"), F.col("columns")).alias("column"), every("rows").alias("row"))
 
     def compare(held: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -182,9 +186,9 @@ def compare_in_parts(points: DataFrame, visits: DataFrame, k: int) -> DataFrame:
             held = held.sort_values("bucket")
             vectors, wanted, ids = np.stack(held["vector"].to_numpy()), np.stack(queries["vector"].to_numpy()), held["ids"].to_numpy()
             best = best_in_buckets(vectors, held["bucket"].to_numpy(), wanted, queries["buckets"].tolist(), k)
-            for name, query, found in zip(queries["query_class"], wanted, best, strict=True):
+            for name, mark, query, found in zip(queries["query_class"], queries["mark"], wanted, best, strict=True):
                 scores = (vectors[found] * query).sum(1)  # the same sum for equal vectors in any task
-                listed = sorted((-score, vec) for score, at in zip(scores, found, strict=True) for vec in ids[at])
+                listed = sorted((-score, vec) for score, at in zip(scores, found, strict=True) for vec in ids[at] if score >= mark)
                 rows += [(name, vec, -minus) for minus, vec in listed[:k]]
         return pd.DataFrame(rows, columns=["query_class", "vec_id", "score"])
 
@@ -228,15 +232,23 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.
         "part", F.pmod("bucket", F.lit(n_parts))).checkpoint()
     visits = asked.mapInPandas(
         plan_visits, "vector array<double>, query_class long, hash_table int, part long, buckets array<long>").checkpoint()
-    found = compare_in_parts(points, visits, k + 1).groupBy("query_class", "vec_id").agg(F.max("score").alias("score")).checkpoint()
+    no_mark = F.lit(None).cast("double").alias("mark")
+    once = lambda rows: rows.groupBy("query_class", "vec_id").agg(F.max("score").alias("score"))
+    best = Window.partitionBy("query_class").orderBy(F.desc("score"), "vec_id")
+    first = once(compare_in_parts(points.where("hash_table = 0"), visits.where("hash_table = 0").select("*", no_mark), k + 1)).withColumn(
+        "_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).checkpoint()
+    marks = first.where(F.col("_n") == k + 1).select("query_class", F.col("score").alias("mark"))
+    others = compare_in_parts(
+        points.where("hash_table > 0"), visits.where("hash_table > 0").join(marks, "query_class", "left"), k + 1)
+    found = once(first.drop("_n").union(others)).checkpoint()
 
     satisfied = found.groupBy("query_class").count().where(F.col("count") > k)
     lacking = asked.join(satisfied, "query_class", "left_anti").select(
-        "vector", "query_class", F.lit(0).alias("hash_table"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1).cast("long"))).alias("part"),
-        F.lit(None).cast("array<long>").alias("buckets"))
+        "vector", "query_class", F.lit(0).alias("hash_table"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1).cast("long"))).alias("part"),
+        F.lit(None).cast("array<long>").alias("buckets"), no_mark)
     merged = found.join(satisfied, "query_class", "left_semi").union(
         compare_in_parts(points.where("hash_table = 0"), lacking, k + 1))
-    best = Window.partitionBy("query_class").orderBy(F.desc("score"), "vec_id")
     nearest = merged.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_n")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return asking.select("query_id", F.xxhash64("vector").alias("query_class")).dropDuplicates().join(
