@@ -1,10 +1,10 @@
 """Joining near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 Texts are sets of shingles of five lower-cased words.  Documents with equal sets
-are one class.  A forest of prefix tries over MinHash labels proposes which
-classes to compare: in each tree, classes meet where their labels share a
-prefix.  Prefixes start long and are shortened until a pair at the wanted
-similarity meets in some tree with the wanted probability.
+are one class.  MinHash labels, one for each of ``TREES`` trees, propose which
+classes to compare: classes meet where their labels in a tree share a prefix.  All
+prefixes have one length, the longest at which a pair at the wanted similarity meets
+in some tree with the wanted probability.
 
 Classes that meet, directly or through others, form a neighbourhood.  In it all
 pairs are verified on their whole shingle sets.  A large neighbourhood is cut in
