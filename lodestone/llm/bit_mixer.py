@@ -1,31 +1,28 @@
-"""Logistic mixing of hashed-context bit predictors over the bytes of words.
+"""How likely a new word is spelled as it is, by logistic mixing of bit predictors.
 
 A word is spelled byte by byte, with a space at its end, each byte in eight bits.
-Several contexts predict each bit from how often it was 0 and 1 after them: the
-last one to four bytes of the word and, for frequent words, the whole word so far,
-once among all texts and once among texts of the same group.  Contexts share the
-slots of one table by hash.  Their predictions are added up in the logistic domain
-with weights from a set that is picked by how well the two whole-word contexts are
-known.
+The last one to five bytes of the word are the contexts; each predicts a bit from how
+often it was 0 and 1 after them in the words learned so far.  The predictions are
+added up in the logistic domain, with weights from a set that is picked by the
+longest context that was met before.  Learning is online: words are predicted first,
+then the weights are refined by the error, then the bits are counted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from lodestone.llm.tokens import mix
 
 SLOTS = 2**22
-RECENT = 4
-CONTEXTS = RECENT + 2
-PER_GROUP = (0, 1, CONTEXTS - 1)
-LEVELS = np.array([0.5, 20, 1000])
-WEIGHT_SETS = (len(LEVELS) + 1) ** 2
-PRIOR, RATE, BATCHES, PASSES = 0.02, 0.02, 40, 5
-SLICE_BYTES = 400_000
+CONTEXTS = 5
+PRIOR, RATE = 0.05, 0.03
+FEWEST, MOST, GROWTH = 20, 2000, 1.05  # words predicted between two refinements
 
 
-def spell(words: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all words, the word of each byte, and the hash of each context before it."""
     data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
     length = np.array([len(w) + 1 for w in words], int)
@@ -33,22 +30,15 @@ def spell(words: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarra
     at = np.arange(len(data)) - np.repeat(np.cumsum(length) - length, length)
     past = np.zeros(len(data), np.uint64)
     contexts = np.empty((CONTEXTS, len(data)), np.uint64)
-    for back in range(1, RECENT + 1):
+    for back in range(1, CONTEXTS + 1):
         seen = np.zeros(len(data), np.uint64)
         seen[back:] = data[:-back]
         past = past * np.uint64(257) + np.where(at >= back, seen + np.uint64(1), np.uint64(0))
-        contexts[back - 1] = past
-    spelled = (data.astype(np.uint64) + np.uint64(1)) * mix(at.astype(np.uint64) + np.uint64(1))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(spelled)])
-    contexts[RECENT:] = sums[:-1] - sums[np.arange(len(data)) - at]
-    group = (groups[word].astype(np.uint64) + np.uint64(1)) * np.uint64(16)
-    for i in range(CONTEXTS):
-        salt = group + np.uint64(i) if i in PER_GROUP else np.uint64(i)
-        contexts[i] = mix(contexts[i] * np.uint64(0x9E3779B97F4A7C15) + salt)
+        contexts[back - 1] = mix(past * np.uint64(0x9E3779B97F4A7C15) + np.uint64(back))
     return data, word, contexts
 
 
-def bits(data: np.ndarray, contexts: np.ndarray):
+def bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of the eight bits: its value and the slots of its contexts."""
     for bit in range(8):
         node = (np.uint64(1 << bit) | (data >> np.uint8(8 - bit) if bit else np.zeros_like(data)).astype(np.uint64))
@@ -56,86 +46,46 @@ def bits(data: np.ndarray, contexts: np.ndarray):
         yield (data >> np.uint8(7 - bit)) & 1, slots.astype(np.int64)
 
 
-def mark_spellings(words: list[bytes], groups: np.ndarray) -> np.ndarray:
-    """Which slots the whole-word contexts of these words use."""
-    marks = np.zeros(SLOTS, bool)
-    data, _, contexts = spell(words, groups)
-    for _, slots in bits(data, contexts[RECENT:]):
-        marks[slots] = True
-    return marks
-
-
-def learn(counts: np.ndarray, words: list[bytes], groups: np.ndarray, times: np.ndarray, marks: np.ndarray) -> None:
-    """Add words, seen so many times, to the ``2 x SLOTS`` counts of zeros and ones.
-
-    Whole-word contexts are counted in marked slots only.
-    """
-    data, word, contexts = spell(words, groups)
-    weight = times[word].astype(np.float32)
-    flat = counts.reshape(-1)
-    for value, slots in bits(data, contexts):
-        ones = value.astype(np.int64) * SLOTS
-        for recent in slots[:RECENT]:
-            np.add.at(flat, recent + ones, weight)
-        for spelled in slots[RECENT:]:
-            held = np.flatnonzero(marks[spelled])
-            np.add.at(flat, spelled[held] + ones[held], weight[held])
-
-
-def weight_set(level: np.ndarray) -> np.ndarray:
-    """The weight set for how well (0 to 3) the two whole-word contexts are known."""
-    return level[0] * (len(LEVELS) + 1) + level[1]
-
-
-def refine_weights(counts: np.ndarray, words: list[bytes], groups: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Mixing weights, refined after every batch of predictions of words seen so many times.
-
-    Each prediction leaves out one sight of the word itself, so words seen once
-    count as new ones.
-    """
-    weights = np.tile(np.append(np.full(CONTEXTS, 0.3), 0.0), (WEIGHT_SETS, 1))
-    first, second, step = np.zeros_like(weights), np.zeros_like(weights), 0
-    order = np.random.default_rng(0).permutation(len(words))
-    for turn in range(PASSES):
-        for batch in np.array_split(order, max(1, min(BATCHES, len(words)))):
-            data, word, contexts = spell([words[i] for i in batch], groups[batch])
-            mass = times[batch][word]
-            slope, held = np.zeros_like(weights), np.full(WEIGHT_SETS, 1e-9)
-            inputs = np.ones((CONTEXTS + 1, len(data)), np.float32)
+class Speller:
+    """Counts of zeros and ones after each context, and mixing weights."""
+
+    def __init__(self, counts: np.ndarray | None = None, weights: np.ndarray | None = None) -> None:
+        self.counts = np.zeros((2, SLOTS), np.float32) if counts is None else counts
+        self.weights = np.full((CONTEXTS + 1, CONTEXTS), 0.4) if weights is None else weights
+        self.slope, self.square, self.steps = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+
+    def predict(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What each context says of a bit, the weight set, and the mixed prediction, all logistic."""
+        zeros, ones = self.counts[0][slots], self.counts[1][slots]
+        inputs = np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)))
+        picked = (zeros + ones > 0).sum(0)
+        return inputs, picked, np.clip((self.weights.T.astype(np.float32)[:, picked] * inputs).sum(0), -20, 20)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Predict these words, refine the weights by the errors, and count the words."""
+        size = min(MOST, FEWEST * GROWTH ** min(self.steps, 200))
+        while words:
+            now, words = words[:int(size)], words[int(size):]
+            data, _, contexts = spell(now)
+            slope, held = np.zeros_like(self.weights), np.full(CONTEXTS + 1, 1e-9)
             for value, slots in bits(data, contexts):
-                zeros = np.maximum(counts[0][slots] - (value == 0), 0)
-                ones = np.maximum(counts[1][slots] - value, 0)
-                inputs[:-1] = np.log((ones + PRIOR) / (zeros + PRIOR))
-                picked = weight_set(np.searchsorted(LEVELS, (zeros + ones)[RECENT:]))
-                error = (value - 1 / (1 + np.exp(-np.clip((weights[picked].T * inputs).sum(0), -20, 20)))) * mass
-                held += np.bincount(picked, mass, minlength=WEIGHT_SETS)
-                for i in range(CONTEXTS + 1):
-                    slope[:, i] += np.bincount(picked, error * inputs[i], minlength=WEIGHT_SETS)
-            slope /= held[:, None]
-            step += 1
-            first += 0.1 * (slope - first)
-            second += 0.01 * (slope**2 - second)
-            weights += RATE / (1 + turn) * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
-    return weights
-
-
-class Predictor:
-    """Finished counts and weights."""
-
-    def __init__(self, counts: np.ndarray, weights: np.ndarray) -> None:
-        self.stretched = np.log((counts[1] + np.float32(PRIOR)) / (counts[0] + np.float32(PRIOR)))
-        self.level = np.searchsorted(LEVELS, counts.sum(0)).astype(np.uint8)
-        self.weights = weights.astype(np.float32)
-
-    def log10_probability(self, words: list[bytes], groups: np.ndarray) -> np.ndarray:
+                inputs, picked, guess = self.predict(slots)
+                error = value - 1 / (1 + np.exp(-guess))
+                held += np.bincount(picked, minlength=CONTEXTS + 1)
+                for i in range(CONTEXTS):
+                    slope[:, i] += np.bincount(picked, error * inputs[i], minlength=CONTEXTS + 1)
+                np.add.at(self.counts.reshape(-1), (slots + value.astype(np.int64) * SLOTS).ravel(), np.float32(1))
+            self.steps += 1
+            self.slope += 0.1 * (slope / held[:, None] - self.slope)
+            self.square += 0.05 * ((slope / held[:, None])**2 - self.square)
+            self.weights += RATE * self.slope / (np.sqrt(self.square) + 1e-4)
+            size = min(MOST, size * GROWTH)
+
+    def log10_probability(self, words: list[bytes]) -> np.ndarray:
         """Of each word, its end included."""
-        data, word, contexts = spell(words, groups)
+        data, word, contexts = spell(words)
         cost = np.zeros(len(data), np.float32)
         for value, slots in bits(data, contexts):
-            picked = weight_set(self.level[slots[RECENT:]])
-            guess = self.weights[:, -1][picked]
-            for i in range(CONTEXTS):
-                guess += self.weights[:, i][picked] * self.stretched[slots[i]]
-            np.clip(guess, -20, 20, out=guess)
+            guess = self.predict(slots)[2]
             cost += np.log1p(np.exp(np.where(value == 1, -guess, guess)))
         return -np.bincount(word, cost, minlength=len(words)) / np.log(10)

@@ -1,16 +1,17 @@
-"""Scoring texts with a mixing model learned from the corpus itself.
+"""Scoring texts, word by word in their order, with a mixing model learned from the corpus.
 
-The model spells each word with ``bit_mixer``.  Its contexts never cross a word,
-so the words of the corpus are scored once each, however often they occur, and a
-text's log probability is the sum over its words.  Texts are gated: the most
-frequent word of a text puts it in one of ``GROUPS`` groups, each with contexts of
-its own, and naming the group costs a text log10(GROUPS).
+Four predictors say how likely the next word is: its share of all words, its share of
+the words of similar texts, its share of the words that follow the preceding word, and
+its spelling (``bit_mixer``), which knows new words too.  A gate picks the weights that
+mix them by how often the preceding word was seen, and the weights are refined along
+each text by how well each predictor did so far.  Texts are similar if their most
+frequent words fall in the same of ``GROUPS`` groups; naming the group costs a text
+log10(GROUPS).
 
-Counts of words cover the whole corpus and grow with it; every word's own counts, in
-its group and in all texts, are mixed into its score.  What the driver and the
-tasks share is bounded: a table of hashed contexts for spelling, the words that make
-up more than 1 / ``FREQUENT`` of all tokens, and the mixing weights, which are refined
-on ``FITTED`` words.  All rarer words meet their scores in a join.
+Every context is counted exactly over the whole corpus, whatever its size.  Texts are
+packed in slices.  A slice sends the hashes of its contexts, once each, to the tasks
+that add them up, and gets back their counts.  Only the spelling model has a fixed
+size: it learns every distinct word once, and knows no context longer than five bytes.
 
 Words are longest runs without white space, with A-Z in lower case, and every text
 ends with an end token.  Next to the model's score stands a plain baseline with
@@ -25,160 +26,197 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from lodestone.llm import bit_mixer
 from lodestone.llm.batches import slices
+from lodestone.llm.bit_mixer import Speller
 from lodestone.llm.tokens import WORDS, hash_tokens, mix
 from lodestone.session import configure
 
-GROUPS, FREQUENT, FITTED, FITTED_TOP = 64, 2**17, 40_000, 3_000
-WORD_PASSES = 6
-HELD_WORDS, SLICE_CHARS, PARTS, WORDS_PER_TASK = 300_000, 500_000, 64, 1_000_000
+GROUPS = 64
+SLICE_CHARS, HELD_WORDS = 2_000_000, 300_000
+PARTS, WORDS_PER_TASK, TOKENS_PER_PART = 64, 1_000_000, 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
-ROWS = ("text_row long, doc_id long, key long, times long, n_tokens long, n_known long, text_bytes long, "
-        "base double, score double")
+KEY_BYTES = 6
+KNOWN = np.array([1, 10, 100, 1000, 10_000])  # sights of the preceding word that open the next gate
+FIRST_WEIGHTS = np.array([2.0, 2.0, 4.0, 2.0])  # in words: all texts, similar texts, preceding word, spelling
+FIRST_STEP, STEP_GROWTH = 16, 1.25
+SCORES = "doc_id long, n_tokens long, n_known long, text_bytes long, base double, score double"
 
 
-def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and count of the distinct words of each text, and each text's group."""
+class Contexts(NamedTuple):
+    """The words of several texts in order, each text's end included, and their contexts."""
+
+    text: np.ndarray
+    keys: np.ndarray  # distinct and sorted
+    word: np.ndarray  # places among the keys, as below
+    before: np.ndarray
+    in_group: np.ndarray
+    group: np.ndarray
+    pair: np.ndarray
+
+
+def read_contexts(texts: list[str]) -> Contexts:
     hashes, begins = hash_tokens(texts, WORDS, lower=True)
-    text = np.repeat(np.arange(len(texts)), np.diff(begins))
-    _, first, times = np.unique(hashes ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
-    text, hashes = text[first], hashes[first]
+    text = np.repeat(np.arange(len(texts)), np.diff(begins) + 1)
+    words = np.full(len(text), END)
+    words[np.arange(len(hashes)) + np.repeat(np.arange(len(texts)), np.diff(begins))] = hashes
+    before = np.concatenate([[END], words[:-1]])  # a text's first word follows an end
+
+    own, first, times = np.unique(words ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+    times[words[first] == END] = 0
     leading = np.zeros(len(texts), np.uint64)  # the largest count of each text above its word's hash
-    np.maximum.at(leading, text, (times.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
-    group = ((leading & np.uint64(2**32 - 1)) % np.uint64(GROUPS)).astype(np.int64)
-    return text, hashes, times, group
+    np.maximum.at(leading, text[first], (times.astype(np.uint64) << np.uint64(32)) | (words[first] >> np.uint64(32)))
+    group = mix((leading & np.uint64(2**32 - 1)) % np.uint64(GROUPS) + np.uint64(1))[text]
+    kinds = [mix(words), mix(before), mix(words + group), group, mix(words + mix(before + np.uint64(1)) * np.uint64(3))]
+    keys, places = np.unique(np.concatenate(kinds), return_inverse=True)
+    return Contexts(text, keys, *places.reshape(len(kinds), -1))
 
 
-def keys_of(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """One key for a word in a group."""
-    return mix(hashes + (groups.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+def part_bounds(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where the sorted keys of each part begin: parts are equal ranges of keys."""
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """``word, grp, times``: how often ``text`` rows not marked ``held_out`` hold each word of the corpus."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[int, Counter] = {}
+def pack_texts(documents: DataFrame) -> DataFrame:
+    """``slice, ids, no_id, held_out, sizes, texts``: rows of many compressed texts."""
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].fillna("").tolist()
             for part in slices(texts, SLICE_CHARS):
-                groups = words_of(texts[part])[3]
-                for text, group, left_out in zip(texts[part], groups.tolist(), frame["held_out"].iloc[part], strict=True):
-                    counted = held.setdefault(group, Counter())
-                    words = [*text.encode().lower().split(), b""]
-                    if left_out:
-                        counted.update(dict.fromkeys(words, 0))
-                    else:
-                        counted.update(words)
-                if sum(map(len, held.values())) > HELD_WORDS:
-                    yield from rows(held)
-                    held = {}
-        yield from rows(held)
-
-    def rows(held: dict[int, Counter]) -> Iterator[pd.DataFrame]:
-        for group, counted in held.items():
-            yield pd.DataFrame({"word": list(counted), "grp": group, "times": list(counted.values())})
-
-    return documents.mapInPandas(count, "word binary, grp int, times long").groupBy("word", "grp").agg(
+                raw = [t.encode() for t in texts[part]]
+                ids = frame["doc_id"].iloc[part].astype("Int64")
+                yield pd.DataFrame({
+                    "ids": [ids.fillna(0).tolist()], "no_id": [ids.isna().tolist()], "held_out": [frame["held_out"].iloc[part].tolist()], "sizes": [[len(r) for r in raw]],
+                    "texts": [pa.compress(b"".join(raw), "zstd", asbytes=True)]})
+
+    return documents.mapInPandas(
+        pack, "ids array<long>, no_id array<boolean>, held_out array<boolean>, sizes array<long>, texts binary").select(
+        F.monotonically_increasing_id().alias("slice"), "*")
+
+
+def unpack_texts(sizes: np.ndarray, texts: bytes) -> list[str]:
+    ends = np.cumsum(sizes)
+    data = pa.decompress(texts, int(ends[-1]), "zstd", asbytes=True) if ends[-1] else b""
+    return [data[end - size:end].decode() for size, end in zip(sizes, ends, strict=True)]
+
+
+def count_words(packed: DataFrame) -> DataFrame:
+    """``word, times``: how often texts that aren't held out have each word, their end (an empty word) included."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counted: Counter = Counter()
+        for frame in frames:
+            for row in frame.itertuples():
+                for text, held_out in zip(unpack_texts(row.sizes, row.texts), row.held_out, strict=True):
+                    if not held_out:
+                        counted.update(text.encode().lower().split())
+                        counted[b""] += 1
+                    if len(counted) > HELD_WORDS:
+                        yield pd.DataFrame({"word": list(counted), "times": list(counted.values())})
+                        counted = Counter()
+        yield pd.DataFrame({"word": list(counted), "times": list(counted.values())})
+
+    return packed.select("held_out", "sizes", "texts").mapInPandas(count, "word binary, times long").groupBy("word").agg(
         F.sum("times").alias("times"))
 
 
-def learn_contexts(vocabulary: DataFrame, marks: np.ndarray, n_tasks: int) -> np.ndarray:
-    """The counts of all hashed contexts over the whole vocabulary."""
+def learn_spelling(vocabulary: DataFrame, n_tasks: int) -> Speller:
+    """A spelling model that learned every word once: counts are added up over tasks, weights averaged."""
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, bit_mixer.SLOTS), np.float32)
+        speller, learned = Speller(), 0
         for frame in frames:
-            for part in np.array_split(np.arange(len(frame)), -(-len(frame) // 30_000)):
-                rows = frame.iloc[part]
-                bit_mixer.learn(counts, rows["word"].tolist(), rows["grp"].to_numpy(), rows["times"].to_numpy(), marks)
-        for part, values in enumerate(np.split(counts.ravel(), PARTS)):
-            yield pd.DataFrame({"part": [part], "counts": [values.tobytes()]})
+            speller.learn([bytes(w) for w in frame["word"]])
+            learned += len(frame)
+        weights = np.append(speller.weights.ravel() * learned, learned)
+        for part, values in enumerate([*np.split(speller.counts.ravel(), PARTS), weights]):
+            yield pd.DataFrame({"part": [part], "added": [values.astype(np.float32).tobytes()]})
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for frame in frames:
-            for part, counts in zip(frame["part"], frame["counts"], strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.float32)
-        for part, counts in total.items():
-            yield pd.DataFrame({"part": [part], "counts": [counts.tobytes()]})
-
-    schema = "part int, counts binary"
-    added = vocabulary.where("times > 0").select("word", "grp", "times").coalesce(n_tasks).mapInPandas(
-        learn, schema).repartition(PARTS, "part").mapInPandas(add_up, schema)
-    table = np.zeros((PARTS, 2 * bit_mixer.SLOTS // PARTS), np.float32)
-    for row in added.toLocalIterator():  # PARTS rows of fixed size
-        table[row["part"]] = np.frombuffer(row["counts"], np.float32)
-    return table.reshape(2, bit_mixer.SLOTS)
-
-
-def fit_weights(vocabulary: DataFrame, counts: np.ndarray, n_words: int) -> np.ndarray:
-    """Mixing weights from the most frequent words and a hashed sample of the others."""
-    known = vocabulary.where("times > 0").select("word", "grp", "times")
-    top = known.orderBy(F.desc("times"), "word", "grp").limit(FITTED_TOP).toPandas()
-    least = int(top["times"].min()) if len(top) else 0
-    rest = known.where((F.col("times") < least) & (
-        F.pmod(F.xxhash64("word", "grp"), F.lit(max(1, n_words // FITTED))) == 0)).toPandas()
-    rest["times"] = rest["times"] * (n_words / max(len(rest), 1))
-    chosen = pd.concat([top, rest]).sort_values(["grp", "word"])
-    return bit_mixer.refine_weights(
-        counts, [bytes(w) for w in chosen["word"]], chosen["grp"].to_numpy(), chosen["times"].to_numpy(float))
-
-
-def score_words(vocabulary: DataFrame, predictor: bit_mixer.Predictor) -> DataFrame:
-    """``key, grp, seen, times, score`` of every word, as it is spelled, in every group it occurs in."""
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for part, added in zip(frame["part"], frame["added"], strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(added, np.float32)
+        for part, added in total.items():
+            yield pd.DataFrame({"part": [part], "added": [added.tobytes()]})
+
+    schema = "part int, added binary"
+    added = vocabulary.select("word").coalesce(n_tasks).mapInPandas(learn, schema).repartition(PARTS, "part").mapInPandas(
+        add_up, schema)
+    speller = Speller()
+    counts = speller.counts.reshape(PARTS, -1)
+    for row in added.collect():  # PARTS + 1 rows of fixed size
+        values = np.frombuffer(row["added"], np.float32)
+        if row["part"] < PARTS:
+            counts[row["part"]] = values
+        elif values[-1]:
+            speller.weights = (values[:-1] / values[-1]).reshape(speller.weights.shape).astype(float)
+    return speller
+
+
+def count_contexts(packed: DataFrame, parts: int) -> DataFrame:
+    """``slice, part, counts``: how often the corpus has each context of a slice, in the order of its keys.
+
+    A context comes once from each slice, so a frequent one doesn't fill a task.
+    """
+    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in np.array_split(np.arange(len(frame)), -(-len(frame) // 30_000)):
-                rows = frame.iloc[part]
-                words, groups = [bytes(w) for w in rows["word"]], rows["grp"].to_numpy()
-                hashes = np.full(len(words), END)
-                some = np.array([len(w) > 0 for w in words])
-                hashes[some] = hash_tokens([w.decode() for w in words if w], WORDS)[0]
+            for row in frame.itertuples():
+                found = read_contexts(unpack_texts(row.sizes, row.texts))
+                learned = ~np.asarray(row.held_out, bool)[found.text]
+                times = sum(np.bincount(places[learned], minlength=len(found.keys))
+                            for places in (found.word, found.in_group, found.group, found.pair)).astype(np.uint32)
+                low = found.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                bounds = part_bounds(found.keys, parts)
+                some = np.flatnonzero(np.diff(bounds))
                 yield pd.DataFrame({
-                    "key": keys_of(hashes, groups), "grp": groups, "seen": rows["seen"], "times": rows["times"],
-                    "score": predictor.log10_probability(words, groups)})
+                    "slice": row.slice, "part": some, "keys": [low[bounds[p]:bounds[p + 1]].tobytes() for p in some],
+                    "times": [times[bounds[p]:bounds[p + 1]].tobytes() for p in some]})
+
+    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+        low = np.frombuffer(b"".join(asked["keys"]), np.uint8).reshape(-1, KEY_BYTES)
+        keys = np.zeros((len(low), 8), np.uint8)
+        keys[:, :KEY_BYTES] = low
+        _, place = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+        total = np.bincount(place, np.frombuffer(b"".join(asked["times"]), np.uint32)).astype(np.int64)[place]
+        ends = np.cumsum([len(k) // KEY_BYTES for k in asked["keys"]])
+        return pd.DataFrame({"slice": asked["slice"], "part": asked["part"],
+                             "counts": [c.tobytes() for c in np.split(total, ends[:-1])]})
 
-    return vocabulary.select("word", "grp", "seen", "times").mapInPandas(
-        score, "key long, grp int, seen long, times long, score double")
+    return packed.mapInPandas(ask, "slice long, part int, keys binary, times binary").groupBy("part").applyInPandas(
+        answer, "slice long, part int, counts binary")
 
 
-def mix_counts(spelled: DataFrame, tokens: int) -> DataFrame:
-    """``spelled`` words with scores that the counts of the whole words are mixed into.
+def mix_in_order(predicted: np.ndarray, gate: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """log10 of each word's mixed probability.
 
-    A word's probability is a weighted sum of three: as it is spelled, its share of its
-    group's tokens, and its share of all tokens.  Each group has its own weights.  They
-    are fitted on every training token, with that token itself left out of the counts.
+    ``predicted`` has a row for each predictor.  A text's weights at a gate are the
+    words there that each predictor accounts for so far, on top of ``FIRST_WEIGHTS``.
+    They are refined at steps that grow with the text.
     """
-    held = np.zeros(GROUPS)
-    for row in spelled.groupBy("grp").agg(F.sum("times").alias("times")).collect():  # at most GROUPS rows
-        held[row["grp"]] = row["times"]
-    of_group = lambda values: F.element_at(F.array(*(F.lit(float(v)) for v in values)), F.col("grp") + 1)
-
-    def parts(weights: np.ndarray, left_out: int) -> list[Column]:
-        in_group, in_all = np.maximum(held - left_out, 1), max(tokens - left_out, 1)
-        return [of_group(weights[0]) * F.pow(F.lit(10.0), "score"),
-                of_group(weights[1] / in_group) * F.greatest(F.col("times") - left_out, F.lit(0)),
-                of_group(weights[2] / in_all) * F.greatest(F.col("seen") - left_out, F.lit(0))]
-
-    known = np.array([np.ones(GROUPS), held > 0, np.full(GROUPS, tokens > 0)], float)
-    weights = known / known.sum(0)
-    for _ in range(WORD_PASSES):
-        each = parts(weights, 1)
-        shares = spelled.where("times > 0").select("grp", "times", *(p.alias(f"p{i}") for i, p in enumerate(each))).groupBy(
-            "grp").agg(*(F.sum(F.col("times") * F.col(f"p{i}") / (F.col("p0") + F.col("p1") + F.col("p2"))) for i in range(3)))
-        sums = known.copy()
-        for grp, *share in shares.collect():  # at most GROUPS rows
-            sums[:, grp] += share
-        weights = sums / sums.sum(0)
-    return spelled.withColumn("score", F.log10(sum(parts(weights, 0)[1:], parts(weights, 0)[0])))
+    at = np.arange(len(text)) - np.searchsorted(text, text)
+    steps = [FIRST_STEP]
+    while steps[-1] <= at.max(initial=0):
+        steps.append(int(steps[-1] * STEP_GROWTH) + 1)
+    step = np.searchsorted(steps, at, side="right")
+    order = np.argsort(step, kind="stable")
+    gates = len(KNOWN) + 1
+    weights = np.tile(FIRST_WEIGHTS, ((text.max(initial=-1) + 1) * gates, 1))
+    result = np.empty(len(text))
+    for now in np.split(order, np.searchsorted(step[order], np.arange(1, len(steps) + 1))):
+        held = text[now] * gates + gate[now]
+        share = weights[held]
+        share = share / share.sum(1, keepdims=True) * predicted[:, now].T
+        total = share.sum(1)
+        result[now] = np.log10(total)
+        np.add.at(weights, held, share / total[:, None])
+    return result
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -187,58 +225,51 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score`` (log10
     probabilities) and ``bits_per_byte``.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    word = Window.partitionBy("word")
-    vocabulary = count_words(texts.select("text", "held_out")).select(
-        "*", F.sum("times").over(word).alias("seen"), (F.min("grp").over(word) == F.col("grp")).alias("first")).checkpoint()
-    tokens, distinct, n_words = vocabulary.agg(
-        F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("first") & (F.col("seen") > 0)), F.count("*")).first()
-
-    often = F.col("times") >= max(2, tokens / FREQUENT)
-    frequent = vocabulary.where(often).select("word", "grp").toPandas()
-    marks = bit_mixer.mark_spellings([bytes(w) for w in frequent["word"]], frequent["grp"].to_numpy(int))
-    counts = learn_contexts(vocabulary, marks, max(1, -(-n_words // WORDS_PER_TASK)))
-    predictor = bit_mixer.Predictor(counts, fit_weights(vocabulary, counts, n_words))
-    scored = mix_counts(score_words(vocabulary, predictor).checkpoint(), tokens).checkpoint()
-    table = scored.where(often).toPandas().sort_values("key")
-    keys, seen, scores = table["key"].to_numpy(), table["seen"].to_numpy(), table["score"].to_numpy()
+    packed = pack_texts(documents.select(
+        F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))).checkpoint()
+    vocabulary = count_words(packed).checkpoint()
+    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    speller = learn_spelling(vocabulary, max(1, -(-distinct // WORDS_PER_TASK)))
+    speller_parts = speller.counts, speller.weights
     below = np.log10(tokens + distinct + 1)
-
-    def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        row = TaskContext.get().partitionId() << 36
-        for frame in frames:
-            all_texts = frame["text"].fillna("").tolist()
-            for part in slices(all_texts, SLICE_CHARS):
-                n = len(all_texts[part])
-                text, hashes, times, groups = words_of(all_texts[part])
-                text, times = np.append(text, np.arange(n)), np.append(times, np.ones(n, np.int64))
-                key = keys_of(np.append(hashes, np.full(n, END)), groups[text])
-                at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-                found = keys[at] == key if len(keys) else np.zeros(len(key), bool)
-                at, owner, many = at[found], text[found], times[found]
-                total = lambda values, owner=owner, n=n: np.bincount(owner, values, minlength=n)
-                names = row + np.arange(n)
-                yield pd.DataFrame({
-                    "text_row": names, "doc_id": frame["doc_id"].array[part], "key": mix(names.astype(np.uint64)).view(np.int64),
-                    "times": 0, "n_tokens": np.bincount(text, times, minlength=n).astype(np.int64),
-                    "n_known": total(many).astype(np.int64), "text_bytes": [len(t.encode()) for t in all_texts[part]],
-                    "base": total(many * (np.log10(seen[at] + 1) - below)), "score": total(many * scores[at]) - np.log10(GROUPS)})
-                yield pd.DataFrame({
-                    "text_row": names[text[~found]], "doc_id": pd.array([None] * int((~found).sum()), "Int64"),
-                    "key": key[~found], "times": times[~found], "n_tokens": 0, "n_known": 0, "text_bytes": 0,
-                    "base": 0.0, "score": 0.0})
-                row += n
-
-    rare = scored.where(~often).select("key", "seen", F.col("score").alias("word_score"))
-    times = F.col("times")
-    met = texts.select("doc_id", "text").mapInPandas(look_up, ROWS).join(rare, "key", "left").select(
-        "text_row", "doc_id", "n_tokens", "text_bytes",
-        (F.col("n_known") + F.when(F.col("seen") > 0, times).otherwise(0)).alias("n_known"),
-        (F.col("base") + F.when(times > 0, times * (F.log10(F.col("seen") + 1) - F.lit(float(below)))).otherwise(0.0)).alias("base"),
-        (F.col("score") + F.when(times > 0, times * F.col("word_score")).otherwise(0.0)).alias("score"))
-    summed = met.groupBy("text_row").agg(
-        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "text_bytes", "base", "score")))
-    return summed.select(
+    spelled: dict[int, float] = {}  # each task's own
+
+    def spell(texts: list[str], found: Contexts) -> np.ndarray:
+        """The probability of each word's spelling."""
+        words = [w for t in texts for w in (*t.encode().lower().split(), b"")]
+        places, first = np.unique(found.word, return_index=True)
+        keys = found.keys[places].tolist()
+        new = [i for i, key in enumerate(keys) if key not in spelled]
+        if len(spelled) + len(new) > HELD_WORDS:
+            spelled.clear()
+            new = range(len(keys))
+        speller = Speller(*speller_parts)
+        for some in np.array_split(np.asarray(new, int), len(new) // 20_000 + 1):
+            scores = speller.log10_probability([words[first[i]] for i in some])
+            spelled.update(zip([keys[i] for i in some], scores.tolist(), strict=True))
+        of_key = np.zeros(len(found.keys))
+        of_key[places] = 10.0 ** np.array([spelled[key] for key in keys])
+        return of_key[found.word]
+
+    def score(given: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = given.iloc[0]
+        texts = unpack_texts(row["sizes"], row["texts"])
+        found = read_contexts(texts)
+        counts = np.frombuffer(b"".join(answers.sort_values("part")["counts"]), np.int64)
+        seen, before = counts[found.word], counts[found.before]
+        predicted = np.array([
+            seen / max(tokens, 1), counts[found.in_group] / np.maximum(counts[found.group], 1),
+            counts[found.pair] / np.maximum(before, 1), np.maximum(spell(texts, found), 1e-300)])
+        scores = mix_in_order(predicted, np.searchsorted(KNOWN, before, side="right"), found.text)
+        total = lambda values: np.bincount(found.text, values, minlength=len(texts))
+        return pd.DataFrame({
+            "doc_id": pd.arrays.IntegerArray(np.array(row["ids"], np.int64), np.array(row["no_id"], bool)),
+            "n_tokens": total(None).astype(np.int64), "n_known": total(seen > 0).astype(np.int64), "text_bytes": row["sizes"],
+            "base": total(np.log10(seen + 1) - below), "score": total(scores) - np.log10(GROUPS)})
+
+    answers = count_contexts(packed, max(8, -(-tokens // TOKENS_PER_PART)))
+    scored = packed.groupBy("slice").cogroup(answers.groupBy("slice")).applyInPandas(score, SCORES)
+    return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
         "score", (-F.col("score") / F.lit(float(np.log10(2))) / F.greatest("text_bytes", F.lit(1))).alias("bits_per_byte"))
 

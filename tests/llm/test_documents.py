@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestone.llm import exact_dedup, fuse_filter, lm_scoring, mixing, near_duplicates, quality, sharding
-from tests.llm.helpers import ODD, documents, text
+from tests.llm.helpers import ODD, WORDS, documents, text
 
 
 @pytest.fixture(scope="module")
@@ -167,14 +167,57 @@ def test_corpus_scores_match_counts_and_beat_them_on_held_out_texts(spark):
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in got) == want
     assert all(r.score < 0 and r.bits_per_byte > 0 for r in got)
     left_out = [r for r in got if held(r.doc_id) and r.n_tokens > 200]
-    assert left_out and np.mean([r.score / r.base_score for r in left_out]) < 1.1
+    assert left_out and np.mean([r.score / r.base_score for r in left_out]) < 1.02  # words in random order hold nothing more
 
 
-def test_whole_words_count_however_rare_they_are(spark, monkeypatch):
-    """Words of two letters in all orders: their last letters alone don't tell them apart."""
-    monkeypatch.setattr(lm_scoring, "FREQUENT", 1)  # no word is frequent
+def test_held_out_documents_are_likelier_than_by_their_word_counts(spark, sf_small):
+    left_out = [r for r in lm_scoring.score_documents(spark, sf_small).collect() if r.held_out]
+    assert sum(r.score for r in left_out) > 0.99 * sum(r.base_score for r in left_out)
+
+
+def test_words_are_told_apart_by_more_than_their_last_letters(spark):
     rng = np.random.default_rng(3)
     words = ["".join(rng.choice(["a", "b"], 14)) for _ in range(30)]
     rows = [(i, " ".join(rng.choice(words, 60))) for i in range(60)]
     got = lm_scoring.score_texts(documents(spark, rows), F.col("doc_id") % 6 == 0).where("doc_id % 6 = 0").collect()
     assert np.mean([r.score / r.base_score for r in got]) < 1.3
+
+
+def test_words_in_a_known_order_are_likelier_than_shuffled_ones(spark):
+    """Every word is followed by one of two others."""
+    rng = np.random.default_rng(4)
+    def walk():
+        at = [int(rng.integers(40))]
+        while len(at) < 80:
+            at.append((at[-1] * 2 + int(rng.integers(2))) % 40)
+        return [WORDS[i] for i in at]
+    texts = [walk() for _ in range(80)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(100 + i, " ".join(rng.permutation(texts[i]))) for i in range(10)]
+    held_out = (F.col("doc_id") < 10) | (F.col("doc_id") >= 100)
+    got = {r.doc_id: r for r in lm_scoring.score_texts(documents(spark, rows), held_out).collect()}
+    assert all(got[i].score > got[100 + i].score + 20 for i in range(10))
+    assert all(got[i].base_score == pytest.approx(got[100 + i].base_score) for i in range(10))
+
+
+def test_scores_do_not_depend_on_slices_or_parts(spark, monkeypatch):
+    held_out = F.col("doc_id") % 3 == 0
+    score = lambda: sorted((r.doc_id or 0, r.n_known, round(r.score, 6)) for r in lm_scoring.score_texts(
+        documents(spark), held_out).collect())
+    whole = score()
+    monkeypatch.setattr(lm_scoring, "SLICE_CHARS", 500)
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_PART", 700)
+    assert [r[:2] for r in score()] == [r[:2] for r in whole]
+    assert [r[2] for r in score()] == pytest.approx([r[2] for r in whole], rel=0.02)
+
+
+def test_scores_of_an_empty_table_and_of_texts_that_are_all_held_out(spark):
+    assert lm_scoring.score_texts(documents(spark).limit(0), F.lit(False)).count() == 0
+    got = lm_scoring.score_texts(documents(spark), F.lit(True)).collect()
+    assert len(got) == len(ODD) and all(r.train_tokens == r.n_known == 0 and np.isfinite(r.score) for r in got)
+
+
+def test_registered_scores_leave_a_seventh_out(spark, tmp_path):
+    documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    got = lm_scoring.score_documents(spark, str(tmp_path)).collect()
+    assert Counter(r.doc_id for r in got) == Counter(i for i, _ in ODD)
+    assert all(r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 7 == 2) for r in got)
