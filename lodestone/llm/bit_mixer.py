@@ -3,8 +3,8 @@
 A word is spelled byte by byte, with a space at its end, each byte in eight bits.
 The last one to five bytes of the word are the contexts; each predicts a bit from how
 often it was 0 and 1 after them in the words learned so far.  The predictions are
-added up in the logistic domain, with weights from a set that is picked by the
-longest context that was met before.  Learning is online: words are predicted first,
+added up in the logistic domain, with weights from a set that is picked by how
+many contexts say something.  Learning is online: words are predicted first,
 then the weights are refined by the error, then the bits are counted.
 """
 
@@ -46,20 +46,43 @@ def bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, n
         yield (data >> np.uint8(7 - bit)) & 1, slots.astype(np.int64)
 
 
+def stretch(counts: np.ndarray) -> np.ndarray:
+    """What counts of zeros and ones say of the next bit, in the logistic domain; 0 if nothing."""
+    return np.log((counts[1] + np.float32(PRIOR)) / (counts[0] + np.float32(PRIOR)))
+
+
+def mix_bits(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight set, by how many contexts say something, and the mixed prediction."""
+    picked = np.count_nonzero(inputs, axis=0)
+    return picked, np.clip((weights.T[:, picked] * inputs).sum(0), -20, 20)
+
+
+class Spelling:
+    """A finished model: what each slot says, and mixing weights."""
+
+    def __init__(self, stretched: np.ndarray, weights: np.ndarray) -> None:
+        self.stretched, self.weights = stretched, weights.astype(np.float32)
+
+    def log10_probability(self, words: list[bytes]) -> np.ndarray:
+        """Of each word, its end included."""
+        data, word, contexts = spell(words)
+        cost = np.zeros(len(data), np.float32)
+        for value, slots in bits(data, contexts):
+            guess = mix_bits(self.stretched[slots], self.weights)[1]
+            cost += np.log1p(np.exp(np.where(value == 1, -guess, guess)))
+        return -np.bincount(word, cost, minlength=len(words)) / np.log(10)
+
+
 class Speller:
-    """Counts of zeros and ones after each context, and mixing weights."""
+    """Counts of zeros and ones after each context, and mixing weights, while they are learned."""
 
-    def __init__(self, counts: np.ndarray | None = None, weights: np.ndarray | None = None) -> None:
-        self.counts = np.zeros((2, SLOTS), np.float32) if counts is None else counts
-        self.weights = np.full((CONTEXTS + 1, CONTEXTS), 0.4) if weights is None else weights
+    def __init__(self) -> None:
+        self.counts = np.zeros((2, SLOTS), np.float32)
+        self.weights = np.full((CONTEXTS + 1, CONTEXTS), 0.4)
         self.slope, self.square, self.steps = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
 
-    def predict(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What each context says of a bit, the weight set, and the mixed prediction, all logistic."""
-        zeros, ones = self.counts[0][slots], self.counts[1][slots]
-        inputs = np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)))
-        picked = (zeros + ones > 0).sum(0)
-        return inputs, picked, np.clip((self.weights.T.astype(np.float32)[:, picked] * inputs).sum(0), -20, 20)
+    def finish(self) -> Spelling:
+        return Spelling(stretch(self.counts), self.weights)
 
     def learn(self, words: list[bytes]) -> None:
         """Predict these words, refine the weights by the errors, and count the words."""
@@ -69,7 +92,8 @@ class Speller:
             data, _, contexts = spell(now)
             slope, held = np.zeros_like(self.weights), np.full(CONTEXTS + 1, 1e-9)
             for value, slots in bits(data, contexts):
-                inputs, picked, guess = self.predict(slots)
+                inputs = stretch(self.counts[:, slots])
+                picked, guess = mix_bits(inputs, self.weights.astype(np.float32))
                 error = value - 1 / (1 + np.exp(-guess))
                 held += np.bincount(picked, minlength=CONTEXTS + 1)
                 for i in range(CONTEXTS):
@@ -80,12 +104,3 @@ class Speller:
             self.square += 0.05 * ((slope / held[:, None])**2 - self.square)
             self.weights += RATE * self.slope / (np.sqrt(self.square) + 1e-4)
             size = min(MOST, size * GROWTH)
-
-    def log10_probability(self, words: list[bytes]) -> np.ndarray:
-        """Of each word, its end included."""
-        data, word, contexts = spell(words)
-        cost = np.zeros(len(data), np.float32)
-        for value, slots in bits(data, contexts):
-            guess = self.predict(slots)[2]
-            cost += np.log1p(np.exp(np.where(value == 1, -guess, guess)))
-        return -np.bincount(word, cost, minlength=len(words)) / np.log(10)

@@ -40,10 +40,9 @@ from lodestone.llm.tokens import WORDS, hash_tokens, mix
 from lodestone.session import configure
 
 GROUPS = 64
-SLICE_CHARS, HELD_WORDS = 2_000_000, 300_000
-PARTS, WORDS_PER_TASK, TOKENS_PER_PART = 64, 1_000_000, 1_000_000
+SLICE_CHARS, HELD_WORDS = 3_000_000, 300_000
+PARTS, WORDS_PER_TASK, BYTES_PER_PART = 64, 1_000_000, 6_000_000
 END = np.uint64(0x5851F42D4C957F2D)
-KEY_BYTES = 6
 KNOWN = np.array([1, 10, 100, 1000, 10_000])  # sights of the preceding word that open the next gate
 FIRST_WEIGHTS = np.array([2.0, 2.0, 4.0, 2.0])  # in words: all texts, similar texts, preceding word, spelling
 FIRST_STEP, STEP_GROWTH = 16, 1.25
@@ -69,14 +68,30 @@ def read_contexts(texts: list[str]) -> Contexts:
     words[np.arange(len(hashes)) + np.repeat(np.arange(len(texts)), np.diff(begins))] = hashes
     before = np.concatenate([[END], words[:-1]])  # a text's first word follows an end
 
-    own, first, times = np.unique(words ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
-    times[words[first] == END] = 0
+    held = np.sort((text.astype(np.uint64) << np.uint64(40)) | (words >> np.uint64(24)))
+    first = np.flatnonzero(np.append(True, held[1:] != held[:-1]))[:len(held)]
+    times = np.diff(np.append(first, len(held))).astype(np.uint64)
+    owner, word = held[first] >> np.uint64(40), held[first] & np.uint64(2**40 - 1)
+    times[word == END >> np.uint64(24)] = 0
     leading = np.zeros(len(texts), np.uint64)  # the largest count of each text above its word's hash
-    np.maximum.at(leading, text[first], (times.astype(np.uint64) << np.uint64(32)) | (words[first] >> np.uint64(32)))
-    group = mix((leading & np.uint64(2**32 - 1)) % np.uint64(GROUPS) + np.uint64(1))[text]
-    kinds = [mix(words), mix(before), mix(words + group), group, mix(words + mix(before + np.uint64(1)) * np.uint64(3))]
+    np.maximum.at(leading, owner.astype(np.int64), (times << np.uint64(40)) | word)
+    group = mix((leading & np.uint64(2**40 - 1)) % np.uint64(GROUPS) + np.uint64(1))
+
+    kinds = [mix(words), mix(words + group[text]), mix(words + mix(before + np.uint64(1)) * np.uint64(3)), group]
     keys, places = np.unique(np.concatenate(kinds), return_inverse=True)
-    return Contexts(text, keys, *places.reshape(len(kinds), -1))
+    word, in_group, pair, group = np.split(places, [len(words), 2 * len(words), 3 * len(words)])
+    return Contexts(text, keys, word, np.append(word[-1:], word[:-1]), in_group, group[text], pair)
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed: the first bytes of all, then the second bytes, and so on."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def part_bounds(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -95,7 +110,7 @@ def pack_texts(documents: DataFrame) -> DataFrame:
                 ids = frame["doc_id"].iloc[part].astype("Int64")
                 yield pd.DataFrame({
                     "ids": [ids.fillna(0).tolist()], "no_id": [ids.isna().tolist()], "held_out": [frame["held_out"].iloc[part].tolist()], "sizes": [[len(r) for r in raw]],
-                    "texts": [pa.compress(b"".join(raw), "zstd", asbytes=True)]})
+                    "texts": [pa.Codec("zstd", 3).compress(b"".join(raw), asbytes=True)]})
 
     return documents.mapInPandas(
         pack, "ids array<long>, no_id array<boolean>, held_out array<boolean>, sizes array<long>, texts binary").select(
@@ -108,8 +123,20 @@ def unpack_texts(sizes: np.ndarray, texts: bytes) -> list[str]:
     return [data[end - size:end].decode() for size, end in zip(sizes, ends, strict=True)]
 
 
-def count_words(packed: DataFrame) -> DataFrame:
-    """``word, times``: how often texts that aren't held out have each word, their end (an empty word) included."""
+def pack_words(words: list[bytes]) -> tuple[bytes, int]:
+    joined = b" ".join(words)
+    return pa.compress(joined, "zstd", asbytes=True), len(joined)
+
+
+def unpack_words(packed: bytes, size: int) -> list[bytes]:
+    return pa.decompress(packed, size, "zstd", asbytes=True).split(b" ") if size else [b""]
+
+
+def count_words(packed: DataFrame, parts: int) -> DataFrame:
+    """``words, n, times``: all words of the texts that aren't held out, many in a row, and how often these occur.
+
+    A text's end is an empty word.
+    """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counted: Counter = Counter()
         for frame in frames:
@@ -119,12 +146,29 @@ def count_words(packed: DataFrame) -> DataFrame:
                         counted.update(text.encode().lower().split())
                         counted[b""] += 1
                     if len(counted) > HELD_WORDS:
-                        yield pd.DataFrame({"word": list(counted), "times": list(counted.values())})
+                        yield deal(counted)
                         counted = Counter()
-        yield pd.DataFrame({"word": list(counted), "times": list(counted.values())})
+        yield deal(counted)
 
-    return packed.select("held_out", "sizes", "texts").mapInPandas(count, "word binary, times long").groupBy("word").agg(
-        F.sum("times").alias("times"))
+    def deal(counted: Counter) -> pd.DataFrame:
+        rows = [(0, *pack_words([b""]), counted.pop(b""))] if b"" in counted else []
+        words = sorted(counted)
+        part = (hash_tokens([b" ".join(words).decode()], WORDS)[0] % np.uint64(parts)).astype(int)
+        order = np.argsort(part, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            if len(own):
+                some = [words[i] for i in own]
+                rows.append((part[own[0]], *pack_words(some), sum(counted[w] for w in some)))
+        return pd.DataFrame(rows, columns=["part", "words", "size", "times"])
+
+    def merge(dealt: pd.DataFrame) -> pd.DataFrame:
+        words = sorted({w for packed, size in zip(dealt["words"], dealt["size"], strict=True) for w in unpack_words(packed, size)})
+        mixed = [words[i] for i in np.random.default_rng(0).permutation(len(words))]
+        return pd.DataFrame([(*pack_words(mixed), len(words), dealt["times"].sum())], columns=["words", "size", "n", "times"])
+
+    return packed.select("held_out", "sizes", "texts").mapInPandas(
+        count, "part int, words binary, size long, times long").groupBy("part").applyInPandas(
+        merge, "words binary, size long, n long, times long")
 
 
 def learn_spelling(vocabulary: DataFrame, n_tasks: int) -> Speller:
@@ -132,8 +176,9 @@ def learn_spelling(vocabulary: DataFrame, n_tasks: int) -> Speller:
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         speller, learned = Speller(), 0
         for frame in frames:
-            speller.learn([bytes(w) for w in frame["word"]])
-            learned += len(frame)
+            for words, size in zip(frame["words"], frame["size"], strict=True):
+                speller.learn(unpack_words(words, size))
+            learned += int(frame["n"].sum())
         weights = np.append(speller.weights.ravel() * learned, learned)
         for part, values in enumerate([*np.split(speller.counts.ravel(), PARTS), weights]):
             yield pd.DataFrame({"part": [part], "added": [values.astype(np.float32).tobytes()]})
@@ -147,7 +192,7 @@ def learn_spelling(vocabulary: DataFrame, n_tasks: int) -> Speller:
             yield pd.DataFrame({"part": [part], "added": [added.tobytes()]})
 
     schema = "part int, added binary"
-    added = vocabulary.select("word").coalesce(n_tasks).mapInPandas(learn, schema).repartition(PARTS, "part").mapInPandas(
+    added = vocabulary.select("words", "size", "n").coalesce(n_tasks).mapInPandas(learn, schema).repartition(PARTS, "part").mapInPandas(
         add_up, schema)
     speller = Speller()
     counts = speller.counts.reshape(PARTS, -1)
@@ -160,37 +205,41 @@ def learn_spelling(vocabulary: DataFrame, n_tasks: int) -> Speller:
     return speller
 
 
-def count_contexts(packed: DataFrame, parts: int) -> DataFrame:
+def count_contexts(packed: DataFrame, text_bytes: int) -> DataFrame:
     """``slice, part, counts``: how often the corpus has each context of a slice, in the order of its keys.
 
-    A context comes once from each slice, so a frequent one doesn't fill a task.
+    A context comes once from each slice, so a frequent one doesn't fill a task.  Keys
+    travel as steps from one to the next, with as many bits as tell all contexts apart.
     """
+    parts = max(8, -(-text_bytes // BYTES_PER_PART))
+    spare = np.uint64(min(12, max(0, 66 - 2 * (text_bytes // 4).bit_length())))
+
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 found = read_contexts(unpack_texts(row.sizes, row.texts))
                 learned = ~np.asarray(row.held_out, bool)[found.text]
                 times = sum(np.bincount(places[learned], minlength=len(found.keys))
-                            for places in (found.word, found.in_group, found.group, found.pair)).astype(np.uint32)
-                low = found.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                            for places in (found.word, found.in_group, found.group, found.pair))
                 bounds = part_bounds(found.keys, parts)
                 some = np.flatnonzero(np.diff(bounds))
+                own = [slice(bounds[p], bounds[p + 1]) for p in some]
                 yield pd.DataFrame({
-                    "slice": row.slice, "part": some, "keys": [low[bounds[p]:bounds[p + 1]].tobytes() for p in some],
-                    "times": [times[bounds[p]:bounds[p + 1]].tobytes() for p in some]})
+                    "slice": row.slice, "part": some, "n": np.diff(bounds)[some],
+                    "keys": [pack_numbers(np.diff(found.keys[o] >> spare, prepend=np.uint64(0))) for o in own],
+                    "times": [pack_numbers(times[o]) for o in own]})
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        low = np.frombuffer(b"".join(asked["keys"]), np.uint8).reshape(-1, KEY_BYTES)
-        keys = np.zeros((len(low), 8), np.uint8)
-        keys[:, :KEY_BYTES] = low
-        _, place = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        total = np.bincount(place, np.frombuffer(b"".join(asked["times"]), np.uint32)).astype(np.int64)[place]
-        ends = np.cumsum([len(k) // KEY_BYTES for k in asked["keys"]])
-        return pd.DataFrame({"slice": asked["slice"], "part": asked["part"],
-                             "counts": [c.tobytes() for c in np.split(total, ends[:-1])]})
+        keys = np.concatenate([np.cumsum(unpack_numbers(k, n)) for k, n in zip(asked["keys"], asked["n"], strict=True)])
+        times = np.concatenate([unpack_numbers(t, n) for t, n in zip(asked["times"], asked["n"], strict=True)])
+        _, place = np.unique(keys, return_inverse=True)
+        total = np.bincount(place, times)[place]
+        return asked[["slice", "part", "n"]].assign(
+            counts=[pack_numbers(c) for c in np.split(total, np.cumsum(asked["n"])[:-1])])
 
-    return packed.mapInPandas(ask, "slice long, part int, keys binary, times binary").groupBy("part").applyInPandas(
-        answer, "slice long, part int, counts binary")
+    return packed.select("slice", "held_out", "sizes", "texts").mapInPandas(
+        ask, "slice long, part int, n long, keys binary, times binary").groupBy("part").applyInPandas(
+        answer, "slice long, part int, n long, counts binary")
 
 
 def mix_in_order(predicted: np.ndarray, gate: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -227,10 +276,11 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     packed = pack_texts(documents.select(
         F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))).checkpoint()
-    vocabulary = count_words(packed).checkpoint()
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    text_bytes = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    vocabulary = count_words(packed, max(8, -(-text_bytes // BYTES_PER_PART))).checkpoint()
+    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     speller = learn_spelling(vocabulary, max(1, -(-distinct // WORDS_PER_TASK)))
-    speller_parts = speller.counts, speller.weights
+    spelling = speller.finish()
     below = np.log10(tokens + distinct + 1)
     spelled: dict[int, float] = {}  # each task's own
 
@@ -243,9 +293,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         if len(spelled) + len(new) > HELD_WORDS:
             spelled.clear()
             new = range(len(keys))
-        speller = Speller(*speller_parts)
         for some in np.array_split(np.asarray(new, int), len(new) // 20_000 + 1):
-            scores = speller.log10_probability([words[first[i]] for i in some])
+            scores = spelling.log10_probability([words[first[i]] for i in some])
             spelled.update(zip([keys[i] for i in some], scores.tolist(), strict=True))
         of_key = np.zeros(len(found.keys))
         of_key[places] = 10.0 ** np.array([spelled[key] for key in keys])
@@ -255,7 +304,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         row = given.iloc[0]
         texts = unpack_texts(row["sizes"], row["texts"])
         found = read_contexts(texts)
-        counts = np.frombuffer(b"".join(answers.sort_values("part")["counts"]), np.int64)
+        answers = answers.sort_values("part")
+        counts = np.concatenate([unpack_numbers(c, n) for c, n in zip(answers["counts"], answers["n"], strict=True)])
         seen, before = counts[found.word], counts[found.before]
         predicted = np.array([
             seen / max(tokens, 1), counts[found.in_group] / np.maximum(counts[found.group], 1),
@@ -267,7 +317,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
             "n_tokens": total(None).astype(np.int64), "n_known": total(seen > 0).astype(np.int64), "text_bytes": row["sizes"],
             "base": total(np.log10(seen + 1) - below), "score": total(scores) - np.log10(GROUPS)})
 
-    answers = count_contexts(packed, max(8, -(-tokens // TOKENS_PER_PART)))
+    answers = count_contexts(packed, text_bytes)
     scored = packed.groupBy("slice").cogroup(answers.groupBy("slice")).applyInPandas(score, SCORES)
     return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),

@@ -205,7 +205,7 @@ def test_scores_do_not_depend_on_slices_or_parts(spark, monkeypatch):
         documents(spark), held_out).collect())
     whole = score()
     monkeypatch.setattr(lm_scoring, "SLICE_CHARS", 500)
-    monkeypatch.setattr(lm_scoring, "TOKENS_PER_PART", 700)
+    monkeypatch.setattr(lm_scoring, "BYTES_PER_PART", 4000)
     assert [r[:2] for r in score()] == [r[:2] for r in whole]
     assert [r[2] for r in score()] == pytest.approx([r[2] for r in whole], rel=0.02)
 
