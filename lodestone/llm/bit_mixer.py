@@ -86,10 +86,10 @@ class Speller:
 
     def learn(self, words: list[bytes]) -> None:
         """Predict these words, refine the weights by the errors, and count the words."""
-        size = min(MOST, FEWEST * GROWTH ** min(self.steps, 200))
-        while words:
-            now, words = words[:int(size)], words[int(size):]
-            data, _, contexts = spell(now)
+        size, done = min(MOST, FEWEST * GROWTH ** min(self.steps, 200)), 0
+        while done < len(words):
+            data, _, contexts = spell(words[done:done + int(size)])
+            done += int(size)
             slope, held = np.zeros_like(self.weights), np.full(CONTEXTS + 1, 1e-9)
             for value, slots in bits(data, contexts):
                 inputs = stretch(self.counts[:, slots])

@@ -163,8 +163,7 @@ def count_words(packed: DataFrame, parts: int) -> DataFrame:
 
     def merge(dealt: pd.DataFrame) -> pd.DataFrame:
         words = sorted({w for packed, size in zip(dealt["words"], dealt["size"], strict=True) for w in unpack_words(packed, size)})
-        mixed = [words[i] for i in np.random.default_rng(0).permutation(len(words))]
-        return pd.DataFrame([(*pack_words(mixed), len(words), dealt["times"].sum())], columns=["words", "size", "n", "times"])
+        return pd.DataFrame([(*pack_words(words), len(words), dealt["times"].sum())], columns=["words", "size", "n", "times"])
 
     return packed.select("held_out", "sizes", "texts").mapInPandas(
         count, "part int, words binary, size long, times long").groupBy("part").applyInPandas(
@@ -174,11 +173,10 @@ def count_words(packed: DataFrame, parts: int) -> DataFrame:
 def learn_spelling(vocabulary: DataFrame, n_tasks: int) -> Speller:
     """A spelling model that learned every word once: counts are added up over tasks, weights averaged."""
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        speller, learned = Speller(), 0
-        for frame in frames:
-            for words, size in zip(frame["words"], frame["size"], strict=True):
-                speller.learn(unpack_words(words, size))
-            learned += int(frame["n"].sum())
+        words = sorted(w for frame in frames for packed, size in zip(frame["words"], frame["size"], strict=True)
+                       for w in unpack_words(packed, size))
+        speller, learned = Speller(), len(words)
+        speller.learn([words[i] for i in np.random.default_rng(0).permutation(learned)])
         weights = np.append(speller.weights.ravel() * learned, learned)
         for part, values in enumerate([*np.split(speller.counts.ravel(), PARTS), weights]):
             yield pd.DataFrame({"part": [part], "added": [values.astype(np.float32).tobytes()]})
@@ -192,7 +190,7 @@ def learn_spelling(vocabulary: DataFrame, n_tasks: int) -> Speller:
             yield pd.DataFrame({"part": [part], "added": [added.tobytes()]})
 
     schema = "part int, added binary"
-    added = vocabulary.select("words", "size", "n").coalesce(n_tasks).mapInPandas(learn, schema).repartition(PARTS, "part").mapInPandas(
+    added = vocabulary.select("words", "size").coalesce(n_tasks).mapInPandas(learn, schema).repartition(PARTS, "part").mapInPandas(
         add_up, schema)
     speller = Speller()
     counts = speller.counts.reshape(PARTS, -1)
