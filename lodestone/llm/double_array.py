@@ -31,7 +31,10 @@ class DoubleArray:
             first = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (byte[1:] != byte[:-1])][:len(node)])
             slots = self._place(node[first], byte[first])
             node = np.repeat(slots, np.diff(np.r_[first, len(node)]))
-        self.value = np.full(len(self.check), -1, np.int32)
+        # a child lies at most 255 slots after its parent's base, which is no later than the last slot in use
+        end = int(np.flatnonzero(self.check >= 0).max(initial=0)) + 256
+        self.check, self.base = self.check[:end].copy(), self.base[:end].copy()
+        self.value = np.full(end, -1, np.int32)
         self.value[node] = order
 
     def _room(self, size: int) -> None:

@@ -38,6 +38,8 @@ BREAK = b"."
 # Marks that end a piece become a break, a tab becomes a space.
 SEPARATORS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", BREAK * 9 + b" ")
 SLICE_CHARS = 2_000_000
+# Readers and writers hold a group of rows at once, and a slice is a row of some MB.
+GROUP_SLICES = 8
 TRIE_PHRASES = 2_000_000
 SLICES = "lang string, words array<string>, counts array<long>, codes array<int>"
 
@@ -73,27 +75,27 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row(lang, texts)
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Codes of each slice replaced by the numbers of frequent words; all else is 0."""
-    for batch in batches:
-        for codes, places, numbers in zip(*(batch.column(c) for c in ("codes", "places", "numbers"))):
-            codes = codes.values.to_numpy()
-            table = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
-            if places.is_valid:
-                table[places.values.to_numpy()] = numbers.values.to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array([table[codes]], pa.list_(pa.int32()))], ["numbers"])
+def _numbered(slices: pa.Table, places: pa.Table) -> pa.Table:
+    """The codes of a slice replaced by the numbers of frequent words; all else is 0."""
+    found = []
+    for codes in slices["codes"]:
+        codes = codes.values.to_numpy()
+        table = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
+        table[places["place"].to_numpy()] = places["number"].to_numpy()
+        found.append(table[codes])
+    return pa.table([pa.array(found, pa.list_(pa.int32()))], ["numbers"])
 
 
 def number_texts(documents: DataFrame, least: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Texts as word numbers; the frequent words (lang, word, number, f); words in all by lang."""
     spark = documents.sparkSession
 
-    def kept(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+    def kept(frame: DataFrame, name: str, limit: int = 1_000_000) -> DataFrame:
+        frame.write.option("parquet.block.row.count.limit", limit).parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    slices = kept(texts.mapInArrow(_sliced, SLICES).withColumn("slice", F.monotonically_increasing_id()), "slices")
+    slices = kept(texts.mapInArrow(_sliced, SLICES).withColumn("slice", F.monotonically_increasing_id()), "slices", GROUP_SLICES)
     totals = slices.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     words = slices.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", "w.words").agg(
         F.sum("w.counts").alias("f")).where(F.col("f") >= least).withColumnRenamed("words", "word")
@@ -105,11 +107,11 @@ def number_texts(documents: DataFrame, least: int, folder: str) -> tuple[DataFra
     words = kept(words.join(F.broadcast(before), "bucket").select(
         "lang", "word", (F.col("before") + within).cast("int").alias("number"), "f"), "vocabulary")
     places = slices.select("slice", "lang", F.posexplode("words").alias("place", "word")).join(
-        words.select("lang", "word", "number"), ["lang", "word"])
-    tables = places.groupBy("slice").agg(F.collect_list(F.struct(F.col("place") + 1, "number")).alias("t")).select(
-        "slice", F.col("t.col1").alias("places"), F.col("t.number").alias("numbers"))
-    numbered = slices.select("slice", "codes").join(tables, "slice", "left").mapInArrow(_numbered, "numbers array<int>")
-    return kept(numbered, "texts"), words, totals
+        words.select("lang", "word", "number"), ["lang", "word"]).select("slice", F.col("place") + 1, "number").toDF(
+        "slice", "place", "number")
+    numbered = slices.select("slice", "codes").groupBy("slice").cogroup(places.groupBy("slice")).applyInArrow(
+        _numbered, "numbers array<int>")
+    return kept(numbered, "texts", GROUP_SLICES), words, totals
 
 
 def _count_extensions(trie: DoubleArray, phrases: np.ndarray, whole: bool):

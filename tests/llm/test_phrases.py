@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from lodestone.llm import phrases
@@ -60,6 +61,16 @@ def test_phrases_equal_those_counted_one_by_one(spark, tmp_path, monkeypatch, ro
     assert sorted(map(tuple, got.collect())) == brute_force(rows)
 
 
+def test_tasks_hold_few_slices_of_text_at_once(spark, tmp_path):
+    # each language has slices of its own
+    texts = spark.range(100).selectExpr("'some words' text", "cast(id as string) lang").coalesce(1)
+    phrases.number_texts(texts, 1, str(tmp_path))
+    for name in ("slices", "texts"):
+        files = [pq.read_metadata(file) for file in (tmp_path / name).glob("*.parquet")]
+        assert sum(file.num_rows for file in files) == 100
+        assert max(file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)) <= 8
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
