@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.vectors import centers_array, explode_centers
 from lodestone.operators.assign import assign, cluster_sizes, model_bytes, with_model
-from lodestone.operators.lloyd import fit_all, fit_chains, fit_prefixes
+from lodestone.operators.lloyd import fit_all, fit_chains, fit_prefixes, member_counts
 from lodestone.operators.matching import center_error
 from lodestone.session import work_dir
 from lodestone.sources.centers import load_seeds, load_truth
 from lodestone.sources.points import load_labelled_points, load_valid_points
 
 
-def _fit_input(spark: SparkSession, base: str):
+def fit_input(spark: SparkSession, base: str):
     """Valid points and seeds.  The points are parsed once and kept as a table, as
     a job reads them several times: to fit, to count and to assign them."""
     folder = f"{work_dir(spark, 'points')}/valid"
@@ -29,7 +29,7 @@ def _fit_input(spark: SparkSession, base: str):
 
 def fitted_models(spark: SparkSession, base: str):
     """Valid points and the all-data fit of every dataset with usable seeds."""
-    points, seeds = _fit_input(spark, base)
+    points, seeds = fit_input(spark, base)
     return points, fit_all(points, seeds)
 
 
@@ -125,10 +125,7 @@ def cumulative_history(points: DataFrame, seeds: DataFrame) -> DataFrame:
     Rows: dataset_id, batch_no, cluster_id, center, rows_seen, passes, size.
     """
     fits = fit_prefixes(points, seeds, last_batches(points))
-    size = model_bytes(fits)
-    a = with_model(points, fits.select("dataset_id", "t", "centers"), "dataset_id", size)
-    a = assign(a.where(F.col("batch_no") <= F.col("t")))
-    sizes = a.groupBy("dataset_id", "t", "cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    sizes = member_counts(points, fits, ["dataset_id", "t"], "prefix")
     out = explode_centers(fits.select("dataset_id", "t", "centers", "passes", "rows"))
     out = out.join(sizes, ["dataset_id", "t", "cluster_id"], "left")
     return out.select(
@@ -181,10 +178,7 @@ def chain_histories(points: DataFrame, seeds: DataFrame, strategies: list[str])
     # size: points of batch t nearest to that step's fit
     fits = hist.where(F.col("fit").isNotNull()).select(
         "dataset_id", "strategy", F.col("batch_no").alias("t"), F.col("fit").alias("centers"))
-    size = model_bytes(fits)
-    a = with_model(points, fits, "dataset_id", size).where(F.col("batch_no") == F.col("t"))
-    sizes = assign(a).groupBy("dataset_id", "strategy", "t", "cluster_id").agg(
-        F.count(F.lit(1)).alias("size")).withColumnRenamed("t", "batch_no")
+    sizes = member_counts(points, fits, [*keys, "t"], "stage").withColumnRenamed("t", "batch_no")
     out = explode_centers(hist.select(*keys, "batch_no", "centers", "rows_seen", "passes"))
     out = out.join(sizes, [*keys, "batch_no", "cluster_id"], "left")
     return out.select(
@@ -199,7 +193,7 @@ def write_history(spark: SparkSession, base: str, history: DataFrame, name: str,
     matched center error of each dataset's last model (where its true
     centers are usable) next to it; return the written history."""
     out = out or work_dir(spark, name)
-    history.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/history")
+    history.repartition("dataset_id").write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/history")
     written = spark.read.parquet(f"{out}/history").withColumn("dataset_id", F.col("dataset_id").cast("long"))
     last = written.groupBy("dataset_id").agg(F.max("batch_no").alias("_last"))
     final = written.join(last, "dataset_id").where(F.col("batch_no") == F.col("_last"))
@@ -213,14 +207,14 @@ def cumulative_refit_job(spark: SparkSession, base: str) -> DataFrame:
     """Refit from the original seeds on all valid points of batches 1..t, for
     every batch t; the model history per dataset and batch is written, with
     the last model's center error."""
-    points, seeds = _fit_input(spark, base)
+    points, seeds = fit_input(spark, base)
     return write_history(spark, base, cumulative_history(points, seeds), "cumulative_refit")
 
 
 def warm_start_job(spark: SparkSession, base: str) -> DataFrame:
     """Fit each new batch alone from the previous batch's centers; the
     history is written, with the last model's center error."""
-    points, seeds = _fit_input(spark, base)
+    points, seeds = fit_input(spark, base)
     return write_history(spark, base, chain_history(points, seeds, "warm_start"), "warm_start")
 
 
@@ -228,7 +222,7 @@ def weighted_merge_job(spark: SparkSession, base: str) -> DataFrame:
     """Warm-start each batch, then blend old and new centers by row counts;
     the history (with rows_seen) is written, with the last model's center
     error."""
-    points, seeds = _fit_input(spark, base)
+    points, seeds = fit_input(spark, base)
     return write_history(spark, base, chain_history(points, seeds, "weighted_merge"),
                          "weighted_merge")
 

@@ -28,6 +28,7 @@ from lodestone.sources.tables import read_table
 CHUNK = 100_000
 DEFAULT_STD = 0.8
 FILE_POINTS = 1_000_000
+MOST_PARTITIONS = 10_000
 TWO_52 = float(2 ** 52)
 
 
@@ -72,7 +73,9 @@ def blob_points(ds: DataFrame, truth: DataFrame) -> DataFrame:
     # centers join the specs, one row each, before any point exists
     chunks = ds.join(truth, "dataset_id").select("*", F.explode(F.sequence(
         F.lit(0), F.greatest(F.ceil(F.col("n_points") / CHUNK) - 1, F.lit(0)))).alias("chunk"))
-    chunks = chunks.repartition(F.col("dataset_id"), F.col("chunk"))
+    # a given number of partitions: chunks are tiny rows until their points exist, and would be put into one task
+    parts = max(chunks.count(), ds.sparkSession.sparkContext.defaultParallelism)
+    chunks = chunks.repartition(min(parts, MOST_PARTITIONS), F.col("dataset_id"), F.col("chunk"))
     ids = chunks.select("*", F.explode(F.sequence(
         F.col("chunk") * CHUNK,
         F.least(F.col("chunk") * CHUNK + CHUNK, F.col("n_points")) - 1)).alias("point_id"))
@@ -122,7 +125,9 @@ def generated_strategy_benchmark(spark: SparkSession, base: str) -> DataFrame:
     from lodestone.plans.benchmark import all_histories
 
     points, seeds, truth = generate(spark, base, n_batches=10)
-    points = points.select("dataset_id", "batch_no", "features").checkpoint(eager=True)
+    folder = f"{work_dir(spark, 'generated_points')}/points"
+    points.select("dataset_id", "batch_no", "features").write.parquet(folder)
+    points = spark.read.parquet(folder)
     hist = all_histories(spark, points, seeds)
     last = hist.groupBy("dataset_id").agg(F.max("batch_no").alias("last"))
     final = hist.join(last, "dataset_id").where(F.col("batch_no") == F.col("last"))
