@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.vectors import centers_array
 from lodestone.operators.matching import center_error
-from lodestone.plans.fits import batch_rows, chain_histories, chain_history, cumulative_history
+from lodestone.plans.fits import batch_rows, chain_histories, chain_history, cumulative_history, fit_input
 from lodestone.plans.online import DECAYS, fold_batches
 from lodestone.session import work_dir
-from lodestone.sources.centers import load_seeds, load_truth
-from lodestone.sources.points import load_valid_points
+from lodestone.sources.centers import load_truth
 
 BATCH_STRATEGIES = ("cumulative", "warm_start", "weighted_merge")
 
@@ -63,9 +62,9 @@ def online_history(spark: SparkSession, points: DataFrame, seeds: DataFrame,
 
 
 def _scorable(spark, base):
-    points = load_valid_points(spark, base)
+    points, seeds = fit_input(spark, base)
     truth = load_truth(spark, base)
-    seeds = load_seeds(spark, base).join(truth.select("dataset_id"), "dataset_id")
+    seeds = seeds.join(truth.select("dataset_id"), "dataset_id")
     return points, seeds, truth
 
 

@@ -47,3 +47,9 @@ def test_points_of_a_large_dataset_stay_where_they_lie(spark, monkeypatch):
     points = spark.range(0, 100, 1, 4).selectExpr("1L dataset_id", "1 batch_no", "array(double(id)) features")
     lloyd.run_fits(points, spark.sql("select 1L dataset_id, array(array(0D)) centers"), ["dataset_id"], task_values=0)
     assert seen == [4]
+
+
+def test_strategies_share_points_that_are_parsed_once(spark, catalog):
+    points, _, _ = benchmark._scorable(spark, catalog)
+    assert points.count() == 80
+    assert not any("_lines.parquet" in file for file in points.inputFiles())
