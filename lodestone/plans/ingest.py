@@ -35,7 +35,7 @@ def write_points(points: DataFrame, bad: DataFrame, path: str) -> None:
     points = points.hint("rebalance", F.col("dataset_id"), F.col("batch_no"))
     points.write.mode("overwrite").partitionBy("dataset_id", "batch_no").parquet(
         f"{path}/points")
-    bad.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{path}/quarantine")
+    bad.hint("rebalance", F.col("dataset_id")).write.mode("overwrite").partitionBy("dataset_id").parquet(f"{path}/quarantine")
 
 
 def ingest_point_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from lodestone.operators.assign import model_bytes, with_model
 from lodestone.session import work_dir
 from lodestone.sources.text_files import vector_line
 from lodestone.sources.points import (load_label_identities, load_labelled_points,
-                                      load_line_identities, valid_points)
+                                      load_line_identities, together, valid_points)
 
 
 def label_join(spark: SparkSession, base: str) -> DataFrame:
@@ -141,10 +141,14 @@ def export_labelled_csv(spark: SparkSession, base: str, out: str | None = None)
     written like C's %.18e: the exact binary value rounded to 18 fraction
     digits), written one folder per dataset and batch, and as Parquet with
     features and label."""
-    lab = _labelled(spark, base)
+    lab = together(_labelled(spark, base)).sortWithinPartitions("dataset_id", "batch_no")
     line = vector_line(F.col("features"), F.col("label"))
     rows = lab.select("dataset_id", F.col("batch_no").cast("int").alias("batch_no"),
                       "file_path", "line_no", line.alias("csv_line"), "features", "label")
+    # labels are joined and lines formatted once, for both exports and the result
+    kept = f"{work_dir(spark, 'labelled_lines')}/rows"
+    rows.write.parquet(kept)
+    rows = spark.read.parquet(kept)
     out = out or work_dir(spark, "export_labelled_csv")
     rows.select("dataset_id", "batch_no", "csv_line").write.mode("overwrite").partitionBy(
         "dataset_id", "batch_no").text(f"{out}/csv")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lodestone.functions.text import batch_number, parse_label, with_parsed_vector
 from lodestone.sources.tables import dataset_specs, read_table
 
+FILE_LINES = 1_000_000
+
 
 def line_identities(point_lines: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)`` with its parse result.
@@ -64,6 +66,13 @@ def label_identities(label_lines: DataFrame, specs: DataFrame) -> DataFrame:
     return ident.withColumn("label", parse_label(F.col("line"), F.col("k")))
 
 
+def together(points: DataFrame) -> DataFrame:
+    """Points dealt so that those of one landed file meet in one task, or those of a million
+    lines of a very large file.  Written in folders by dataset and batch, they make about as
+    many files as have landed, however many tasks write."""
+    return points.repartition("dataset_id", "batch_no", "file_path", F.floor(F.col("line_no") / FILE_LINES))
+
+
 def load_label_identities(spark, base: str) -> DataFrame:
     ll = read_table(spark, base, "label_lines").select(
         "dataset_id", "points_file", "line_no", "line")

@@ -49,6 +49,21 @@ def test_points_of_a_large_dataset_stay_where_they_lie(spark, monkeypatch):
     assert seen == [4]
 
 
+def test_an_export_writes_one_file_for_each_landed_one(spark, catalog, tmp_path):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}  # as many tasks as for much data
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert labels.export_labelled_csv(spark, catalog, str(tmp_path)).count() == 80
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for kind in ("csv", "parquet"):
+        assert sorted(len([*folder.glob("part-*")]) for folder in (tmp_path / kind).glob("*/*")) == [1, 1]
+
+
 def test_strategies_share_points_that_are_parsed_once(spark, catalog):
     points, _, _ = benchmark._scorable(spark, catalog)
     assert points.count() == 80
