@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.vectors import nearest
-from lodestone.operators.assign import model_bytes, with_model
+from lodestone.operators.assign import model_bytes, small_side, with_model
 from lodestone.session import work_dir
 from lodestone.sources.text_files import vector_line
 from lodestone.sources.points import (load_label_identities, load_labelled_points,
@@ -111,9 +111,12 @@ def density_grid(spark: SparkSession, base: str, cell: float = 0.1) -> DataFrame
 def nearest_center_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Learn one centroid per label from batches before the last labelled one
     and predict that batch by nearest centroid; report accuracy."""
-    lab = _labelled(spark, base)
+    # labels are joined once; all steps below read the labelled points
+    kept = f"{work_dir(spark, 'labelled_points')}/rows"
+    _labelled(spark, base).select("dataset_id", "batch_no", "label", "features").write.parquet(kept)
+    lab = spark.read.parquet(kept)
     last = lab.groupBy("dataset_id").agg(F.max("batch_no").alias("L"))
-    lab = lab.join(last, "dataset_id")
+    lab = lab.join(small_side(last, last.count() * 16), "dataset_id")
     train = lab.where(F.col("batch_no") < F.col("L"))
     test = lab.where(F.col("batch_no") == F.col("L"))
     means = label_means(train)
@@ -129,7 +132,7 @@ def nearest_center_classifier(spark: SparkSession, base: str) -> DataFrame:
     acc = scored.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("test_points"),
         F.sum(F.when(F.col("pred") == F.col("label"), 1).otherwise(0)).alias("correct"))
-    n_train = train.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("train_points"))
+    n_train = means.groupBy("dataset_id").agg(F.sum("n").alias("train_points"))
     out = n_train.join(acc, "dataset_id", "left")
     return out.select("dataset_id", "train_points",
                       F.coalesce("test_points", F.lit(0)).cast("bigint").alias("test_points"),

@@ -64,6 +64,12 @@ def test_an_export_writes_one_file_for_each_landed_one(spark, catalog, tmp_path)
         assert sorted(len([*folder.glob("part-*")]) for folder in (tmp_path / kind).glob("*/*")) == [1, 1]
 
 
+def test_labels_are_joined_once_for_the_classifier(spark, catalog):
+    result = labels.nearest_center_classifier(spark, catalog)
+    assert [tuple(r) for r in result.collect()] == [(1, 40, 40, 1.0)]
+    assert not any("_lines.parquet" in file for file in result.inputFiles())
+
+
 def test_strategies_share_points_that_are_parsed_once(spark, catalog):
     points, _, _ = benchmark._scorable(spark, catalog)
     assert points.count() == 80
