@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.functions.vectors import centers_array
+from lodestone.operators.assign import small_side
 from lodestone.operators.matching import center_error
 from lodestone.plans.fits import batch_rows, chain_histories, chain_history, cumulative_history, fit_input
 from lodestone.plans.online import DECAYS, fold_batches
@@ -125,7 +126,6 @@ def strategy_timing_benchmark(spark: SparkSession, base: str) -> DataFrame:
     class its least size ``size_from``, wall seconds and rows per second.
     """
     points, seeds, _ = _scorable(spark, base)
-    points = points.checkpoint(eager=True)
     sizes = points.join(seeds.select("dataset_id"), "dataset_id").groupBy("dataset_id").agg(
         F.pow(F.lit(10), F.length(F.count(F.lit(1)).cast("string")) - 1).cast("bigint").alias("size_from"))
     sizes = sizes.checkpoint(eager=True)
@@ -140,7 +140,7 @@ def strategy_timing_benchmark(spark: SparkSession, base: str) -> DataFrame:
 def _timed_run(spark: SparkSession, points: DataFrame, seeds: DataFrame, chosen: DataFrame,
                strategy: str) -> DataFrame:
     """One strategy run and timed on the ``chosen`` datasets."""
-    ids = chosen.select("dataset_id")
+    ids = small_side(chosen.select("dataset_id"), chosen.count() * 16)
     points, seeds = points.join(ids, "dataset_id"), seeds.join(ids, "dataset_id")
     start = time.monotonic()
     if strategy == "online":
