@@ -10,7 +10,7 @@ then the weights are refined by the error, then the bits are counted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -23,7 +23,7 @@ FEWEST, MOST, GROWTH = 20, 2000, 1.05  # words predicted between two refinements
 
 
 def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all words, the word of each byte, and the hash of each context before it."""
+    """The bytes of all words, the word of each byte, and the contexts before it, from short to long."""
     data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
     length = np.array([len(w) + 1 for w in words], int)
     word = np.repeat(np.arange(len(words)), length)
@@ -34,10 +34,14 @@ def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         seen = np.zeros(len(data), np.uint64)
         seen[back:] = data[:-back]
         past = past * np.uint64(257) + np.where(at >= back, seen + np.uint64(1), np.uint64(0))
-        contexts[back - 1] = mix(past * np.uint64(0x9E3779B97F4A7C15) + np.uint64(back))
+        contexts[back - 1] = past
     return data, word, contexts
 
 
+def hashed(contexts: np.ndarray) -> np.ndarray:
+    return mix(contexts * np.uint64(0x9E3779B97F4A7C15) + np.arange(1, CONTEXTS + 1, dtype=np.uint64)[:, None])
+
+
 def bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of the eight bits: its value and the slots of its contexts."""
     for bit in range(8):
@@ -46,7 +50,7 @@ def bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, n
         yield (data >> np.uint8(7 - bit)) & 1, slots.astype(np.int64)
 
 
-def stretch(counts: np.ndarray) -> np.ndarray:
+def stretch(counts: Sequence[np.ndarray]) -> np.ndarray:
     """What counts of zeros and ones say of the next bit, in the logistic domain; 0 if nothing."""
     return np.log((counts[1] + np.float32(PRIOR)) / (counts[0] + np.float32(PRIOR)))
 
@@ -54,7 +58,7 @@ def stretch(counts: np.ndarray) -> np.ndarray:
 def mix_bits(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The weight set, by how many contexts say something, and the mixed prediction."""
     picked = np.count_nonzero(inputs, axis=0)
-    return picked, np.clip((weights.T[:, picked] * inputs).sum(0), -20, 20)
+    return picked, np.clip((weights.T.take(picked, axis=1) * inputs).sum(0), -20, 20)
 
 
 class Spelling:
@@ -64,13 +68,16 @@ class Spelling:
         self.stretched, self.weights = stretched, weights.astype(np.float32)
 
     def log10_probability(self, words: list[bytes]) -> np.ndarray:
-        """Of each word, its end included."""
+        """Of each word, its end included.  What a byte costs depends on the longest context
+        only, so a byte that follows the same ones in many words is predicted once."""
         data, word, contexts = spell(words)
+        _, first, same = np.unique((contexts[-1] << np.uint64(8)) | data, return_index=True, return_inverse=True)
+        data, contexts = data[first], hashed(contexts[:, first])
         cost = np.zeros(len(data), np.float32)
         for value, slots in bits(data, contexts):
-            guess = mix_bits(self.stretched[slots], self.weights)[1]
+            guess = mix_bits(self.stretched.take(slots), self.weights)[1]
             cost += np.log1p(np.exp(np.where(value == 1, -guess, guess)))
-        return -np.bincount(word, cost, minlength=len(words)) / np.log(10)
+        return -np.bincount(word, cost[same], minlength=len(words)) / np.log(10)
 
 
 class Speller:
@@ -89,10 +96,10 @@ class Speller:
         size, done = min(MOST, FEWEST * GROWTH ** min(self.steps, 200)), 0
         while done < len(words):
             data, _, contexts = spell(words[done:done + int(size)])
-            done += int(size)
+            done, contexts = done + int(size), hashed(contexts)
             slope, held = np.zeros_like(self.weights), np.full(CONTEXTS + 1, 1e-9)
             for value, slots in bits(data, contexts):
-                inputs = stretch(self.counts[:, slots])
+                inputs = stretch([counts.take(slots) for counts in self.counts])
                 picked, guess = mix_bits(inputs, self.weights.astype(np.float32))
                 error = value - 1 / (1 + np.exp(-guess))
                 held += np.bincount(picked, minlength=CONTEXTS + 1)
